@@ -19,15 +19,18 @@ COMPLETED, CANCELLED, NO_DRIVER = "completed", "cancelled", "no_driver"
 ONLINE, ON_TRIP = "online", "on_trip"
 
 
-def once(df: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """One row per logical row of a projection that includes the table's key.
+def once(df: DataFrame, key: Sequence[str] = ("trip_id",), deduplicated: bool = False) -> DataFrame:
+    """One row per logical row of a projection that includes the table's ``key``.
 
     Copies are identical in every column, so ``distinct`` over the projection
-    keeps exactly one row per key. It plans as a hash aggregate with map-side
-    partial aggregation, whereas ``dropDuplicates(key)`` needs ``first`` over
-    text columns, which falls back to a sort-based aggregate.
+    keeps exactly one row per key. Rows are first hash-partitioned by the key
+    alone: the distinct then needs no second exchange (a partitioning on a
+    subset of the grouping columns satisfies it), it stays a hash aggregate
+    (``dropDuplicates(key)`` would need ``first`` over text, a sort-based
+    aggregate), and a later join on the key reuses the partitioning. Copies are
+    rare, so a map-side partial aggregate would save little.
     """
-    return df if deduplicated else df.distinct()
+    return df if deduplicated else df.repartition(*key).distinct()
 
 
 def trips_once(
@@ -41,7 +44,7 @@ def trips_once(
         F.col(c) if isinstance(c, str) else c for c in columns if not (isinstance(c, str) and c == "trip_id")
     ]
     df = trips if where is None else trips.where(where)
-    return once(df.select(*cols), deduplicated)
+    return once(df.select(*cols), ("trip_id",), deduplicated)
 
 
 def status_is(value: str) -> Column:
