@@ -9,7 +9,7 @@ import pandas as pd
 
 
 def _norm_value(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
