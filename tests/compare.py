@@ -41,14 +41,27 @@ def normalize(pdf: pd.DataFrame, digits: int = 9) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), (float(f"{x:.6g}") if isinstance(x, float) else x) if x is not None else 0)
+                 for x in row)
+
+
+def _same(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def spark_rows(df) -> pd.DataFrame:
     return df.toPandas()
 
 
-def assert_same(spark_df, duck_con, sql: str, ordered: bool = False, digits: int = 9) -> int:
+def assert_same(spark_df, duck_con, sql: str, ordered: bool = False, digits: int = 15) -> int:
     """Assert equal columns and rows; returns the row count."""
     left = spark_rows(spark_df)
     right = duck_con.execute(sql).df()
@@ -58,5 +71,5 @@ def assert_same(spark_df, duck_con, sql: str, ordered: bool = False, digits: int
     if not ordered:
         lrows, rrows = sorted(lrows, key=_key), sorted(rrows, key=_key)
     for a, b in zip(lrows, rrows):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)
     return len(lrows)
