@@ -10,7 +10,7 @@ from tripmetrics.operators import context as X
 from tripmetrics.operators import demand as D
 from tripmetrics.operators import prepare as P
 from tripmetrics.operators.base import trips_once
-from tripmetrics.session import configure
+from tripmetrics.session import configure, job_folder
 from tripmetrics.sources.tables import Tables
 
 
@@ -96,7 +96,13 @@ def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.fare_distance_fit(_tables(spark, data_dir).trips)
+    """The fitted fare-distance curve; the seeded scatter sample behind it is stored beside it."""
+    trips = _tables(spark, data_dir).trips
+    folder = job_folder(spark, "fare-distance")
+    C.fare_distance_sample(trips, n=10_000, seed=42).write.mode("overwrite").parquet(f"{folder}/scatter_sample")
+    curve = C.fare_distance_fit(trips)
+    curve.write.mode("overwrite").parquet(f"{folder}/curve")
+    return spark.read.parquet(f"{folder}/curve").orderBy("point")
 
 
 def trip_distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,14 @@ def _holdout_naive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _holdout_naive(spark, data_dir).select("zone_id", "hour", "actual", "predicted", "abs_error")
+    """Hold-out pairs per zone and hour; the per-zone error metrics of the pairs are stored beside them."""
+    folder = job_folder(configure(spark), "forecast-vs-actual")
+    pairs = _holdout_naive(spark, data_dir).select("zone_id", "hour", "actual", "predicted", "abs_error")
+    pairs.write.mode("overwrite").parquet(f"{folder}/pairs")
+    stored = spark.read.parquet(f"{folder}/pairs")
+    FC.forecast_metrics(stored, "actual", "predicted", ["zone_id"]).write.mode("overwrite").parquet(
+        f"{folder}/metrics")
+    return stored
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +99,11 @@ def fitted_forecaster(spark: SparkSession, data_dir: str) -> tuple[M.DemandForec
 
 
 def forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of each zone's last 24 hours; the fitted model and its feature importance are stored."""
     model, holdout = fitted_forecaster(spark, data_dir)
+    folder = job_folder(spark, "gbt")
+    model.save(f"{folder}/model")
+    model.feature_importance(spark).write.mode("overwrite").parquet(f"{folder}/feature_importance")
     return model.predict(holdout).select("zone_id", "hour", "demand", "yhat")
 
 
