@@ -23,14 +23,14 @@ def once(df: DataFrame, key: Sequence[str] = ("trip_id",), deduplicated: bool =
     """One row per logical row of a projection that includes the table's ``key``.
 
     Copies are identical in every column, so ``distinct`` over the projection
-    keeps exactly one row per key. Rows are first hash-partitioned by the key
-    alone: the distinct then needs no second exchange (a partitioning on a
-    subset of the grouping columns satisfies it), it stays a hash aggregate
-    (``dropDuplicates(key)`` would need ``first`` over text, a sort-based
-    aggregate), and a later join on the key reuses the partitioning. Copies are
-    rare, so a map-side partial aggregate would save little.
+    keeps exactly one row per key. It plans as a hash aggregate whose map-side
+    partial aggregate collapses copies before the shuffle, so even a group of
+    copies holding a large share of all rows reaches the shuffle as at most one
+    row per input partition. (``dropDuplicates(key)`` would need ``first`` over
+    text columns, a sort-based aggregate.) ``key`` documents which columns
+    identify a row.
     """
-    return df if deduplicated else df.repartition(*key).distinct()
+    return df if deduplicated else df.distinct()
 
 
 def trips_once(

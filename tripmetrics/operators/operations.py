@@ -10,7 +10,6 @@ from tripmetrics.functions.columns import (
     floor_hour,
     minutes_between,
     round_half_up,
-    safe_ratio,
     weekday_sunday0,
 )
 from tripmetrics.operators.base import CANCELLED, COMPLETED, once, status_is, trips_once
@@ -190,9 +189,9 @@ def revenue_by_payment(trips: DataFrame, deduplicated: bool = False) -> DataFram
 def cancellation_rate(trips: DataFrame, cancellations: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Cancellation rate per zone, city, hour of day and weekday (0 = Sunday).
 
-    Both sides are collapsed by ``trip_id`` with the same hash partitioning, so
-    the left join adds no shuffle of its own. Rider and driver shares are
-    fractions of all requests.
+    Both sides are collapsed to one row per trip before the join (copies merge
+    in the map-side partial aggregate). Rider and driver shares are fractions
+    of all requests.
     """
     t = trips_once(
         trips, ["zone_id", "city", F.hour("request_time").alias("hour_of_day"),

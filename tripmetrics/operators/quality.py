@@ -85,9 +85,15 @@ def _primary_key(df: DataFrame, table: str) -> DataFrame:
 
 
 def _foreign_key(df: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Rows whose non-null ``column`` is absent from the parent's ``parent_column``.
+
+    Child keys are counted first (a partial aggregate), so repeated keys reach
+    the anti join as one row with its count.
+    """
     ids = parent.select(F.col(parent_column).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-    missing = df.where(F.col(column).isNotNull()).join(ids, F.col(column) == F.col("__ref"), "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations")).select(
+    keys = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__rows"))
+    missing = keys.join(ids, F.col(column) == F.col("__ref"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(column).alias("column_name"),
         "violations")
 

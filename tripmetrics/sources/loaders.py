@@ -104,8 +104,6 @@ def merge_trip_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert: batch trips replace stored trips with the same ``trip_id``; new ones are added.
 
     Repeated batch rows collapse, so applying a batch twice changes nothing.
-    Both sides are partitioned by ``trip_id`` once; the anti join and the union
-    need no further shuffle.
     """
     incoming = once(batch.select(*TRIP_COLUMNS), ("trip_id",))
     kept = once(stored.select(*TRIP_COLUMNS), ("trip_id",)).join(incoming.select("trip_id"), "trip_id", "left_anti")
