@@ -12,8 +12,12 @@ from tripmetrics.functions.columns import (
     round_half_up,
     weekday_sunday0,
 )
+from tripmetrics.functions.stats import bounded_broadcast
 from tripmetrics.operators.base import CANCELLED, COMPLETED, once, status_is, trips_once
 
+# Surge-hour rows up to which the interval join ships surges to every executor.
+SURGE_HOURS_BROADCAST_MAX = 2_000_000
+
 # --------------------------------------------------------------------------- drivers
 
 
@@ -102,7 +106,9 @@ def surge_cancellations(surge_events: DataFrame, trips: DataFrame, deduplicated:
     its zone. Each surge is expanded to the UTC hours it touches (bounded by its
     length), trips are joined on zone and request hour, and the exact interval
     predicate is applied to the matches. A trip has one hour, so a pair is never
-    produced twice.
+    produced twice. The expanded surges are broadcast when their row count is
+    within ``SURGE_HOURS_BROADCAST_MAX``; beyond that the join is shuffled on
+    zone and hour, and adaptive execution splits a hot zone-hour.
     """
     hours = F.sequence(floor_hour("start_time"), floor_hour("end_time"), F.expr("INTERVAL 1 HOUR"))
     surges = (
@@ -110,6 +116,7 @@ def surge_cancellations(surge_events: DataFrame, trips: DataFrame, deduplicated:
         .select("zone_id", "city", F.col("multiplier").alias("surge_multiplier"), "start_time", "end_time",
                 F.explode(hours).alias("hour"))
     )
+    surges = bounded_broadcast(surges, SURGE_HOURS_BROADCAST_MAX)
     t = trips_once(
         trips, [F.col("zone_id").alias("trip_zone"), "request_time", "status",
                 floor_hour("request_time").alias("trip_hour")],
