@@ -44,6 +44,7 @@ def zscore(
     keys: Sequence[str],
     out: str,
     constant_group: str = "zero",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out`` = (value - group mean) / group sample standard deviation.
 
@@ -51,9 +52,15 @@ def zscore(
     NULL for a one-row group; ``constant_group="null"`` gives NULL whenever the
     deviation is 0 or undefined. A constant group is found with ``min == max``,
     which is exact, rather than a deviation that rounding may leave just above 0.
-    NULL keys form a group of their own.
+    NULL keys form a group of their own. ``materialize`` stores the input once
+    (it is meant for aggregated rows, such as zone-hours); pass ``False`` for
+    an input that is cheap to recompute.
     """
     keys = list(keys)
+    if materialize:
+        # The rows are read twice (moments, then the join back); store them once instead of
+        # recomputing the whole upstream plan. A reliable checkpoint also cuts the lineage.
+        df = df.checkpoint(eager=True)
     x = F.col(value).cast("double")
     moments = [
         F.avg(x).alias("__mean"),

@@ -30,7 +30,14 @@ def build_session(app_name: str = "tripmetrics", master: str | None = None, **co
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_SETTINGS, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}.items():
+    defaults = {
+        **SESSION_SETTINGS,
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # Remove checkpoint files of datasets that are no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+    for key, value in {**defaults, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

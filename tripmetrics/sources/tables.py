@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.sources.schemas import SCHEMAS
 
+NULL_MARKER = "\u0001"
+
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     """Where a table of a folder of tables lives: ``<data_dir>/<name>.<fmt>``."""
@@ -28,7 +30,11 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        # With the default null marker (the empty string) Spark also reads a quoted empty
+        # field as NULL. A marker that never occurs in data keeps "" and NULL apart:
+        # unquoted empty fields stay NULL, quoted ones are empty strings.
+        return (reader.option("header", True).option("mode", "PERMISSIVE").option("nullValue", NULL_MARKER)
+                .csv(path))
     raise ValueError(f"unsupported format {fmt!r}")
 
 

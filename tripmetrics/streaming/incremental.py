@@ -30,6 +30,7 @@ from tripmetrics.functions.columns import month_label
 from tripmetrics.operators import demand as D
 from tripmetrics.operators.base import once
 from tripmetrics.sources.schemas import SCHEMAS
+from tripmetrics.sources.tables import NULL_MARKER
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -82,7 +83,9 @@ def run_stream(spark: SparkSession, name: str, source_dir: str, file_glob: str,
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", file_glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    stream = reader.format(fmt).option("header", True).load(source_dir)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("nullValue", NULL_MARKER)
+    stream = reader.format(fmt).load(source_dir)
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
