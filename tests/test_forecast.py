@@ -103,3 +103,21 @@ def test_small_boosted_model_learns_and_reloads(spark, scratch_dir):
 def test_unfitted_importance_is_an_error(spark):
     with pytest.raises(RuntimeError):
         M.DemandForecaster().feature_importance(spark)
+
+
+def test_backtest_accepts_a_custom_forecaster(spark):
+    series = planted(spark, hours=24 * 12)
+
+    def flat_last(train, keys, horizon):
+        """Repeat each fold's last training value."""
+        from pyspark.sql import Window
+
+        w = Window.partitionBy(*keys).orderBy(F.col("hour").desc())
+        last = train.withColumn("__r", F.row_number().over(w)).where("__r = 1")
+        return last.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
+                           "hour", F.col("demand").alias("yhat")).select(
+            *keys, (F.col("hour") + F.make_dt_interval(hours=F.col("step"))).alias("hour"), "yhat")
+
+    out = FC.backtest(series, models=("naive", "flat"), forecasters={"flat": flat_last}).toPandas()
+    assert set(out.model) == {"naive", "flat"} and len(out) == 2 * 2 * 5
+    assert (out.n_test == 24).all()

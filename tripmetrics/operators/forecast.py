@@ -11,7 +11,7 @@ with ``step`` counted from 1.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -328,27 +328,40 @@ def fold_rows(series: DataFrame, keys: Sequence[str] = ("zone_id",), n_splits: i
     )
 
 
+Forecaster = Callable[[DataFrame, list, int], DataFrame]
+
+
+def baseline_forecasters(target: str = "demand") -> dict[str, Forecaster]:
+    """The baseline models by name, as functions of (training rows, series keys, horizon)."""
+    return {
+        "naive": lambda s, k, h: forecast_naive(s, k, h, 168, target),
+        "rolling_avg": lambda s, k, h: forecast_rolling(s, k, h, 168, target),
+        "ets": lambda s, k, h: forecast_ets(s, k, h, 24, "add", "add", target),
+    }
+
+
 def backtest(series: DataFrame, keys: Sequence[str] = ("zone_id",), models: Sequence[str] = ("naive", "rolling_avg"),
-             n_splits: int = 5, horizon: int = 24, target: str = "demand") -> DataFrame:
+             n_splits: int = 5, horizon: int = 24, target: str = "demand",
+             forecasters: dict[str, Forecaster] | None = None) -> DataFrame:
     """Per series, model and fold: ``n_train``, ``n_test`` and MAE, RMSE, MAPE of the fold's forecast.
 
     Folds become one more series key, so every fold of every series is
-    forecast in the same distributed job.
+    forecast in the same distributed job. ``forecasters`` maps model names to
+    functions of (training rows, series keys, horizon) returning
+    ``(keys..., hour, yhat)``; the baselines are available by name. A model
+    that returns no forecast for a fold (for example Holt-Winters on a short
+    history) leaves that fold out.
     """
     keys = list(keys)
+    makers = {**baseline_forecasters(target), **(forecasters or {})}
     rows = fold_rows(series, keys, n_splits, horizon).cache()
     fkeys = [*keys, "fold"]
     train = rows.where(F.col("role") == "train").select(*fkeys, "hour", target)
     test = rows.where(F.col("role") == "test").select(*fkeys, "hour", F.col(target).alias("actual"), "n_train")
-    makers = {
-        "naive": lambda s: forecast_naive(s, fkeys, horizon, 168, target),
-        "rolling_avg": lambda s: forecast_rolling(s, fkeys, horizon, 168, target),
-        "ets": lambda s: forecast_ets(s, fkeys, horizon, 24, "add", "add", target),
-    }
     results = []
     for model in models:
-        pred = makers[model](train).select(*fkeys, "hour", F.col("yhat").alias("predicted"))
-        paired = test.join(pred, [*fkeys, "hour"], "left" if model != "ets" else "inner")
+        pred = makers[model](train, fkeys, horizon).select(*fkeys, "hour", F.col("yhat").alias("predicted"))
+        paired = test.join(pred, [*fkeys, "hour"], "left" if model in ("naive", "rolling_avg") else "inner")
         results.append(
             paired.groupBy(*fkeys).agg(F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
                                        *metric_columns("actual", "predicted"))

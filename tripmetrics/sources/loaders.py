@@ -22,7 +22,12 @@ from tripmetrics.sources.tables import load_table
 CONTEXT_TABLES = ("zones", "surge_events", "weather", "venue_events", "holidays")
 
 # Column defaults applied when a column is missing from the file (not when it holds NULL).
-MISSING_COLUMN_DEFAULTS = {"trips": {"surge_multiplier": 1.0}, "surge_events": {"multiplier": 1.0}}
+# "now" stands for the load time.
+MISSING_COLUMN_DEFAULTS = {
+    "trips": {"surge_multiplier": 1.0},
+    "surge_events": {"multiplier": 1.0},
+    "zones": {"created_at": "now"},
+}
 
 
 def file_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
@@ -32,15 +37,24 @@ def file_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[s
     return spark.read.parquet(path).columns
 
 
+def conform_table(df: DataFrame, name: str, present: Sequence[str]) -> DataFrame:
+    """Apply declared defaults to columns absent from the source (``present`` lists those it has).
+
+    Explicit NULLs are kept. Trips also get their derived request columns (see ``conform_trips``).
+    """
+    for column, value in MISSING_COLUMN_DEFAULTS.get(name, {}).items():
+        if column not in present:
+            dtype = SCHEMAS[name][column].dataType
+            default = F.current_timestamp() if value == "now" else F.lit(value)
+            df = df.withColumn(column, default.cast(dtype))
+    return df
+
+
 def read_raw(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Typed read of one table; declared defaults fill columns absent from the files."""
     df = load_table(spark, name, path, fmt)
-    defaults = MISSING_COLUMN_DEFAULTS.get(name, {})
-    if defaults:
-        present = set(file_columns(spark, path, fmt))
-        for column, value in defaults.items():
-            if column not in present:
-                df = df.withColumn(column, F.lit(value).cast(SCHEMAS[name][column].dataType))
+    if MISSING_COLUMN_DEFAULTS.get(name):
+        df = conform_table(df, name, file_columns(spark, path, fmt))
     return df
 
 
