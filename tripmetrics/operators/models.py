@@ -25,7 +25,7 @@ from tripmetrics.operators.forecast import FEATURES
 # Boosting settings: 500 trees at rate 0.05, depth 6 (at most 64 leaves), 10 rows per
 # leaf, 80% row and feature sampling, seed 42.
 GBT_PARAMS = dict(maxIter=500, stepSize=0.05, maxDepth=6, minInstancesPerNode=10, subsamplingRate=0.8,
-                  featureSubsetStrategy="0.8", seed=42, maxBins=64, cacheNodeIds=False, checkpointInterval=10)
+                  featureSubsetStrategy="0.8", seed=42, maxBins=64, cacheNodeIds=False, checkpointInterval=50)
 
 
 class DemandForecaster:
