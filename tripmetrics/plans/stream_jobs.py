@@ -32,7 +32,7 @@ def run_trip_ingest(spark, store: I.StreamStore, source_dir: str, file_glob: str
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         dates = I.ingest_trips(batch, store)
         if rollup or alerts:
-            before = I.refresh_zone_demand(batch.sparkSession, store, dates)
+            before = I.refresh_zone_demand(batch.sparkSession, store, dates, keep_previous=alerts)
             if alerts and dates:
                 after = batch.sparkSession.read.parquet(store.table("hourly_zone_demand")).where(
                     F.col("request_date").isin(dates))

@@ -129,13 +129,19 @@ def ingest_cancellations(batch: DataFrame, store: StreamStore) -> list:
 
 # --------------------------------------------------------------------------- rollups
 
-def refresh_zone_demand(spark: SparkSession, store: StreamStore, dates: list) -> DataFrame | None:
-    """Recompute hourly zone demand for the given request dates; returns the previous rows of those dates."""
+def refresh_zone_demand(spark: SparkSession, store: StreamStore, dates: list,
+                        keep_previous: bool = False) -> DataFrame | None:
+    """Recompute hourly zone demand for the given request dates.
+
+    With ``keep_previous``, returns the rows those dates held before (saved by a
+    reliable checkpoint, since their files are about to be replaced).
+    """
     if not dates:
         return None
     path = store.table("hourly_zone_demand")
-    before = read_stored(spark, path)
-    before = before.where(F.col("request_date").isin(dates)).checkpoint(eager=True) if before is not None else None
+    before = read_stored(spark, path) if keep_previous else None
+    if before is not None:
+        before = before.where(F.col("request_date").isin(dates)).checkpoint(eager=True)
     trips = spark.read.parquet(store.table("trips")).where(F.col("request_date").isin(dates))
     fresh = D.hourly_zone_demand(trips, deduplicated=True).withColumn("request_date", F.to_date("hour"))
     replace_partitions(fresh, path, "request_date")
