@@ -71,3 +71,27 @@ def test_batches_and_restart_give_the_batch_result(spark, small_dir, scratch_dir
     assert final.select("hour", "city", "zone_id").exceptAll(
         alerts.select("hour", "city", "zone_id")).count() == 0
     assert mid <= alerts.count()
+
+
+def test_cancellations_before_or_after_their_trips(spark, small_dir, scratch_dir):
+    """Cancellation files arrive in two parts, one before and one after the trips."""
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    staged = os.path.join(scratch_dir, "staged")
+    os.makedirs(staged)
+    parts = split_files(os.path.join(small_dir, "cancellations.parquet"), staged, "cancellations", 2)
+    os.rename(parts[0], os.path.join(folder, os.path.basename(parts[0])))
+    store = StreamStore(os.path.join(scratch_dir, "store"))
+    J.run_cancellation_ingest(spark, store, folder, "cancellations-*.parquet", rollup=True)
+    for f in split_files(os.path.join(small_dir, "trips.parquet"), folder, "trips", 3):
+        assert os.path.exists(f)
+    J.run_trip_ingest(spark, store, folder, "trips-*.parquet", max_files_per_batch=1, cancellation_parts=True)
+    os.rename(parts[1], os.path.join(folder, os.path.basename(parts[1])))
+    J.run_cancellation_ingest(spark, store, folder, "cancellations-*.parquet", rollup=True)
+
+    from tripmetrics.operators import operations as O
+
+    want = O.cancellation_rate(spark.read.parquet(os.path.join(small_dir, "trips.parquet")),
+                               spark.read.parquet(os.path.join(small_dir, "cancellations.parquet")))
+    got = J.cancellation_result(spark, store)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

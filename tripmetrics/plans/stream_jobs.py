@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmetrics.functions.columns import round_half_up
 from tripmetrics.operators import demand as D
-from tripmetrics.operators import operations as O
 from tripmetrics.session import configure, job_folder
 from tripmetrics.sources.schemas import DRIVER_COLUMNS, TRIP_COLUMNS
 from tripmetrics.streaming import incremental as I
@@ -26,11 +26,15 @@ def _store(spark: SparkSession, job: str) -> I.StreamStore:
 # --------------------------------------------------------------------------- runners (resumable)
 
 def run_trip_ingest(spark, store: I.StreamStore, source_dir: str, file_glob: str = "trips.parquet",
-                    max_files_per_batch: int | None = None, rollup: bool = False, alerts: bool = False) -> None:
-    """Ingest trip files into the trips table; optionally keep the hourly zone rollup and surge alerts."""
+                    max_files_per_batch: int | None = None, rollup: bool = False, alerts: bool = False,
+                    cancellation_parts: bool = False) -> None:
+    """Ingest trip files into the trips table; optionally keep the hourly zone rollup, surge alerts
+    and the per-day cancellation parts."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         dates = I.ingest_trips(batch, store)
+        if cancellation_parts:
+            I.refresh_cancellation_parts(batch.sparkSession, store, dates)
         if rollup or alerts:
             before = I.refresh_zone_demand(batch.sparkSession, store, dates, keep_previous=alerts)
             if alerts and dates:
@@ -60,10 +64,19 @@ def run_driver_ingest(spark, store: I.StreamStore, source_dir: str, file_glob: s
 
 
 def run_cancellation_ingest(spark, store: I.StreamStore, source_dir: str, file_glob: str = "cancellations.parquet",
-                            max_files_per_batch: int | None = None) -> None:
-    """Ingest cancellation files into the cancellations table."""
-    I.run_stream(spark, "cancellations", source_dir, file_glob, store.checkpoint("cancellations"),
-                 lambda batch, _: I.ingest_cancellations(batch, store), max_files_per_batch)
+                            max_files_per_batch: int | None = None, rollup: bool = False) -> None:
+    """Ingest cancellation files; optionally refresh the cancellation parts of their trips' request dates."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.cache()
+        I.ingest_cancellations(batch, store)
+        if rollup:
+            I.refresh_cancellation_parts(batch.sparkSession, store,
+                                         I.request_dates_of(batch.sparkSession, store, batch))
+        batch.unpersist()
+
+    I.run_stream(spark, "cancellations", source_dir, file_glob, store.checkpoint("cancellations"), on_batch,
+                 max_files_per_batch)
 
 
 # --------------------------------------------------------------------------- results
@@ -95,11 +108,19 @@ def gap_result(spark, store: I.StreamStore) -> DataFrame:
 
 
 def cancellation_result(spark, store: I.StreamStore) -> DataFrame:
-    trips = spark.read.parquet(store.table("trips"))
-    cancels = I.read_stored(spark, store.table("cancellations"))
-    if cancels is None:
-        cancels = spark.createDataFrame([], "trip_id string, cancelled_by string")
-    return O.cancellation_rate(trips, cancels, deduplicated=True)
+    """The cancellation-rate report from the maintained per-day parts."""
+    parts = spark.read.parquet(store.table("cancellation_parts"))
+    keys = ["zone_id", "city", "hour_of_day", "weekday"]
+    sums = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("requests", "cancelled", "rider", "driver")])
+    return (
+        sums.select(
+            *keys, F.col("requests").alias("total_requests"), F.col("cancelled").alias("total_cancellations"),
+            round_half_up(100.0 * F.col("cancelled") / F.col("requests"), 2).alias("cancel_rate_pct"),
+            (F.col("rider") / F.col("requests")).alias("rider_cancel_share"),
+            (F.col("driver") / F.col("requests")).alias("driver_cancel_share"))
+        .orderBy(F.col("cancel_rate_pct").desc(), F.col("zone_id").asc_nulls_last(),
+                 F.col("city").asc_nulls_last(), "hour_of_day", "weekday")
+    )
 
 
 def surge_alert_result(spark, store: I.StreamStore) -> DataFrame:
@@ -142,8 +163,8 @@ def stream_demand_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "stream-cancellations")
-    run_cancellation_ingest(spark, store, data_dir)
-    run_trip_ingest(spark, store, data_dir)
+    run_cancellation_ingest(spark, store, data_dir, rollup=True)
+    run_trip_ingest(spark, store, data_dir, cancellation_parts=True)
     return cancellation_result(spark, store)
 
 

@@ -159,6 +159,48 @@ def refresh_supply(spark: SparkSession, store: StreamStore, days: list) -> None:
                        store.table("hourly_supply"), "status_date")
 
 
+def cancellation_parts(trips: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Per request date and slot: requests, cancelled trips and rider/driver cancellation rows.
+
+    ``trips`` and ``cancellations`` hold one row per trip. Summing the parts over
+    dates gives the counts of the cancellation-rate report.
+    """
+    by = F.col("cancelled_by")
+    t = trips.select("trip_id", "request_date", "zone_id", "city", F.hour("request_time").alias("hour_of_day"),
+                     (F.dayofweek("request_time") - 1).cast("int").alias("weekday"), "status")
+    return (
+        t.join(cancellations.select("trip_id", "cancelled_by"), "trip_id", "left")
+        .groupBy("request_date", "zone_id", "city", "hour_of_day", "weekday")
+        .agg(F.count(F.lit(1)).alias("requests"),
+             F.count_if(F.coalesce(F.col("status") == "cancelled", F.lit(False))).alias("cancelled"),
+             F.count_if(F.coalesce(by == "rider", F.lit(False))).alias("rider"),
+             F.count_if(F.coalesce(by == "driver", F.lit(False))).alias("driver"))
+    )
+
+
+def refresh_cancellation_parts(spark: SparkSession, store: StreamStore, dates: list) -> None:
+    """Recompute the cancellation parts of the given request dates from the stored trips and cancellations."""
+    if not dates:
+        return
+    trips = read_stored(spark, store.table("trips"))
+    if trips is None:
+        return
+    trips = trips.where(F.col("request_date").isin(dates))
+    cancels = read_stored(spark, store.table("cancellations"))
+    if cancels is None:
+        cancels = spark.createDataFrame([], "trip_id string, cancelled_by string")
+    replace_partitions(cancellation_parts(trips, cancels), store.table("cancellation_parts"), "request_date")
+
+
+def request_dates_of(spark: SparkSession, store: StreamStore, trip_ids: DataFrame) -> list:
+    """Request dates of stored trips among ``trip_ids`` (cancellations may arrive before or after their trip)."""
+    trips = read_stored(spark, store.table("trips"))
+    if trips is None:
+        return []
+    hits = trips.select("trip_id", "request_date").join(trip_ids.select("trip_id").distinct(), "trip_id", "left_semi")
+    return partition_values(hits, "request_date")
+
+
 def surge_crossings(before: DataFrame | None, after: DataFrame, threshold: float) -> DataFrame:
     """Groups of ``after`` at or above ``threshold`` that were absent or below it in ``before``."""
     keys = ["hour", "city", "zone_id"]
