@@ -25,6 +25,7 @@ CASES = [
     ("pickup_frames", R.pickup_frames, R.PICKUP_FRAMES_SQL, True),
     ("demand_series", R.demand_series, R.DEMAND_SERIES_SQL, True),
     ("fare_distance_fit", R.fare_distance_fit, R.FARE_DISTANCE_FIT_SQL, True),
+    ("fare_distance_sample", R.fare_distance_sample, R.FARE_DISTANCE_SAMPLE_SQL, False),
     ("trip_distribution_histograms", R.trip_distribution_histograms, R.TRIP_DISTRIBUTION_HISTOGRAMS_SQL, True),
     ("weekday_weekend_demand", R.weekday_weekend_demand, R.WEEKDAY_WEEKEND_DEMAND_SQL, True),
 ]

@@ -25,6 +25,7 @@ CASES = [
     ("compute_gap", R.compute_gap, R.COMPUTE_GAP_SQL, False),
     ("peak_gap_by_zone", R.peak_gap_by_zone, R.PEAK_GAP_BY_ZONE_SQL, False),
     ("gap_frames", R.gap_frames, R.GAP_FRAMES_SQL, False),
+    ("top_gap_hours", R.top_gap_hours, R.TOP_GAP_HOURS_SQL, False),
     ("top_demand_zones", R.top_demand_zones, R.TOP_DEMAND_ZONES_SQL, False),
     ("top_pickup_zones", R.top_pickup_zones, R.TOP_PICKUP_ZONES_SQL, True),
 ]

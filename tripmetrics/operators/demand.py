@@ -315,6 +315,22 @@ def gap_frames(gap: DataFrame, spatial_col: str = "zone_id") -> DataFrame:
     )
 
 
+def top_gap_hours(gap: DataFrame, k: int = 5, spatial_col: str = "zone_id") -> DataFrame:
+    """Each zone's ``k`` hours with the largest gap (earliest hour, then city, on ties), ranked from 1.
+
+    The window is partitioned by zone over zone-hour rows, at most one row per
+    hour and city, so a group is bounded by the hours covered; Spark limits each
+    group to ``k`` rows before the final ranking.
+    """
+    w = Window.partitionBy(spatial_col).orderBy(F.col("gap").desc(), F.col("hour"), F.col("city").asc_nulls_last())
+    return (
+        gap.withColumn("gap_rank", F.row_number().over(w).cast("int"))
+        .where(F.col("gap_rank") <= k)
+        .select(spatial_col, "gap_rank", F.date_format("hour", "yyyy-MM-dd HH:00").alias("hour_str"), "city",
+                "demand", "available_drivers", "gap", "ratio")
+    )
+
+
 def zone_request_zscore(trips: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Hourly requests per zone standardized within the zone (0 if constant, NULL for one hour)."""
     t = trips_once(trips, ["zone_id", floor_hour("request_time").alias("hour")], deduplicated=deduplicated)

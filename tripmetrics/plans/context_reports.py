@@ -105,6 +105,12 @@ def fare_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/curve").orderBy("point")
 
 
+def fare_distance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded scatter sample (at most 10,000 fit rows, seed 42) drawn behind the fare-distance line."""
+    return C.fare_distance_sample(_tables(spark, data_dir).trips, n=10_000, seed=42).select(
+        "trip_id", "distance_km", "fare_amount")
+
+
 def trip_distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.trip_distribution_histograms(_tables(spark, data_dir).trips)
 
@@ -254,6 +260,12 @@ SELECT CAST(i AS INTEGER) AS point, lo + i * (hi - lo) / 99.0 AS distance_km,
 FROM f, range(100) r(i) WHERE lo IS NOT NULL ORDER BY point
 """
 
+FARE_DISTANCE_SAMPLE_SQL = f"""
+SELECT trip_id, distance_km, fare_amount FROM {_TRIPS} t
+WHERE status = 'completed' AND fare_amount IS NOT NULL AND distance_km IS NOT NULL AND distance_km < 50
+ORDER BY md5('42:' || trip_id), trip_id LIMIT 10000
+"""
+
 TRIP_DISTRIBUTION_HISTOGRAMS_SQL = f"""
 WITH c AS (SELECT * FROM {_TRIPS} t WHERE status = 'completed')
 SELECT measure, bin_start, count(*) AS trips FROM (

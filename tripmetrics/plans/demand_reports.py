@@ -100,6 +100,11 @@ def gap_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.gap_frames(zone_gap(spark, data_dir))
 
 
+def top_gap_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames for the animated shortage map: each zone's five worst hours."""
+    return D.top_gap_hours(zone_gap(spark, data_dir), 5)
+
+
 def top_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return D.top_demand_zones(t.trips, t.zones, REPORT_AS_OF, 30)
@@ -266,6 +271,13 @@ SELECT zone_id, strftime(hour, '%Y-%m-%d %H:00') AS hour_str, city, demand, avai
        gap_zscore FROM gz
 """
 
+TOP_GAP_HOURS_SQL = _ZONE_GAP_SQL + """
+SELECT zone_id, CAST(gap_rank AS INTEGER) AS gap_rank, strftime(hour, '%Y-%m-%d %H:00') AS hour_str, city, demand,
+       available_drivers, gap, ratio
+FROM (SELECT gz.*, row_number() OVER (PARTITION BY zone_id ORDER BY gap DESC, hour, city) AS gap_rank FROM gz) x
+WHERE gap_rank <= 5
+"""
+
 TOP_DEMAND_ZONES_SQL = f"""
 WITH c AS (SELECT {_HOUR.format(c='request_time')} AS hour, city, zone_id, h3_pickup, count(*) AS requests,
                   avg(fare_amount) FILTER (WHERE status = 'completed') AS avg_fare,
