@@ -34,16 +34,18 @@ FEATURES = ["hour_of_day", "weekday", "is_weekend", "month", "week", "demand_lag
 def zone_hour_series(trips: DataFrame, key: str = "zone_id", deduplicated: bool = False) -> DataFrame:
     """Demand per series key and UTC hour, zero-filled over the whole time span of ``trips``.
 
-    The span runs from the earliest to the latest request hour of all trips.
-    Its two ends are one global aggregate; each key's hours are generated by
-    ``explode(sequence(...))`` on that key's row and left-joined to the counts.
+    The span runs from the earliest to the latest request hour of all trips
+    (rows with a NULL key included). Trips are scanned once: the hourly counts,
+    NULL key included, are stored by a reliable checkpoint, the span is read
+    from them, and each key's hours are generated by ``explode(sequence(...))``
+    on that key's row and left-joined to the counts.
     """
-    t = trips_once(trips, [key, floor_hour("request_time").alias("hour")], where=F.col(key).isNotNull(),
-                   deduplicated=deduplicated)
-    counts = t.groupBy(key, "hour").agg(F.count(F.lit(1)).alias("demand"))
-    lo, hi = trips.agg(F.min(floor_hour("request_time")), F.max(floor_hour("request_time"))).first()
+    t = trips_once(trips, [key, floor_hour("request_time").alias("hour")], deduplicated=deduplicated)
+    all_counts = t.groupBy(key, "hour").agg(F.count(F.lit(1)).alias("demand")).checkpoint(eager=True)
+    lo, hi = all_counts.agg(F.min("hour"), F.max("hour")).first()
+    counts = all_counts.where(F.col(key).isNotNull())
     if lo is None:
-        return counts.select(key, "hour", "demand").where(F.lit(False))
+        return counts.select(key, "hour", "demand")
     spine = (
         counts.select(key).distinct()
         .select(key, F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
