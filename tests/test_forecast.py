@@ -66,7 +66,7 @@ def test_ets_skips_short_series(spark):
 
 
 def test_additive_recovers_daily_pattern(spark):
-    fc = M.forecast_additive(planted(spark, hours=24 * 28), yearly=False).orderBy("zone_id", "ds").toPandas()
+    fc = M.forecast_additive(planted(spark, hours=24 * 28)).orderBy("zone_id", "ds").toPandas()
     for z_i, z in enumerate(["A", "B"]):
         g = fc[fc.zone_id == z]
         got, want = g.yhat.to_numpy(), truth(24 * 28, z_i)

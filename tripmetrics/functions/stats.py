@@ -20,10 +20,11 @@ BROADCAST_MAX_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows. ``df`` is cached because it is
-    about to be used twice (the count and the join); it should be small.
+    The check reads at most ``max_rows + 1`` rows. ``df`` is stored once by a
+    reliable checkpoint because it is used twice (the count and the join); it
+    should be small.
     """
-    df = df.cache()
+    df = df.checkpoint(eager=True)
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 

@@ -356,7 +356,7 @@ def backtest(series: DataFrame, keys: Sequence[str] = ("zone_id",), models: Sequ
     """
     keys = list(keys)
     makers = {**baseline_forecasters(target), **(forecasters or {})}
-    rows = fold_rows(series, keys, n_splits, horizon).cache()
+    rows = fold_rows(series, keys, n_splits, horizon).checkpoint(eager=True)
     fkeys = [*keys, "fold"]
     train = rows.where(F.col("role") == "train").select(*fkeys, "hour", target)
     test = rows.where(F.col("role") == "test").select(*fkeys, "hour", F.col(target).alias("actual"), "n_train")

@@ -18,9 +18,9 @@ HORIZON = 24
 
 
 def zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zero-filled zone-hour demand series, cached for the several forecasters that read it."""
+    """The zero-filled zone-hour demand series (its hourly counts are stored once by a checkpoint)."""
     trips = Tables(configure(spark), data_dir).trips
-    return FC.zone_hour_series(trips, "zone_id").cache()
+    return FC.zone_hour_series(trips, "zone_id")
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +89,11 @@ def fitted_forecaster(spark: SparkSession, data_dir: str) -> tuple[M.DemandForec
     if key not in _FITTED:
         feats = FC.build_features(zone_series(spark, data_dir), ["zone_id"])
         history, holdout = FC.split_holdout(feats, ["zone_id"], HORIZON)
+        # Row sampling of the boosting depends on the order of rows within partitions: sort
+        # them, so that the same seed gives the same model whatever the upstream plan did.
         rows_per_partition = 1_000_000
-        history = history.cache()
-        n = history.count()
-        parts = max(1, min(history.rdd.getNumPartitions(), -(-n // rows_per_partition)))
+        history = history.orderBy("zone_id", "hour").checkpoint(eager=True)
+        parts = max(1, min(history.rdd.getNumPartitions(), -(-history.count() // rows_per_partition)))
         model = M.DemandForecaster().fit(history.coalesce(parts))
         _FITTED[key] = (model, holdout.cache())
     return _FITTED[key]
