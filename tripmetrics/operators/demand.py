@@ -27,7 +27,6 @@ from tripmetrics.operators.base import (
     NO_DRIVER,
     ONLINE,
     ON_TRIP,
-    once,
     status_is,
     trips_once,
 )
@@ -390,6 +389,7 @@ def top_pickup_zones(trips: DataFrame, zones: DataFrame, as_of: dt.datetime, day
 __all__ = [
     "bucket_duration", "compute_demand", "compute_gap", "compute_supply", "demand_supply_gap",
     "dropoff_hotspots", "gap_frames", "holiday_demand", "hourly_cell_demand", "hourly_requests",
-    "hourly_supply", "hourly_zone_demand", "once", "peak_gap_by_zone", "peak_hour_totals", "peak_hours",
-    "surge_alert_hours", "top_demand_zones", "top_pickup_zones", "worst_shortages", "zone_request_zscore",
+    "hourly_supply", "hourly_zone_demand", "peak_gap_by_zone", "peak_hour_totals", "peak_hours",
+    "surge_alert_hours", "top_demand_zones", "top_gap_hours", "top_pickup_zones", "worst_shortages",
+    "zone_request_zscore",
 ]
