@@ -43,3 +43,13 @@ def test_approx_iqr_keeps_the_exact_set(spark, data_dir):
     approx = R.approx_remove_outliers_iqr(spark, data_dir).select("trip_id")
     # With ranks this precise the kept sets agree at this size.
     assert exact.exceptAll(approx).count() == 0 and approx.exceptAll(exact).count() == 0
+
+
+def test_salted_interval_join_equals_broadcast_join(spark, data_dir):
+    from tripmetrics.operators import operations as O
+
+    surges = spark.read.parquet(f"{data_dir}/surge_events.parquet")
+    trips = spark.read.parquet(f"{data_dir}/trips.parquet")
+    broadcast = O.surge_cancellations(surges, trips)
+    salted = O.surge_cancellations(surges, trips, broadcast_max=0, salts=7)
+    assert broadcast.exceptAll(salted).count() == 0 and salted.exceptAll(broadcast).count() == 0

@@ -12,12 +12,9 @@ from tripmetrics.functions.columns import (
     round_half_up,
     weekday_sunday0,
 )
-from tripmetrics.functions.stats import bounded_broadcast
+from tripmetrics.functions.stats import small_enough
 from tripmetrics.operators.base import CANCELLED, COMPLETED, once, status_is, trips_once
 
-# Surge-hour rows up to which the interval join ships surges to every executor.
-SURGE_HOURS_BROADCAST_MAX = 2_000_000
-
 # --------------------------------------------------------------------------- drivers
 
 
@@ -99,16 +96,20 @@ def surge_summary(surge_events: DataFrame) -> DataFrame:
     )
 
 
-def surge_cancellations(surge_events: DataFrame, trips: DataFrame, deduplicated: bool = False) -> DataFrame:
+def surge_cancellations(surge_events: DataFrame, trips: DataFrame, deduplicated: bool = False,
+                        broadcast_max: int = 2_000_000, salts: int = 32) -> DataFrame:
     """Trips requested during each surge (same zone, request time within the surge, ends inclusive).
 
     An interval join on zone alone would compare every trip with every surge of
     its zone. Each surge is expanded to the UTC hours it touches (bounded by its
     length), trips are joined on zone and request hour, and the exact interval
     predicate is applied to the matches. A trip has one hour, so a pair is never
-    produced twice. The expanded surges are broadcast when their row count is
-    within ``SURGE_HOURS_BROADCAST_MAX``; beyond that the join is shuffled on
-    zone and hour, and adaptive execution splits a hot zone-hour.
+    produced twice.
+
+    The expanded surges are broadcast when they have at most ``broadcast_max``
+    rows. Beyond that the join is shuffled, and a hot zone-hour is split: each
+    trip takes one of ``salts`` salt values from its id and each surge-hour row
+    is copied once per salt, so no single task receives a whole hot group.
     """
     hours = F.sequence(floor_hour("start_time"), floor_hour("end_time"), F.expr("INTERVAL 1 HOUR"))
     surges = (
@@ -116,17 +117,23 @@ def surge_cancellations(surge_events: DataFrame, trips: DataFrame, deduplicated:
         .select("zone_id", "city", F.col("multiplier").alias("surge_multiplier"), "start_time", "end_time",
                 F.explode(hours).alias("hour"))
     )
-    surges = bounded_broadcast(surges, SURGE_HOURS_BROADCAST_MAX)
+    surges, small = small_enough(surges, broadcast_max)
     t = trips_once(
         trips, [F.col("zone_id").alias("trip_zone"), "request_time", "status",
                 floor_hour("request_time").alias("trip_hour")],
         where=F.col("zone_id").isNotNull(), deduplicated=deduplicated,
     )
-    pairs = surges.join(
-        t,
-        (surges["zone_id"] == t["trip_zone"]) & (surges["hour"] == t["trip_hour"])
-        & t["request_time"].between(surges["start_time"], surges["end_time"]),
-    )
+    on = [F.col("zone_id") == F.col("trip_zone"), F.col("hour") == F.col("trip_hour")]
+    if small:
+        surges = F.broadcast(surges)
+    else:
+        t = t.withColumn("__salt", F.pmod(F.xxhash64("trip_id"), F.lit(salts)))
+        surges = surges.withColumn("__salt_s", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+        on.append(F.col("__salt") == F.col("__salt_s"))
+    cond = on[0]
+    for c in on[1:]:
+        cond = cond & c
+    pairs = surges.join(t, cond & F.col("request_time").between(F.col("start_time"), F.col("end_time")))
     return (
         pairs.groupBy("zone_id", "city", "surge_multiplier")
         .agg(F.count(F.lit(1)).alias("trips_during_surge"), count_where(status_is(CANCELLED)).alias("cancellations"))
