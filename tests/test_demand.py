@@ -51,3 +51,16 @@ def test_cells_roll_up_to_zones(spark, data_dir):
         F.sum("requests").alias("requests"), F.sum("completed").alias("completed_trips"))
     zones = R.hourly_zone_demand(spark, data_dir).select(*keys, "requests", "completed_trips")
     assert cells.exceptAll(zones).count() == 0 and zones.exceptAll(cells).count() == 0
+
+
+def test_zscore_salted_join_back_equals_broadcast(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tripmetrics.functions.stats import zscore
+
+    rows = R.hourly_zone_demand(spark, data_dir).select("zone_id", "hour", "requests")
+    a = zscore(rows, "requests", ["zone_id"], "z")
+    b = zscore(rows, "requests", ["zone_id"], "z", broadcast_max=0, salts=5)
+    ra = a.select("zone_id", "hour", "requests", F.round("z", 9).alias("z"))
+    rb = b.select("zone_id", "hour", "requests", F.round("z", 9).alias("z"))
+    assert ra.count() == rows.count() and ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0

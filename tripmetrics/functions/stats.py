@@ -34,14 +34,26 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def join_on_keys(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join where NULL keys match NULL keys (grouping semantics), keeping ``df``'s key columns."""
+def join_on_keys(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left",
+                 salts: int = 0) -> DataFrame:
+    """Join where NULL keys match NULL keys (grouping semantics), keeping ``df``'s key columns.
+
+    With ``salts > 1`` (for a shuffled join of per-group rows back onto many
+    rows), each row of ``df`` takes a salt from a hash of the whole row and each
+    row of ``other`` is copied once per salt, so a hot key is split over
+    ``salts`` tasks instead of landing in one.
+    """
     renamed = other
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__k_{k}")
     cond = F.lit(True)
     for k in keys:
         cond = cond & df[k].eqNullSafe(renamed[f"__k_{k}"])
+    if salts > 1:
+        df = df.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)))
+        renamed = renamed.withColumn("__salt_o", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+        cond = cond & (df["__salt"] == renamed["__salt_o"])
+        return df.join(renamed, cond, how).drop(*[f"__k_{k}" for k in keys], "__salt", "__salt_o")
     return df.join(renamed, cond, how).drop(*[f"__k_{k}" for k in keys])
 
 
@@ -52,6 +64,8 @@ def zscore(
     out: str,
     constant_group: str = "zero",
     materialize: bool = True,
+    broadcast_max: int = BROADCAST_MAX_ROWS,
+    salts: int = 32,
 ) -> DataFrame:
     """Add ``out`` = (value - group mean) / group sample standard deviation.
 
@@ -61,7 +75,9 @@ def zscore(
     which is exact, rather than a deviation that rounding may leave just above 0.
     NULL keys form a group of their own. ``materialize`` stores the input once
     (it is meant for aggregated rows, such as zone-hours); pass ``False`` for
-    an input that is cheap to recompute.
+    an input that is cheap to recompute. The per-group moments are broadcast
+    when there are at most ``broadcast_max`` groups, else joined back with
+    ``salts`` salts.
     """
     keys = list(keys)
     if materialize:
@@ -77,8 +93,8 @@ def zscore(
         F.max(x).alias("__max"),
     ]
     if keys:
-        stats = bounded_broadcast(df.groupBy(*keys).agg(*moments))
-        joined = join_on_keys(df, stats, keys)
+        stats, small = small_enough(df.groupBy(*keys).agg(*moments), broadcast_max)
+        joined = join_on_keys(df, F.broadcast(stats) if small else stats, keys, salts=0 if small else salts)
     else:
         row = df.agg(*moments).first()
         joined = df.select(

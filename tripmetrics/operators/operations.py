@@ -128,7 +128,7 @@ def surge_cancellations(surge_events: DataFrame, trips: DataFrame, deduplicated:
         surges = F.broadcast(surges)
     else:
         t = t.withColumn("__salt", F.pmod(F.xxhash64("trip_id"), F.lit(salts)))
-        surges = surges.withColumn("__salt_s", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+        surges = surges.withColumn("__salt_s", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
         on.append(F.col("__salt") == F.col("__salt_s"))
     cond = on[0]
     for c in on[1:]:
