@@ -13,13 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmetrics.session import stored_once
+
 # Largest side we are willing to ship to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """``(df, fits)``: ``df`` stored once by a checkpoint, and whether it has at most ``max_rows`` rows."""
-    df = df.checkpoint(eager=True)
+    df = stored_once(df)
     return df, df.limit(max_rows + 1).count() <= max_rows
 
 
@@ -30,7 +32,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     reliable checkpoint because it is used twice (the count and the join); it
     should be small.
     """
-    df = df.checkpoint(eager=True)
+    df = stored_once(df)
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
@@ -83,7 +85,7 @@ def zscore(
     if materialize:
         # The rows are read twice (moments, then the join back); store them once instead of
         # recomputing the whole upstream plan. A reliable checkpoint also cuts the lineage.
-        df = df.checkpoint(eager=True)
+        df = stored_once(df)
     x = F.col(value).cast("double")
     moments = [
         F.avg(x).alias("__mean"),

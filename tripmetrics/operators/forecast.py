@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tripmetrics.functions.columns import floor_hour, is_weekend_flag, weekday_monday0
 from tripmetrics.operators.base import trips_once
+from tripmetrics.session import stored_once
 
 REGRESSORS = {"temp_c": "double", "precip_mm": "double", "wind_kmh": "double", "is_event_hour": "int",
               "avg_surge": "double", "is_holiday": "int"}
@@ -41,7 +42,7 @@ def zone_hour_series(trips: DataFrame, key: str = "zone_id", deduplicated: bool
     on that key's row and left-joined to the counts.
     """
     t = trips_once(trips, [key, floor_hour("request_time").alias("hour")], deduplicated=deduplicated)
-    all_counts = t.groupBy(key, "hour").agg(F.count(F.lit(1)).alias("demand")).checkpoint(eager=True)
+    all_counts = stored_once(t.groupBy(key, "hour").agg(F.count(F.lit(1)).alias("demand")))
     lo, hi = all_counts.agg(F.min("hour"), F.max("hour")).first()
     counts = all_counts.where(F.col(key).isNotNull())
     if lo is None:
@@ -356,7 +357,7 @@ def backtest(series: DataFrame, keys: Sequence[str] = ("zone_id",), models: Sequ
     """
     keys = list(keys)
     makers = {**baseline_forecasters(target), **(forecasters or {})}
-    rows = fold_rows(series, keys, n_splits, horizon).checkpoint(eager=True)
+    rows = stored_once(fold_rows(series, keys, n_splits, horizon))
     fkeys = [*keys, "fold"]
     train = rows.where(F.col("role") == "train").select(*fkeys, "hour", target)
     test = rows.where(F.col("role") == "test").select(*fkeys, "hour", F.col(target).alias("actual"), "n_train")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.operators import forecast as FC
 from tripmetrics.operators import models as M
-from tripmetrics.session import configure, job_folder
+from tripmetrics.session import configure, job_folder, stored_once
 from tripmetrics.sources.tables import Tables
 
 HORIZON = 24
@@ -92,7 +92,7 @@ def fitted_forecaster(spark: SparkSession, data_dir: str) -> tuple[M.DemandForec
         # Row sampling of the boosting depends on the order of rows within partitions: sort
         # them, so that the same seed gives the same model whatever the upstream plan did.
         rows_per_partition = 1_000_000
-        history = history.orderBy("zone_id", "hour").checkpoint(eager=True)
+        history = stored_once(history.orderBy("zone_id", "hour"))
         parts = max(1, min(history.rdd.getNumPartitions(), -(-history.count() // rows_per_partition)))
         model = M.DemandForecaster().fit(history.coalesce(parts))
         _FITTED[key] = (model, holdout.cache())

@@ -14,7 +14,7 @@ from tripmetrics.operators import demand as D
 from tripmetrics.operators import forecast as FC
 from tripmetrics.operators import operations as O
 from tripmetrics.operators import quality as Q
-from tripmetrics.session import configure, job_folder
+from tripmetrics.session import configure, job_folder, stored_once
 from tripmetrics.sources import loaders as L
 from tripmetrics.sources.tables import Tables, table_path
 
@@ -155,7 +155,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     folder = job_folder(spark, "quarantine")
-    tagged = Q.trip_violations(t.trips, t.zones).checkpoint(eager=True)
+    tagged = stored_once(Q.trip_violations(t.trips, t.zones))
     bad = F.size("reasons") > 0
     tagged.where(~bad).drop("reasons").write.mode("overwrite").parquet(f"{folder}/clean")
     tagged.where(bad).select("trip_id", "reasons").write.mode("overwrite").parquet(f"{folder}/quarantine")
@@ -169,7 +169,7 @@ def shortage_map(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     folder = job_folder(spark, "shortage-map")
     gap = D.compute_gap(D.compute_demand(t.trips, "h", "zone_id"), D.compute_supply(t.drivers, "zone_id", "h"))
-    gap = gap.checkpoint(eager=True)
+    gap = stored_once(gap)
     D.gap_frames(gap).write.mode("overwrite").parquet(f"{folder}/frames")
     peaks = D.peak_gap_by_zone(gap, t.zones).join(t.zones.select("zone_id", "geom"), "zone_id", "left")
     peaks.select("zone_id", "zone_name", "geom", "hour", "city", "demand", "available_drivers", "gap", "ratio") \

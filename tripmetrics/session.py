@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock for hour and day boundaries,
 # adaptive execution for runtime coalescing, broadcast conversion and skew splits.
@@ -59,6 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored by a reliable checkpoint under the checkpoint root.
+
+    Cuts the lineage (a lost executor recomputes from the stored copy, not from
+    the sources) and lets a result that is read twice be computed once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.functions.columns import month_label, weekday_sunday0
 from tripmetrics.operators.base import once
+from tripmetrics.session import stored_once
 from tripmetrics.sources.schemas import KEYS, SCHEMAS, TRIP_COLUMNS
 from tripmetrics.sources.tables import load_table
 
@@ -135,6 +136,6 @@ def merge_trip_batch_into(spark: SparkSession, table_path: str, batch: DataFrame
     touched = stored.where(F.col("month").isin(months)).select(*TRIP_COLUMNS)
     merged = conform_trips(merge_trip_batch(touched, incoming.select(*TRIP_COLUMNS)), deduplicated=True)
     # The months being rewritten are also being read: cut the lineage with a reliable checkpoint first.
-    merged = merged.checkpoint(eager=True)
+    merged = stored_once(merged)
     write_monthly(merged, table_path, ["zone_id", "request_time"])
     return spark.read.parquet(table_path)

@@ -29,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from tripmetrics.functions.columns import month_label
 from tripmetrics.operators import demand as D
 from tripmetrics.operators.base import once
+from tripmetrics.session import stored_once
 from tripmetrics.sources.schemas import SCHEMAS
 from tripmetrics.sources.tables import NULL_MARKER
 
@@ -141,7 +142,7 @@ def refresh_zone_demand(spark: SparkSession, store: StreamStore, dates: list,
     path = store.table("hourly_zone_demand")
     before = read_stored(spark, path) if keep_previous else None
     if before is not None:
-        before = before.where(F.col("request_date").isin(dates)).checkpoint(eager=True)
+        before = stored_once(before.where(F.col("request_date").isin(dates)))
     trips = spark.read.parquet(store.table("trips")).where(F.col("request_date").isin(dates))
     fresh = D.hourly_zone_demand(trips, deduplicated=True).withColumn("request_date", F.to_date("hour"))
     replace_partitions(fresh, path, "request_date")
