@@ -81,3 +81,17 @@ def test_status_counts_never_exceed_requests_and_copies_count_once(spark, rows):
     ).first()
     assert out["r"] == len(by_id)
     assert out["s"] <= out["r"]
+
+
+def test_month_filters_prune_stored_partitions(spark, data_dir, scratch_dir):
+    import os
+
+    from tripmetrics.sources import loaders as L
+
+    stored = L.load_trips(spark, f"{data_dir}/trips.parquet", os.path.join(scratch_dir, "trips"))
+    feb = stored.where((F.col("month") == "2024-02") & (F.col("zone_id") == "NRV-AIRPORT"))
+    plan = plan_text(feb)
+    assert "PartitionFilters: [isnotnull(month" in plan and "2024-02" in plan
+    assert "PushedFilters: [IsNotNull(zone_id), EqualTo(zone_id,NRV-AIRPORT)]" in plan
+    months = {r.month for r in feb.select("month").distinct().collect()}
+    assert months <= {"2024-02"}
