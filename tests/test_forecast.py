@@ -121,3 +121,18 @@ def test_backtest_accepts_a_custom_forecaster(spark):
     out = FC.backtest(series, models=("naive", "flat"), forecasters={"flat": flat_last}).toPandas()
     assert set(out.model) == {"naive", "flat"} and len(out) == 2 * 2 * 5
     assert (out.n_test == 24).all()
+
+
+def test_time_series_cv_with_callbacks(spark):
+    series = planted(spark, hours=24 * 12)
+
+    def train(rows):
+        """A per-fold mean model."""
+        return rows.groupBy("zone_id", "fold").agg(F.avg("demand").alias("yhat"))
+
+    def predict(model, future):
+        return future.join(model, ["zone_id", "fold"])
+
+    out = FC.time_series_cv(series, "demand", "hour", train, predict).toPandas()
+    assert set(out.model) == {"naive", "rolling_avg", "custom"}
+    assert (out[out.model == "custom"].n_test == 24).all() and len(out[out.model == "custom"]) == 10

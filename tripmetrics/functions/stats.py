@@ -111,3 +111,8 @@ def zscore(
     else:
         score = F.when(~const & (F.col("__n") > 1), raw)
     return joined.withColumn(out, score.cast("double")).drop("__mean", "__sd", "__n", "__min", "__max")
+
+
+def compute_zscore(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``<col>_zscore`` standardized within ``keys`` (0 for a constant group, NULL for one row)."""
+    return zscore(df, col, keys, f"{col}_zscore", constant_group="zero")

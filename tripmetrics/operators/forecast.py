@@ -376,6 +376,35 @@ def backtest(series: DataFrame, keys: Sequence[str] = ("zone_id",), models: Sequ
     return out.select(*keys, "model", "fold", "n_train", "n_test", "mae", "rmse", "mape")
 
 
+def time_series_cv(df: DataFrame, target_col: str = "demand", time_col: str = "hour",
+                   train_fn: Callable[[DataFrame], object] | None = None,
+                   predict_fn: Callable[[object, DataFrame], DataFrame] | None = None,
+                   n_splits: int = 5, horizon: int = 24, keys: Sequence[str] = ("zone_id",),
+                   models: Sequence[str] = ("naive", "rolling_avg")) -> DataFrame:
+    """Expanding-window backtest of every series with the named baselines and, optionally, a callback model.
+
+    ``train_fn`` receives a fold's training rows (``keys..., fold, hour, target``)
+    and returns a model; ``predict_fn(model, future)`` receives the test hours
+    (``keys..., fold, hour``) and returns them with ``yhat``. Their rows appear as
+    model ``custom``.
+    """
+    series = df.select(*keys, F.col(time_col).alias("hour"), F.col(target_col).alias(target_col))
+    forecasters: dict[str, Forecaster] = {}
+    names = list(models)
+    if train_fn is not None and predict_fn is not None:
+        def custom(train: DataFrame, fkeys: list, h: int) -> DataFrame:
+            model = train_fn(train)
+            last = train.groupBy(*fkeys).agg(F.max("hour").alias("__last"))
+            future = last.select(*fkeys, F.explode(F.sequence(F.lit(1), F.lit(h))).alias("__s"), "__last").select(
+                *fkeys, (F.col("__last") + F.make_dt_interval(hours=F.col("__s"))).alias("hour"))
+            return predict_fn(model, future)
+
+        forecasters["custom"] = custom
+        names.append("custom")
+    out = backtest(series, keys, names, n_splits, horizon, target_col, forecasters)
+    return out.withColumnRenamed("hour", time_col) if time_col != "hour" else out
+
+
 def summarize_metrics(cv_results: DataFrame, keys: Sequence[str] = ("zone_id", "model")) -> DataFrame:
     """Mean and sample deviation of each metric across folds; a NULL fold metric makes its pair NULL."""
     aggs = []

@@ -59,8 +59,13 @@ def read_raw(spark: SparkSession, name: str, path: str, fmt: str = "parquet") ->
     return df
 
 
-def write_monthly(df: DataFrame, path: str, sort_cols: Sequence[str] = ()) -> None:
-    """Write ``df`` (with a ``month`` column) partitioned by month, replacing only the months it holds."""
+def write_monthly(df: DataFrame, path: str, sort_cols: Sequence[str] = (), ts_col: str | None = None) -> None:
+    """Write ``df`` partitioned by ``month``, replacing only the months it holds.
+
+    ``month`` is taken from ``df`` or, with ``ts_col``, derived as ``YYYY-MM`` of that time column.
+    """
+    if ts_col is not None:
+        df = df.withColumn("month", month_label(ts_col))
     out = df.sortWithinPartitions("month", *sort_cols) if sort_cols else df
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
