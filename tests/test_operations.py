@@ -53,3 +53,22 @@ def test_salted_interval_join_equals_broadcast_join(spark, data_dir):
     broadcast = O.surge_cancellations(surges, trips)
     salted = O.surge_cancellations(surges, trips, broadcast_max=0, salts=7)
     assert broadcast.exceptAll(salted).count() == 0 and salted.exceptAll(broadcast).count() == 0
+
+
+def test_hour_expanded_interval_join_equals_plain_range_join(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tripmetrics.operators import operations as O
+
+    surges = spark.read.parquet(f"{data_dir}/surge_events.parquet")
+    trips = spark.read.parquet(f"{data_dir}/trips.parquet")
+    t = trips.select("trip_id", F.col("zone_id").alias("tz"), "request_time", "status").distinct()
+    plain = (
+        surges.join(t, (surges["zone_id"] == t["tz"]) & t["request_time"].between(surges["start_time"],
+                                                                                   surges["end_time"]))
+        .groupBy("zone_id", "city", F.col("multiplier").alias("surge_multiplier"))
+        .agg(F.count(F.lit(1)).alias("trips_during_surge"),
+             F.count_if(F.col("status") == "cancelled").alias("cancellations"))
+    )
+    got = O.surge_cancellations(surges, trips).drop("cancel_rate_pct")
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
