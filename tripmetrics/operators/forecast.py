@@ -96,6 +96,19 @@ def build_features(series: DataFrame, keys: Sequence[str] = ("zone_id",), target
 
 # --------------------------------------------------------------------------- baselines
 
+def spread_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition series by key into a fixed number of partitions before per-series Python fits.
+
+    The rows of a series are few (one per hour) but each fit is heavy, so the
+    shuffle is tiny and adaptive execution would coalesce it into a single
+    partition, running every fit in one worker. A partition count given
+    explicitly is kept, and the grouped fit then needs no further shuffle.
+    """
+    spark = series.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return series.repartition(n, *keys)
+
+
 def _tail(series: DataFrame, keys: list[str]) -> DataFrame:
     """Series rows with ``__r`` = position from the end (1 = last) and per-series ``__n`` and ``__last``."""
     w = Window.partitionBy(*keys).orderBy(F.col("hour").desc())
@@ -249,8 +262,8 @@ def forecast_ets(series: DataFrame, keys: Sequence[str] = ("zone_id",), horizon:
             res.insert(0, k, pdf[k].iloc[0])
         return res[[f.name for f in out_schema.fields]]
 
-    return series.select(*keys, "hour", F.col(target).cast("double").alias(target)).groupBy(*keys).applyInPandas(
-        fit, out_schema)
+    rows = spread_series(series.select(*keys, "hour", F.col(target).cast("double").alias(target)), keys)
+    return rows.groupBy(*keys).applyInPandas(fit, out_schema)
 
 
 def forecast_baselines(series: DataFrame, keys: Sequence[str] = ("zone_id",), horizon: int = 24,

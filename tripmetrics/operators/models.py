@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmetrics.operators.forecast import FEATURES
+from tripmetrics.operators.forecast import FEATURES, spread_series
 
 # Boosting settings: 500 trees at rate 0.05, depth 6 (at most 64 leaves), 10 rows per
 # leaf, 80% row and feature sampling, seed 42.
@@ -184,5 +184,5 @@ def forecast_additive(series: DataFrame, keys: Sequence[str] = ("zone_id",), hor
             res.insert(0, k, pdf[k].iloc[0])
         return res
 
-    return series.select(*keys, "hour", F.col(target).cast("double").alias(target)).groupBy(*keys).applyInPandas(
-        fit, schema)
+    rows = spread_series(series.select(*keys, "hour", F.col(target).cast("double").alias(target)), keys)
+    return rows.groupBy(*keys).applyInPandas(fit, schema)

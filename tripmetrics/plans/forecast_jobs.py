@@ -18,9 +18,9 @@ HORIZON = 24
 
 
 def zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zero-filled zone-hour demand series (its hourly counts are stored once by a checkpoint)."""
+    """The zero-filled zone-hour demand series, kept in memory for the several forecasters that read it."""
     trips = Tables(configure(spark), data_dir).trips
-    return FC.zone_hour_series(trips, "zone_id")
+    return FC.zone_hour_series(trips, "zone_id").cache()
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:

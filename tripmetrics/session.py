@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock for hour and day boundaries,
@@ -66,7 +67,12 @@ def stored_once(df: DataFrame) -> DataFrame:
     the sources) and lets a result that is read twice be computed once.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs the plan again after the action that triggers it;
+    # keeping the rows persisted meanwhile makes the plan run once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return stored
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
