@@ -106,14 +106,16 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     ids; cancellation references against the trip ids by a shuffled anti join.
     """
     parts = []
+    zone_ids = None
+    if "zones" in tables and any(n in tables for n in ZONE_REFERENCES):
+        zone_ids = bounded_broadcast(tables["zones"].select("zone_id").where(F.col("zone_id").isNotNull())
+                                     .distinct(), ZONES_MAX_ROWS)
     for name in NOT_NULL:
         if name not in tables:
             continue
         df = tables[name]
         parts += [_rule_counts(df, name), _primary_key(df, name)]
-        if name in ZONE_REFERENCES and "zones" in tables:
-            zone_ids = bounded_broadcast(tables["zones"].select("zone_id").where(F.col("zone_id").isNotNull())
-                                         .distinct(), ZONES_MAX_ROWS)
+        if name in ZONE_REFERENCES and zone_ids is not None:
             parts.append(_foreign_key(df, name, "zone_id", zone_ids, "zone_id"))
         if name == "cancellations" and "trips" in tables:
             parts.append(_foreign_key(df, name, "trip_id", tables["trips"], "trip_id"))
