@@ -21,56 +21,67 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 # --------------------------------------------------------------------------- row preparation
 
 def add_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar features of each trip's request time."""
     t = trips_once(_tables(spark, data_dir).trips, ["request_time"])
     return P.add_time_features(t).select("trip_id", "hour", "weekday", "is_weekend", "date", "month", "week")
 
 
 def add_holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag each trip requested on a public holiday of the chosen country."""
     tb = _tables(spark, data_dir)
     t = trips_once(tb.trips, [F.to_date("request_time").alias("request_date")])
     return P.add_holiday_flag(t, tb.holidays, "IN", "request_date").select("trip_id", "request_date", "is_holiday")
 
 
 def add_trip_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wait and ride minutes of each trip from its request, pickup and dropoff times."""
     t = trips_once(_tables(spark, data_dir).trips, ["request_time", "pickup_ts", "dropoff_ts"])
     return P.add_trip_timings(t).select("trip_id", "wait_time_min", "duration_min")
 
 
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle kilometres between each trip's pickup and dropoff."""
     t = trips_once(_tables(spark, data_dir).trips, ["pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon"])
     return P.trip_distance(t).select("trip_id", "haversine_km")
 
 
 def hash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rider and driver ids replaced by truncated SHA-256 digests."""
     t = trips_once(_tables(spark, data_dir).trips, ["rider_id", "driver_id"])
     return P.hash_ids(t, ["rider_id", "driver_id"])
 
 
 def to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone creation times read as UTC instants."""
     return P.to_utc(_tables(spark, data_dir).zones.select("zone_id", "created_at"), "created_at")
 
 
 # --------------------------------------------------------------------------- context
 
 def weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weather reading beside the cell-hour demand of its city and hour."""
     t = _tables(spark, data_dir)
     return X.weather_demand(t.weather, D.hourly_cell_demand(t.trips))
 
 
 def weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty weather-demand rows with demand furthest above normal for their city and hour of day."""
     return X.weather_anomalies(weather_demand(spark, data_dir), 20)
 
 
 def cell_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup cell mapped to the zone recorded on most of its trips."""
     return X.cell_zone_lookup(_tables(spark, data_dir).trips)
 
 
 def od_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top twenty origin-destination zone pairs by completed trips."""
     t = _tables(spark, data_dir)
     return X.od_flows(t.trips, t.zones, X.cell_zone_lookup(t.trips), 100, 20)
 
 
 def enrich_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly zone requests with weather readings and a venue-event flag."""
     t = _tables(spark, data_dir)
     base = D.hourly_zone_demand(t.trips).select("hour", "city", "zone_id", "requests")
     return X.enrich_hourly(base, t.weather, t.venue_events).select(
@@ -80,18 +91,22 @@ def enrich_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- chart datasets
 
 def pickup_density_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded sample of at most 20,000 pickup points for a density map."""
     return C.pickup_density_points(_tables(spark, data_dir).trips, max_points=20_000, seed=42)
 
 
 def weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests as a day-name by hour matrix."""
     return C.weekday_hour_matrix(_tables(spark, data_dir).trips)
 
 
 def pickup_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 30,000 completed trips with pickup coordinates, labelled by hour, for an animated map."""
     return C.pickup_frames(_tables(spark, data_dir).trips, 30_000)
 
 
 def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total requests per UTC hour with a weekend flag."""
     return C.demand_series(_tables(spark, data_dir).trips, "h")
 
 
@@ -112,10 +127,12 @@ def fare_distance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of completed-trip distance and duration."""
     return C.trip_distribution_histograms(_tables(spark, data_dir).trips)
 
 
 def weekday_weekend_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean requests per hour of day on weekdays against weekend days."""
     return C.weekday_weekend_demand(_tables(spark, data_dir).trips)
 
 

@@ -23,60 +23,74 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def hourly_cell_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests by outcome with mean surge, fare, duration and distance per UTC hour, city, zone and pickup cell."""
     return D.hourly_cell_demand(_tables(spark, data_dir).trips)
 
 
 def hourly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active and available drivers per UTC hour, city and zone from the status log."""
     return D.hourly_supply(_tables(spark, data_dir).drivers)
 
 
 def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, completed trips, cancellations, mean surge and completed fare per UTC hour, city and zone."""
     return D.hourly_zone_demand(_tables(spark, data_dir).trips)
 
 
 def hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per UTC hour and zone, busiest zone first within each hour."""
     return D.hourly_requests(_tables(spark, data_dir).trips)
 
 
 def compute_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand, completed and cancelled trips and mean surge per hour, pickup cell and city (NULL keys dropped)."""
     return D.compute_demand(_tables(spark, data_dir).trips, "h", "h3_pickup")
 
 
 def compute_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and available drivers per hour, zone and city from online and on-trip reports (NULL keys dropped)."""
     return D.compute_supply(_tables(spark, data_dir).drivers, "zone_id", "h")
 
 
 def dropoff_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per hour, dropoff cell and city: where trips end."""
     return D.dropoff_hotspots(_tables(spark, data_dir).trips)
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per weekday, hour of day and city, ranked within weekday and city."""
     return D.peak_hours(_tables(spark, data_dir).trips)
 
 
 def peak_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per weekday (0 = Sunday), hour of day and city."""
     return D.peak_hour_totals(_tables(spark, data_dir).trips)
 
 
 def holiday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily requests and mean surge per city, labelled holiday or regular."""
     return D.holiday_demand(_tables(spark, data_dir).trips)
 
 
 def surge_alert_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour, city and zone groups whose mean surge reaches 1.2."""
     return D.surge_alert_hours(_tables(spark, data_dir).trips, 1.2)
 
 
 def zone_request_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly requests per zone standardized within the zone."""
     return D.zone_request_zscore(_tables(spark, data_dir).trips).select(
         "zone_id", "hour", "requests", "requests_zscore")
 
 
 def demand_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell-hour demand against the zone's available drivers, with gap and ratio."""
     t = _tables(spark, data_dir)
     return D.demand_supply_gap(D.hourly_cell_demand(t.trips), D.hourly_supply(t.drivers))
 
 
 def worst_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cell-hours with the highest demand-to-supply ratio among those with supply."""
     return D.worst_shortages(demand_supply_gap(spark, data_dir), 10)
 
 
@@ -93,10 +107,12 @@ def compute_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_gap_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's worst hour by gap, or gap 0 for zones without demand."""
     return D.peak_gap_by_zone(zone_gap(spark, data_dir), _tables(spark, data_dir).zones)
 
 
 def gap_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone gap rows with a text hour label, for map frames."""
     return D.gap_frames(zone_gap(spark, data_dir))
 
 
@@ -106,11 +122,13 @@ def top_gap_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones ranked by requests within their city over the 30 days before the report instant."""
     t = _tables(spark, data_dir)
     return D.top_demand_zones(t.trips, t.zones, REPORT_AS_OF, 30)
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five zones with most completed pickups in the 7 days before the report instant."""
     t = _tables(spark, data_dir)
     return D.top_pickup_zones(t.trips, t.zones, REPORT_AS_OF, 7, 5)
 

@@ -24,26 +24,32 @@ def zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features of every zone-hour: calendar fields, lags and rolling statistics."""
     return FC.build_features(zone_series(spark, data_dir), ["zone_id"])
 
 
 def forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal-naive 24-hour forecast per zone (the value one week earlier)."""
     return FC.forecast_naive(zone_series(spark, data_dir), ["zone_id"], HORIZON, 168)
 
 
 def forecast_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat 24-hour forecast per zone equal to the mean of its last 168 hours."""
     return FC.forecast_rolling(zone_series(spark, data_dir), ["zone_id"], HORIZON, 168)
 
 
 def forecast_ets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holt-Winters 24-hour forecast per zone with additive trend and daily season."""
     return FC.forecast_ets(zone_series(spark, data_dir), ["zone_id"], HORIZON, 24, "add", "add")
 
 
 def forecast_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The naive, rolling-mean and Holt-Winters forecasts together."""
     return FC.forecast_baselines(zone_series(spark, data_dir), ["zone_id"], HORIZON)
 
 
 def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive trend-plus-seasonality 24-hour forecast per zone with an 80% band."""
     return M.forecast_additive(zone_series(spark, data_dir), ["zone_id"], HORIZON)
 
 
@@ -65,14 +71,17 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out MAE, RMSE and MAPE per zone of the seasonal-naive forecast."""
     return FC.forecast_metrics(_holdout_naive(spark, data_dir), "actual", "predicted", ["zone_id"])
 
 
 def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanding-window backtest of the naive and rolling-mean forecasters per zone."""
     return FC.backtest(zone_series(spark, data_dir), ["zone_id"], ("naive", "rolling_avg"), 5, HORIZON)
 
 
 def summarize_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of backtest errors per zone and forecaster."""
     return FC.summarize_metrics(time_series_cv(spark, data_dir), ["zone_id", "model"])
 
 
@@ -109,6 +118,7 @@ def forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each demand feature in the fitted boosted-tree model."""
     model, _ = fitted_forecaster(spark, data_dir)
     return model.feature_importance(spark)
 

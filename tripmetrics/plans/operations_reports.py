@@ -14,56 +14,69 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def driver_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and city: completed trips, drive minutes, earnings, shift span and utilization."""
     return O.driver_utilization(_tables(spark, data_dir).trips)
 
 
 def city_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver utilization rolled up per city, busiest first."""
     return O.city_utilization(O.driver_utilization(_tables(spark, data_dir).trips))
 
 
 def driver_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and city: minutes between first pickup and last dropoff not spent driving."""
     return O.driver_idle_time(_tables(spark, data_dir).trips)
 
 
 def surge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surges per city, zone and start hour: peak multiplier, total minutes, event count."""
     return O.surge_summary(_tables(spark, data_dir).surge_events)
 
 
 def surge_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips requested during each surge and their cancellation rate, per zone, city and multiplier."""
     t = _tables(spark, data_dir)
     return O.surge_cancellations(t.surge_events, t.trips)
 
 
 def fare_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare statistics per zone, city and hour of day, with the exact median."""
     return O.fare_analysis(_tables(spark, data_dir).trips)
 
 
 def approx_fare_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare statistics per zone, city and hour of day, with an approximate median for large groups."""
     return O.fare_analysis(_tables(spark, data_dir).trips, approximate=True)
 
 
 def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed-trip revenue per payment type and city, largest first."""
     return O.revenue_by_payment(_tables(spark, data_dir).trips)
 
 
 def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation rate and rider/driver shares per zone, city, hour of day and weekday."""
     t = _tables(spark, data_dir)
     return O.cancellation_rate(t.trips, t.cancellations)
 
 
 def worst_cancellation_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty zone, hour and weekday slots with the highest cancellation rate."""
     return O.worst_cancellation_slots(O.cancellation_slots(_tables(spark, data_dir).trips), 20)
 
 
 def trip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed trips whose fare or duration lies over three standard deviations from the mean."""
     return O.trip_outliers(_tables(spark, data_dir).trips, 3.0)
 
 
 def remove_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose fare lies within three interquartile ranges of the exact quartiles."""
     return O.remove_outliers_iqr(_tables(spark, data_dir).trips, "fare_amount", 3.0)
 
 
 def approx_remove_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose fare lies within three interquartile ranges of approximate quartiles."""
     return O.remove_outliers_iqr(_tables(spark, data_dir).trips, "fare_amount", 3.0, approximate=True)
 
 

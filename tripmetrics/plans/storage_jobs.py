@@ -26,22 +26,26 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 # --------------------------------------------------------------------------- loads
 
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw trips, collapse copies and store them by request month."""
     configure(spark)
     return L.load_trips(spark, table_path(data_dir, "trips"), f"{job_folder(spark, 'trips')}/table")
 
 
 def load_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the driver status log, collapse copies and store it by month."""
     configure(spark)
     return L.load_drivers(spark, table_path(data_dir, "drivers"), f"{job_folder(spark, 'drivers')}/table")
 
 
 def load_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load cancellation records and store one per trip."""
     configure(spark)
     return L.load_cancellations(spark, table_path(data_dir, "cancellations"),
                                 f"{job_folder(spark, 'cancellations')}/table")
 
 
 def load_context_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store zones, surges, weather, venue events and holidays unchanged."""
     configure(spark)
     sources = {name: table_path(data_dir, name) for name in L.CONTEXT_TABLES}
     return L.load_context_tables(spark, sources, job_folder(spark, "context"))
@@ -67,6 +71,7 @@ def materialize_rollups(trips: DataFrame, drivers: DataFrame, folder: str) -> Da
 
 
 def materialize_hourly_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the hourly demand and supply rollups by month."""
     t = _tables(spark, data_dir)
     return materialize_rollups(t.trips, t.drivers, job_folder(spark, "rollups"))
 
@@ -88,6 +93,7 @@ def daily_forecasts(series: DataFrame, folder: str, horizon: int = 24) -> DataFr
 
 
 def daily_zone_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled baseline forecasts of every zone, stored by run date."""
     series = FC.zone_hour_series(_tables(spark, data_dir).trips)
     return daily_forecasts(series, f"{job_folder(spark, 'forecasts')}/table")
 
@@ -106,6 +112,7 @@ def backtest_summary(series: DataFrame, folder: str, n_splits: int = 5, horizon:
 
 
 def backtest_all_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest all baseline forecasters for every zone and store per-fold and summary metrics."""
     series = FC.zone_hour_series(_tables(spark, data_dir).trips).cache()
     return backtest_summary(series, job_folder(spark, "backtest"))
 
@@ -128,6 +135,7 @@ def export_summaries(exports: dict[str, DataFrame], folder: str) -> DataFrame:
 
 
 def export_dashboard_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five dashboard exports as CSV folders with headers."""
     t = _tables(spark, data_dir)
     folder = job_folder(spark, "exports")
     series = FC.zone_hour_series(t.trips)
@@ -144,6 +152,7 @@ def export_dashboard_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- quality
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count rows breaking each declared table rule and store the report."""
     t = _tables(spark, data_dir)
     names = ["zones", "trips", "drivers", "cancellations", "surge_events", "weather", "venue_events"]
     report = Q.check_constraints({n: getattr(t, n) for n in names})
@@ -153,6 +162,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split trips into a clean table and a quarantine tagged with broken rules."""
     t = _tables(spark, data_dir)
     folder = job_folder(spark, "quarantine")
     tagged = stored_once(Q.trip_violations(t.trips, t.zones))

@@ -131,30 +131,35 @@ def surge_alert_result(spark, store: I.StreamStore) -> DataFrame:
 # --------------------------------------------------------------------------- jobs over a folder of tables
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest trip files as a stream into the trips table, dropping copies across batches."""
     store = _store(spark, "stream-trip-ingest")
     run_trip_ingest(spark, store, data_dir)
     return stored_trips(spark, store)
 
 
 def stream_driver_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest status reports as a stream into the drivers table, dropping copies."""
     store = _store(spark, "stream-driver-ingest")
     run_driver_ingest(spark, store, data_dir)
     return stored_drivers(spark, store)
 
 
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly zone demand maintained from the trip stream, late rows included."""
     store = _store(spark, "stream-zone-demand")
     run_trip_ingest(spark, store, data_dir, rollup=True)
     return zone_demand_result(spark, store)
 
 
 def stream_hourly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly supply maintained from the driver status stream, late rows included."""
     store = _store(spark, "stream-supply")
     run_driver_ingest(spark, store, data_dir, rollup=True)
     return supply_result(spark, store)
 
 
 def stream_demand_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly demand-supply gap per zone from the trip and status streams."""
     store = _store(spark, "stream-gap")
     run_trip_ingest(spark, store, data_dir, rollup=True)
     run_driver_ingest(spark, store, data_dir, rollup=True)
@@ -162,6 +167,7 @@ def stream_demand_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation rate maintained from the trip and cancellation streams."""
     store = _store(spark, "stream-cancellations")
     run_cancellation_ingest(spark, store, data_dir, rollup=True)
     run_trip_ingest(spark, store, data_dir, cancellation_parts=True)
@@ -169,6 +175,7 @@ def stream_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone-hours whose mean surge reaches 1.2, with an alert sink for newly crossing groups."""
     store = _store(spark, "stream-surge-alerts")
     run_trip_ingest(spark, store, data_dir, alerts=True)
     return surge_alert_result(spark, store)
