@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmetrics.llm.tables import map_texts, read
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-HIDDEN = {"head", "script", "style", "template", "noscript", "datalist", "iframe", "object", "svg", "math", "select"}
+HIDDEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object", "svg", "math", "select"}
 # Blocks start a new line; those with a margin also leave an empty one.
 BLOCKS = {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "footer", "form",
           "header", "hgroup", "html", "legend", "li", "main", "nav", "option", "section", "summary", "tr"}
