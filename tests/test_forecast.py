@@ -136,3 +136,37 @@ def test_time_series_cv_with_callbacks(spark):
     out = FC.time_series_cv(series, "demand", "hour", train, predict).toPandas()
     assert set(out.model) == {"naive", "rolling_avg", "custom"}
     assert (out[out.model == "custom"].n_test == 24).all() and len(out[out.model == "custom"]) == 10
+
+
+def test_callbacks_never_see_test_hours(spark):
+    """A model that memorises its rows knows none of the hours it is asked for."""
+    series = planted(spark, hours=24 * 12)
+
+    def memorise(rows):
+        return rows.select("zone_id", "hour", F.col("demand").alias("seen"))
+
+    def recall(model, future):
+        return future.join(model, ["zone_id", "hour"], "left").withColumn("yhat", F.coalesce("seen", F.lit(-1000.0)))
+
+    out = FC.time_series_cv(series, "demand", "hour", memorise, recall).toPandas()
+    assert (out[out.model == "custom"].mae > 900).all()
+
+
+def test_additive_model_draws_two_peaks_and_steps():
+    import numpy as np
+
+    from tripmetrics.operators.models import fit_additive
+
+    hours = np.arange(24 * 60, dtype=float)
+    day = hours % 24
+    for pattern in (10 + 8 * (np.exp(-((day - 8) / 1.5) ** 2) + np.exp(-((day - 18) / 1.5) ** 2)), 2 + 8.0 * (day >= 12)):
+        _, fit, _, _ = fit_additive(hours, pattern, 24, yearly=0)
+        assert np.abs(fit - pattern[:24]).max() < 0.8
+
+
+def test_boosted_trees_fit_a_short_history(spark):
+    from tripmetrics.operators.models import DemandForecaster
+
+    features = FC.build_features(planted(spark, hours=100), ["zone_id"])
+    scored = DemandForecaster(maxIter=2).fit(features).predict(features)
+    assert scored.where("yhat is null").count() == 0

@@ -110,3 +110,26 @@ def test_exports_write_headers_and_counts(spark, data_dir, scratch_dir):
     first_file = sorted(f for f in os.listdir(os.path.join(scratch_dir, "zone_demand")) if f.endswith(".csv"))[0]
     with open(os.path.join(scratch_dir, "zone_demand", first_file)) as fh:
         assert fh.readline().strip().startswith("hour,city,zone_id,requests")
+
+
+def test_csv_columns_are_found_by_name(spark, small_dir, scratch_dir):
+    """Another column order and an absent column load the same values as Parquet."""
+    from tripmetrics.sources.loaders import read_raw
+
+    trips = spark.read.parquet(f"{small_dir}/trips.parquet")
+    columns = [c for c in reversed(trips.columns) if c != "surge_multiplier"]
+    (trips.select(*columns).write.option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch_dir}/trips.csv"))
+    loaded = read_raw(spark, "trips", f"{scratch_dir}/trips.csv", "csv")
+    same = ["trip_id", "status", "city", "request_time", "fare_amount"]
+    assert loaded.select(same).exceptAll(trips.select(same)).count() == 0
+    assert {r[0] for r in loaded.select("surge_multiplier").distinct().collect()} == {1.0}
+
+
+def test_exports_keep_outer_spaces(spark, scratch_dir):
+    from tripmetrics.plans.storage_jobs import export_summaries
+
+    rows = spark.createDataFrame([(" Norvale ", 1), ("Norvale", 2)], "city string, n int")
+    export_summaries({"cities": rows}, scratch_dir)
+    back = spark.read.option("header", True).csv(f"{scratch_dir}/cities")
+    assert {r["city"] for r in back.collect()} == {" Norvale ", "Norvale"}

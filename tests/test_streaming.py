@@ -6,12 +6,14 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same
 from tripmetrics.operators import demand as D
 from tripmetrics.plans import demand_reports as R
 from tripmetrics.plans import operations_reports as OR
 from tripmetrics.plans import stream_jobs as J
+from tripmetrics.streaming import incremental as I
 from tripmetrics.streaming.incremental import StreamStore
 
 CASES = [
@@ -95,3 +97,35 @@ def test_cancellations_before_or_after_their_trips(spark, small_dir, scratch_dir
                                spark.read.parquet(os.path.join(small_dir, "cancellations.parquet")))
     got = J.cancellation_result(spark, store)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streams_read_folders_of_part_files(spark, small_dir, scratch_dir):
+    whole = spark.read.parquet(f"{small_dir}/drivers.parquet")
+    whole.repartition(3).write.parquet(f"{scratch_dir}/drivers.parquet")
+    stores = [StreamStore(f"{scratch_dir}/{k}") for k in ("file", "folder")]
+    for store, source in zip(stores, (small_dir, scratch_dir)):
+        J.run_driver_ingest(spark, store, source)
+    a, b = (spark.read.parquet(s.table("drivers")) for s in stores)
+    assert a.count() == b.count() > 0 and a.select("driver_id").exceptAll(b.select("driver_id")).count() == 0
+
+
+def test_absent_stream_input_is_an_error(spark, scratch_dir):
+    with pytest.raises(AnalysisException):
+        J.run_driver_ingest(spark, StreamStore(f"{scratch_dir}/store"), scratch_dir)
+
+
+def test_alerts_survive_a_stop_before_the_rollup_is_replaced(spark, small_dir, scratch_dir, monkeypatch):
+    store = StreamStore(f"{scratch_dir}/store")
+    replace = I.replace_partitions
+
+    def stop(df, path, column):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(I, "replace_partitions", stop)
+    with pytest.raises(Exception):
+        J.run_trip_ingest(spark, store, small_dir, alerts=True)
+    monkeypatch.setattr(I, "replace_partitions", replace)
+    J.run_trip_ingest(spark, store, small_dir, alerts=True)
+    alerts = spark.read.parquet(store.table("surge_alerts"))
+    wanted = spark.read.parquet(store.table("hourly_zone_demand")).where(f"avg_surge >= {J.SURGE_ALERT_THRESHOLD}")
+    assert alerts.count() == wanted.count() > 0

@@ -52,7 +52,9 @@ def main(argv: list[str] | None = None) -> int:
     result = available[args.job](spark, args.data_dir)
     if args.out:
         writer = result.write.mode("errorifexists")
-        (writer.option("header", True).csv(args.out) if args.format == "csv" else writer.parquet(args.out))
+        if args.format == "csv":
+            writer = writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        writer.format(args.format).save(args.out)
     else:
         result.show(args.show, truncate=False)
     spark.stop()

@@ -12,6 +12,7 @@ with ``step`` counted from 1.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -396,8 +397,8 @@ def time_series_cv(df: DataFrame, target_col: str = "demand", time_col: str = "h
                    models: Sequence[str] = ("naive", "rolling_avg")) -> DataFrame:
     """Expanding-window backtest of every series with the named baselines and, optionally, a callback model.
 
-    ``train_fn`` receives a fold's training rows (``keys..., fold, hour, target``)
-    and returns a model; ``predict_fn(model, future)`` receives the test hours
+    ``train_fn`` is called once per fold with that fold's training rows alone
+    (``keys..., fold, hour, target``) and returns a model; ``predict_fn(model, future)`` receives the test hours
     (``keys..., fold, hour``) and returns them with ``yhat``. Their rows appear as
     model ``custom``.
     """
@@ -406,11 +407,14 @@ def time_series_cv(df: DataFrame, target_col: str = "demand", time_col: str = "h
     names = list(models)
     if train_fn is not None and predict_fn is not None:
         def custom(train: DataFrame, fkeys: list, h: int) -> DataFrame:
-            model = train_fn(train)
             last = train.groupBy(*fkeys).agg(F.max("hour").alias("__last"))
             future = last.select(*fkeys, F.explode(F.sequence(F.lit(1), F.lit(h))).alias("__s"), "__last").select(
                 *fkeys, (F.col("__last") + F.make_dt_interval(hours=F.col("__s"))).alias("hour"))
-            return predict_fn(model, future)
+            parts = []
+            for fold in range(1, n_splits + 1):
+                own = F.col("fold") == fold
+                parts.append(predict_fn(train_fn(train.where(own)), future.where(own)).select(*fkeys, "hour", "yhat"))
+            return reduce(DataFrame.unionByName, parts)
 
         forecasters["custom"] = custom
         names.append("custom")

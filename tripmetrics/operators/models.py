@@ -14,7 +14,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 
 from tripmetrics.operators.forecast import FEATURES, spread_series
 
-# Boosting settings: 500 trees at rate 0.05, depth 6 (at most 64 leaves), 10 rows per
+# Boosting settings: 500 trees at rate 0.05, depth 5 (at most 32 leaves), 10 rows per
 # leaf, 80% row and feature sampling, seed 42.
-GBT_PARAMS = dict(maxIter=500, stepSize=0.05, maxDepth=6, minInstancesPerNode=10, subsamplingRate=0.8,
+GBT_PARAMS = dict(maxIter=500, stepSize=0.05, maxDepth=5, minInstancesPerNode=10, subsamplingRate=0.8,
                   featureSubsetStrategy="0.8", seed=42, maxBins=64, cacheNodeIds=False, checkpointInterval=50)
 
 
@@ -42,10 +42,13 @@ class DemandForecaster:
         self.params = {**GBT_PARAMS, **params}
         self.model: PipelineModel | None = None
 
-    def _stages(self):
+    def _stages(self, absent: Sequence[str]):
         filled = [f"__f_{c}" for c in self.features]
+        known = [c for c in self.features if c not in absent]
+        zeros = ", ".join(["*", *[f"coalesce(__d_{c}, 0.0D) AS __f_{c}" for c in absent]])
         return [
-            Imputer(inputCols=[f"__d_{c}" for c in self.features], outputCols=filled, strategy="mean"),
+            SQLTransformer(statement=f"SELECT {zeros} FROM __THIS__"),
+            Imputer(inputCols=[f"__d_{c}" for c in known], outputCols=[f"__f_{c}" for c in known], strategy="mean"),
             VectorAssembler(inputCols=filled, outputCol="__features", handleInvalid="keep"),
             GBTRegressor(featuresCol="__features", labelCol="__label", predictionCol="__prediction", **self.params),
         ]
@@ -58,7 +61,9 @@ class DemandForecaster:
 
     def fit(self, df: DataFrame) -> "DemandForecaster":
         train = self._prepare(df).where(F.col("__label").isNotNull())
-        self.model = Pipeline(stages=self._stages()).fit(train)
+        # A short history has no value at all for the longest lags; those features count as 0.
+        counts = train.agg(*[F.count(f"__d_{c}").alias(c) for c in self.features]).first()
+        self.model = Pipeline(stages=self._stages([c for c in self.features if not counts[c]])).fit(train)
         return self
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -119,7 +124,7 @@ def additive_design(hours: np.ndarray, t0: float, span: float, changepoints: np.
 
 def fit_additive(hours: np.ndarray, y: np.ndarray, horizon: int = 24, n_changepoints: int = 25,
                  changepoint_range: float = 0.8, changepoint_prior_scale: float = 0.05,
-                 seasonality_prior_scale: float = 10.0, yearly: int = 10, weekly: int = 3, daily: int = 4,
+                 seasonality_prior_scale: float = 10.0, yearly: int = 10, weekly: int = 3, daily: int = 12,
                  interval_width: float = 0.8):
     """Penalized least-squares fit of trend plus seasonality; returns future hours and the forecast band.
 
@@ -162,11 +167,11 @@ def forecast_additive(series: DataFrame, keys: Sequence[str] = ("zone_id",), hor
     schema = T.StructType([*key_fields, T.StructField("ds", T.TimestampType()),
                            T.StructField("yhat", T.DoubleType()), T.StructField("yhat_lower", T.DoubleType()),
                            T.StructField("yhat_upper", T.DoubleType())])
-    orders = (10 if yearly else 0, 3 if weekly else 0, 4 if daily else 0)
+    orders = (10 if yearly else 0, 3 if weekly else 0, 12 if daily else 0)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("hour")
-        if len(pdf) < 2:
+        if pdf.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
         ts = pd.to_datetime(pdf["hour"])
         if ts.dt.tz is not None:

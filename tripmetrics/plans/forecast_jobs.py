@@ -87,6 +87,10 @@ def summarize_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- boosted trees
 
+# Tasks that share the fit. The seeded row sampling depends on it, so it is a setting and
+# never derived from the data; raise it for more rows than this many tasks can hold.
+TRAINING_PARTITIONS = 8
+
 # Fitted models of this process, keyed by session and input folder, so that the
 # reports built on one model (scores, importance, reload check) fit it once.
 _FITTED: dict[tuple[int, str], tuple[M.DemandForecaster, DataFrame]] = {}
@@ -100,10 +104,8 @@ def fitted_forecaster(spark: SparkSession, data_dir: str) -> tuple[M.DemandForec
         history, holdout = FC.split_holdout(feats, ["zone_id"], HORIZON)
         # Row sampling of the boosting depends on the order of rows within partitions: sort
         # them, so that the same seed gives the same model whatever the upstream plan did.
-        rows_per_partition = 1_000_000
-        history = stored_once(history.orderBy("zone_id", "hour"))
-        parts = max(1, min(history.rdd.getNumPartitions(), -(-history.count() // rows_per_partition)))
-        model = M.DemandForecaster().fit(history.coalesce(parts))
+        history = stored_once(history.repartition(TRAINING_PARTITIONS, "zone_id").sortWithinPartitions("zone_id", "hour"))
+        model = M.DemandForecaster().fit(history)
         _FITTED[key] = (model, holdout.cache())
     return _FITTED[key]
 

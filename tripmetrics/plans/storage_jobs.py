@@ -127,6 +127,7 @@ def export_summaries(exports: dict[str, DataFrame], folder: str) -> DataFrame:
     out = None
     for name, df in exports.items():
         (df.write.mode("overwrite").option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(f"{folder}/{name}"))
         n = spark.read.option("header", True).csv(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
         n = n.select(F.lit(name).alias("export_name"), "row_count")

@@ -35,15 +35,15 @@ def run_trip_ingest(spark, store: I.StreamStore, source_dir: str, file_glob: str
         dates = I.ingest_trips(batch, store)
         if cancellation_parts:
             I.refresh_cancellation_parts(batch.sparkSession, store, dates)
+
+        def write_alerts(before: DataFrame | None, after: DataFrame) -> None:
+            # A replayed batch replaces its own alerts.
+            (I.surge_crossings(before, after, SURGE_ALERT_THRESHOLD)
+             .select("hour", "city", "zone_id", "requests", "avg_surge")
+             .write.mode("overwrite").parquet(f"{store.table('surge_alerts')}/batch_id={batch_id}"))
+
         if rollup or alerts:
-            before = I.refresh_zone_demand(batch.sparkSession, store, dates, keep_previous=alerts)
-            if alerts and dates:
-                after = batch.sparkSession.read.parquet(store.table("hourly_zone_demand")).where(
-                    F.col("request_date").isin(dates))
-                (I.surge_crossings(before, after, SURGE_ALERT_THRESHOLD)
-                 .select("hour", "city", "zone_id", "requests", "avg_surge")
-                 .withColumn("batch_id", F.lit(batch_id))
-                 .write.mode("append").parquet(store.table("surge_alerts")))
+            I.refresh_zone_demand(batch.sparkSession, store, dates, write_alerts if alerts else None)
 
     I.run_stream(spark, "trips", source_dir, file_glob, store.checkpoint("trips"), on_batch, max_files_per_batch)
 

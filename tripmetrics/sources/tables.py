@@ -8,6 +8,8 @@ the file statistics (predicate pushdown).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmetrics.sources.schemas import SCHEMAS
 
@@ -19,6 +21,18 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def csv_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The columns that the header of the CSV files at ``path`` names, as text."""
+    names = spark.read.option("header", True).csv(path).columns
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def typed_by_name(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """``rows`` (text columns) with the columns of ``schema``, found by name; absent or unreadable values are NULL."""
+    return rows.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType))
+                         .alias(f.name) for f in schema])
+
+
 def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan one of the eight tables at ``path`` (a file or a folder) with its declared schema.
 
@@ -33,8 +47,9 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
         # With the default null marker (the empty string) Spark also reads a quoted empty
         # field as NULL. A marker that never occurs in data keeps "" and NULL apart:
         # unquoted empty fields stay NULL, quoted ones are empty strings.
-        return (reader.option("header", True).option("mode", "PERMISSIVE").option("nullValue", NULL_MARKER)
-                .csv(path))
+        rows = (spark.read.schema(csv_schema(spark, path)).option("header", True).option("mode", "PERMISSIVE")
+                .option("nullValue", NULL_MARKER).csv(path))
+        return typed_by_name(rows, schema)
     raise ValueError(f"unsupported format {fmt!r}")
 
 

@@ -31,15 +31,17 @@ from tripmetrics.operators import demand as D
 from tripmetrics.operators.base import once
 from tripmetrics.session import stored_once
 from tripmetrics.sources.schemas import SCHEMAS
-from tripmetrics.sources.tables import NULL_MARKER
+from tripmetrics.sources.tables import NULL_MARKER, csv_schema, load_table, typed_by_name
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or ``None`` before its first write."""
+    """The stored table at ``path``, or ``None`` before its first row; other read errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def partition_values(df: DataFrame, column: str) -> list:
@@ -75,18 +77,26 @@ def replace_partitions(df: DataFrame, table_path: str, partition_col: str) -> No
 def run_stream(spark: SparkSession, name: str, source_dir: str, file_glob: str, checkpoint: str,
                on_batch: Callable[[DataFrame, int], None], max_files_per_batch: int | None = None,
                fmt: str = "parquet") -> None:
-    """Read ``source_dir`` (files matching ``file_glob``) as a stream and process all files now available.
+    """Read what matches ``file_glob`` in ``source_dir`` as a stream and process all files now available.
 
-    Files are taken in arrival order, ``max_files_per_batch`` at a time; the
+    A match may be a file or a folder of part files; without any the read fails,
+    since an absent input is not an empty one. Files are taken in arrival order, ``max_files_per_batch`` at a time; the
     call returns when the backlog is done, and a later call resumes from the
     saved progress.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", file_glob)
+    path = f"{source_dir.rstrip('/')}/{file_glob}"
+    found = load_table(spark, name, path, fmt)  # fails if nothing matches
+    schema = csv_schema(spark, path) if fmt == "csv" else SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if fmt == "csv":
         reader = reader.option("header", True).option("nullValue", NULL_MARKER)
-    stream = reader.format(fmt).load(source_dir)
+    # A stream takes a path without a pattern for a folder; as a pattern it may be one file, too.
+    pattern = path if set(path) & set("*?[{") else f"{path[:-1]}[{path[-1]}]"
+    stream = reader.format(fmt).load(pattern)
+    if fmt == "csv":
+        stream = typed_by_name(stream, found.schema)
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -131,22 +141,22 @@ def ingest_cancellations(batch: DataFrame, store: StreamStore) -> list:
 # --------------------------------------------------------------------------- rollups
 
 def refresh_zone_demand(spark: SparkSession, store: StreamStore, dates: list,
-                        keep_previous: bool = False) -> DataFrame | None:
+                        on_change: Callable[[DataFrame | None, DataFrame], None] | None = None) -> None:
     """Recompute hourly zone demand for the given request dates.
 
-    With ``keep_previous``, returns the rows those dates held before (saved by a
-    reliable checkpoint, since their files are about to be replaced).
+    ``on_change(before, after)`` is called before the stored rows are replaced, so a
+    batch that stops in between is compared with the same old rows when it is replayed.
     """
     if not dates:
-        return None
+        return
     path = store.table("hourly_zone_demand")
-    before = read_stored(spark, path) if keep_previous else None
-    if before is not None:
-        before = stored_once(before.where(F.col("request_date").isin(dates)))
     trips = spark.read.parquet(store.table("trips")).where(F.col("request_date").isin(dates))
     fresh = D.hourly_zone_demand(trips, deduplicated=True).withColumn("request_date", F.to_date("hour"))
+    if on_change is not None:
+        fresh = stored_once(fresh)
+        before = read_stored(spark, path)
+        on_change(None if before is None else before.where(F.col("request_date").isin(dates)), fresh)
     replace_partitions(fresh, path, "request_date")
-    return before
 
 
 def refresh_supply(spark: SparkSession, store: StreamStore, days: list) -> None:
