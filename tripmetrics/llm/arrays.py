@@ -23,8 +23,13 @@ SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
 
 def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_BYTES,
            max_rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of ``batch`` with about ``max_bytes`` of text each (one row at least, ``max_rows`` at most)."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    """Consecutive parts of ``batch`` with about ``max_bytes`` of text each (one row at least, ``max_rows`` at most).
+
+    For a column of lists, the bound counts their elements.
+    """
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // max_bytes + np.arange(len(sizes)) // max_rows
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for start, end in zip(edges, edges[1:]):

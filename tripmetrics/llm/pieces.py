@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,15 @@ WRITTEN_SPACE = "\uffff"
 LONGEST_WORD = 60
 BROADCAST_WORDS = 1_000_000
 WORDS_PER_TASK = 50_000
+PAIR_SLOTS = 2**22
 UNKNOWN_RANK = 2**21 - 1
 
 
+def pair_slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A slot number for each pair of neighbouring code points."""
+    return (left * np.uint32(1021) + right) % np.uint32(PAIR_SLOTS)
+
+
 @dataclass
 class Vocabulary:
     """A piece model's vocabulary: pieces with their scores, and the first of the 256 byte pieces."""
@@ -58,9 +65,15 @@ class Vocabulary:
                                      "piece string, id int, rank int")
 
     def joints(self) -> np.ndarray:
-        """Every pair of neighbouring characters inside a piece, as sorted numbers (see ``joint``)."""
-        pairs = {(a, b) for p, ok in zip(self.pieces, self.ordinary) if ok for a, b in zip(p, p[1:])}
-        return np.unique(np.array([ord(a) << 21 | ord(b) for a, b in pairs], np.uint64))
+        """Marks, by ``pair_slot``, every pair of neighbouring characters inside a piece.
+
+        A pair that shares a slot with one of these is marked, too; texts are then
+        cut in fewer places, which changes no id.
+        """
+        inner = [(ord(a), ord(b)) for p, ok in zip(self.pieces, self.ordinary) if ok for a, b in zip(p, p[1:])]
+        marks = np.zeros(PAIR_SLOTS, bool)
+        marks[pair_slot(*np.array(inner, np.uint32).reshape(-1, 2).T)] = True
+        return marks
 
     def bytes_of(self) -> list[bytes]:
         """What each id stands for in a decoded text; control pieces stand for nothing."""
@@ -83,9 +96,8 @@ class Words:
         codes = self.runs.codes
         codes = np.where(codes == ord(SPACE), np.uint32(ord(WRITTEN_SPACE)), codes)
         self.runs.codes = codes = np.where(codes == 0x20, np.uint32(ord(SPACE)), codes)
-        pairs, of = np.unique(codes[:-1].astype(np.uint64) << np.uint64(21) | codes[1:], return_inverse=True)
         first = np.ones(len(codes) + 1, bool)
-        first[1:-1] = (lookup(joints, pairs) < 0)[of]
+        first[1:-1] = ~joints[pair_slot(codes[:-1], codes[1:])]
         first[self.runs.starts] = True
         first[self.runs.ends] = True
         edge = np.flatnonzero(first)
@@ -279,21 +291,37 @@ def encode_texts(texts: list[str | None], joints: np.ndarray, frequent: Dictiona
     return ids[pick], np.cumsum(by_text)
 
 
-def decode_texts(lists: list[list[int] | None], table: list[bytes]) -> list[str | None]:
-    """Texts from piece ids; the space before a text is left out again."""
-    return [None if ids is None else b"".join([table[i] for i in ids]).decode("utf-8", "replace")[1:] for ids in lists]
+class Speller:
+    """The bytes of every piece end to end, to spell many ids at once."""
+
+    def __init__(self, table: list[bytes]):
+        self.bytes = np.frombuffer(b"".join(table), np.uint8)
+        self.length = np.array([len(b) for b in table], np.int64)
+        self.start = np.cumsum(self.length) - self.length
+
+    def texts(self, lists: pa.Array) -> list[str | None]:
+        """Texts from piece ids; the space before a text is left out again."""
+        ids = lists.flatten().to_numpy()
+        length = self.length[ids]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        data = self.bytes[np.arange(ends[-1]) + np.repeat(self.start[ids] - ends[:-1], length)].tobytes()
+        last = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+        cuts = ends[np.concatenate([[0], last])].tolist()
+        return [data[a:b].decode("utf-8", "replace")[1:] if valid else None
+                for a, b, valid in zip(cuts, cuts[1:], lists.is_valid().to_pylist())]
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep=("doc_id",)) -> DataFrame:
     """The kept columns with ``decoded``: each text spelled from ``ids``, null for null."""
     keep = [c for c in keep if c != "decoded"]
-    table = encoded.sparkSession.sparkContext.broadcast(vocabulary.bytes_of())
+    speller = encoded.sparkSession.sparkContext.broadcast(Speller(vocabulary.bytes_of()))
 
     def spelled(batches):
         for batch in batches:
-            texts = decode_texts(batch.column("ids").to_pylist(), table.value)
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], pa.array(texts, pa.string())],
-                                             [*keep, "decoded"])
+            for part in slices(batch, "ids"):
+                texts = speller.value.texts(part.column("ids"))
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in keep], pa.array(texts, pa.string())],
+                                                 [*keep, "decoded"])
 
     schema = encoded.select(*keep, F.lit(None).cast("string").alias("decoded")).schema
     return encoded.select(*dict.fromkeys([*keep, "ids"])).mapInArrow(spelled, schema)
