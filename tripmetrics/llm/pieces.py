@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.arrays import Codes, lookup, slices
-from tripmetrics.llm.tables import read
+from tripmetrics.llm.tables import bound_batches, read
 from tripmetrics.session import stored_once
 
 SPACE = "▁"
@@ -153,12 +153,17 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         cast(shiftright(e, 27) & 63 as int) as start,
         shiftleft(1L, cast(shiftright(e, 27) & 63 as int)) | shiftleft(1L, cast((shiftright(e, 27) & 63) + (shiftright(e, 21) & 63) as int)) as outer,
         shiftleft(shiftleft(1L, cast(shiftright(e, 21) & 63 as int) - 1) - 1, cast(shiftright(e, 27) & 63 as int) + 1) as inner))""")
-    merged = F.expr("""aggregate(sequence(1, length(word)), shiftleft(1L, length(word) + 1) - 1, (cuts, step) -> coalesce(
-        cuts - (cuts & get(filter(edges, e -> (cuts & e.outer) = e.outer and bit_count(cuts & e.inner) = 1), 0).inner), cuts))""")
+    # Once no merge is left, bit 62 says so and the remaining steps do nothing.
+    merged = F.expr("""aggregate(sequence(1, length(word)), shiftleft(1L, length(word) + 1) - 1, (cuts, step) ->
+        if(cuts >= 4611686018427387904L, cuts, coalesce(
+            cuts - (cuts & get(filter(joins, e -> (cuts & e.outer) = e.outer and bit_count(cuts & e.inner) = 1), 0).inner),
+            cuts + 4611686018427387904L)))""")
     chosen = F.expr("""transform(array_sort(transform(
         filter(edges, e -> (cuts & e.outer) = e.outer and (cuts & e.inner) = 0),
         e -> struct(e.start as start, e.id as id))), e -> e.id)""")
-    return (lattice.select("word", "n", unpacked.alias("edges")).select("word", "n", "edges", merged.alias("cuts"))
+    return (lattice.select("word", "n", unpacked.alias("edges"))
+            .select("word", "n", "edges", F.filter("edges", lambda e: e["inner"] != 0).alias("joins"))
+            .select("word", "n", "edges", merged.alias("cuts"))
             .select("word", "n", chosen.alias("ids")))
 
 
@@ -216,6 +221,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep=("doc_id",), broadcast_
     what every task holds; it has no influence on the ids.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     keep = [c for c in keep if c not in ("ids", "text")]
     joints = vocabulary.joints()
     words = dictionary_of(docs, vocabulary, joints)

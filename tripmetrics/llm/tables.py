@@ -13,11 +13,23 @@ from tripmetrics.llm.arrays import slices
 from tripmetrics.sources.tables import table_path
 
 
+BATCH_ROWS = 1000
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one Parquet table of a folder of corpus tables."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of at most ``BATCH_ROWS`` rows, from now on in this session.
+
+    Documents are long rows: the default of 10,000 would hold several times more text
+    in every worker than it works on at once.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def map_texts(docs: DataFrame, columns: dict[str, str], compute: Callable[[list[str | None]], dict],
               keep: Sequence[str] = ("doc_id",), text: str = "text", max_rows: int = 1000) -> DataFrame:
     """Add ``columns`` (name to type) that ``compute`` derives from the texts, beside the kept columns.
@@ -25,6 +37,7 @@ def map_texts(docs: DataFrame, columns: dict[str, str], compute: Callable[[list[
     ``compute`` gets the texts of a slice of bounded size and returns one list or
     array per new column. A kept column named like a new one gives way to it.
     """
+    bound_batches(docs.sparkSession)
     keep = [c for c in keep if c not in columns]
     added = [T.StructField(name, T._parse_datatype_string(kind)) for name, kind in columns.items()]
     schema = T.StructType([*[docs.schema[c] for c in keep], *added])
