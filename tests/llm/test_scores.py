@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -48,6 +50,19 @@ def test_toxicity_on_held_out_documents(corpus):
     check_held_out(corpus, toxicity, "toxic")
 
 
+def test_shared_backoff_counts_all_texts(make_docs):
+    texts = ["Abab, cab!", "cab abba", None, "", "42", "abab"]
+    grams = set()
+    for word in {w for t in texts for w in re.findall("[a-z]+", (t or "").lower())}:
+        grams |= {(i < toxicity.ORDER, word[max(0, i - toxicity.ORDER + 1):i + 1]) for i in range(len(word))}
+        grams |= {(len(word) < toxicity.ORDER, word[max(0, len(word) - toxicity.ORDER + 1):] + " ")}
+    pairs = Counter(gram[-2:] for _, gram in grams)
+    before = Counter(gram[-2:-1] for _, gram in grams)
+    wanted = sorted(n / before[pair[:-1]] for pair, n in pairs.items())
+    found = sorted(r["share"] for r in toxicity.continuations(make_docs(list(enumerate(texts)))).collect())
+    assert found == pytest.approx(wanted)
+
+
 def test_language_on_held_out_documents(spark, make_docs):
     rng = random.Random(2)
     stems = {"en": ["the", "and", "house", "tree", "with"], "de": ["der", "und", "haus", "baum", "mit"]}

@@ -12,11 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.arrays import Codes, lookup
-from tripmetrics.llm.tables import fold_of, labelled_sample, map_texts, read
+from tripmetrics.llm.arrays import Codes, lookup, slices
+from tripmetrics.llm.tables import bound_batches, fold_of, labelled_sample, map_texts, read
 from tripmetrics.session import stored_once
 
 ORDER = 5
@@ -92,14 +93,46 @@ def _counted(texts: list[str | None], labels: list[int]) -> dict:
             for k, v in found.items()}
 
 
+def continuations(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The shared backoff: how likely a character follows the one before it (``ending``, ``share``).
+
+    Kneser-Ney counts the distinct n-grams that end in the two characters, not their
+    occurrences. They come from the distinct words of all texts, labelled or not.
+    """
+
+    def words(batches):
+        for batch in batches:
+            for part in slices(batch):
+                runs = Codes(part.column("text").to_pylist()).fold()
+                starts, ends, _ = runs.runs(runs.codes != 0x20)
+                _, first = np.unique(runs.hash_runs(starts, ends), return_index=True)
+                joined = runs.codes.tobytes().decode("utf-32-le")
+                found = [joined[a:b] for a, b in zip(starts[first], ends[first])]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["text"])
+
+    def grams(batches):
+        for batch in batches:
+            for part in slices(batch):
+                w = WordGrams(part.column("text").to_pylist())
+                _, first = np.unique(w.gram, return_index=True)
+                yield pa.RecordBatch.from_pydict({k: getattr(w, k)[first].view(np.int64) for k in ("gram", "tail", "ending")})
+
+    bound_batches(docs.sparkSession)
+    distinct = (docs.select(F.col(text).alias("text")).mapInArrow(words, "text string").distinct()
+                .mapInArrow(grams, "gram long, tail long, ending long").distinct())
+    # A character has no more successors than there are characters, so a window by it stays small.
+    return (distinct.groupBy("tail", "ending").agg(F.count("*").alias("n"))
+            .select("ending", (F.col("n") / F.sum("n").over(Window.partitionBy("tail"))).alias("share")))
+
+
 def ratios(table: dict[str, np.ndarray]) -> ToxicityModel:
-    """The two Kneser-Ney models from counts per class and gram, as ratios of their probabilities."""
+    """The two Kneser-Ney models from counts per class and gram, as ratios of their probabilities.
+
+    ``share`` is the shared backoff probability of each gram's last character.
+    """
     grams, first, gram = np.unique(table["gram"], return_index=True, return_inverse=True)
     contexts, context = np.unique(table["context"][first], return_inverse=True)
-    # Shared backoff: in how many contexts a character follows the one before it.
-    endings, ending = np.unique(table["ending"][first], return_inverse=True)
-    tails, tail = np.unique(table["tail"][first], return_inverse=True)
-    shared = np.bincount(ending)[ending] / np.bincount(tail)[tail]
+    shared = table["share"][first]
     log_gram, log_context = [], []
     for toxic in (1, 0):
         own = table["toxic"] == toxic
@@ -137,10 +170,6 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int
              .groupBy(F.col(label).alias("label")).count().collect()}
 
     def counts(batches):
-        import pyarrow as pa
-
-        from tripmetrics.llm.arrays import slices
-
         for batch in batches:
             for part in slices(batch):
                 for half in (0, 1):
@@ -153,6 +182,11 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int
     schema = ", ".join(f"{k} long" for k in [*keys, "n"])
     rows = sample.mapInArrow(counts, schema).groupBy(*keys).agg(F.sum("n").alias("n")).toArrow()
     table = {k: rows[k].to_numpy().view(np.uint64 if k in keys[2:] else np.int64) for k in rows.column_names}
+    # The sample's own endings are few enough to broadcast.
+    own = sample.sparkSession.createDataFrame(pa.table({"ending": np.unique(rows["ending"].to_numpy())}))
+    backoff = continuations(docs).join(F.broadcast(own), "ending").orderBy("ending").toArrow()
+    endings = backoff["ending"].to_numpy()
+    table["share"] = backoff["share"].to_numpy()[lookup(endings, rows["ending"].to_numpy())]
     model = ratios(table)
     halves = [ratios({k: v[table["half"] != half] for k, v in table.items()}) for half in (0, 1)]
     others = sample.sparkSession.sparkContext.broadcast(halves)
