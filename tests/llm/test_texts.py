@@ -108,7 +108,8 @@ def test_pieces_equal_the_library_and_read_back(make_docs, odd_docs):
     docs = make_docs(list(enumerate(texts))).union(odd_docs)
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     for held in (10, 10**6):
-        encoded = pieces.encode(docs, vocabulary, broadcast_words=held)
+        encoded = pieces.encode(docs, vocabulary, broadcast_words=held, check=True)
+        assert all(r["restored"] for r in encoded.collect())
         rows = pieces.decode(encoded, vocabulary, keep=["text", "ids"]).collect()
         assert len(rows) == docs.count()
         for r in rows:

@@ -123,7 +123,8 @@ def count_words(docs: DataFrame, joints: np.ndarray, text: str = "text") -> Data
                 words = Words(part.column(0).to_pylist(), joints)
                 joined = words.runs.codes.tobytes().decode("utf-32-le", "surrogatepass")
                 yield pa.RecordBatch.from_pydict({
-                    "word": [joined[a:b] for a, b in zip(words.starts[words.first], words.ends[words.first])],
+                    "word": pa.array([joined[a:b] for a, b in zip(words.starts[words.first], words.ends[words.first])],
+                                     pa.string()),
                     "n": np.bincount(words.word, minlength=len(words.hash)).astype(np.int64)})
 
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -214,15 +215,19 @@ def dictionary_of(docs: DataFrame, vocabulary: Vocabulary, joints: np.ndarray) -
         spark.conf.set(setting, before)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep=("doc_id",), broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """The kept columns and ``text`` with ``ids``, the ids of each text's pieces.
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep=("doc_id", "text"), broadcast_words: int = BROADCAST_WORDS,
+           check: bool = False) -> DataFrame:
+    """The kept columns with ``ids``, the ids of each text's pieces.
 
     Null texts have null ids, empty ones an empty list. ``broadcast_words`` bounds
-    what every task holds; it has no influence on the ids.
+    what every task holds; it has no influence on the ids. With ``check`` each text is
+    decoded again where it was encoded, and ``restored`` says whether it came back whole.
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    keep = [c for c in keep if c not in ("ids", "text")]
+    keep = [c for c in keep if c not in (("ids", "restored") if check else ("ids",))]
+    needed = [*dict.fromkeys([*keep, "text"])]
+    speller = spark.sparkContext.broadcast(Speller(vocabulary.bytes_of())) if check else None
     joints = vocabulary.joints()
     words = dictionary_of(docs, vocabulary, joints)
     at_least, held = 1, 0
@@ -234,9 +239,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep=("doc_id",), broadcast_
     frequent = words.where(F.col("n") >= at_least).select("hash", "ids").toArrow()
     shared = spark.sparkContext.broadcast(Dictionary(frequent["hash"].to_numpy().view(np.uint64),
                                                      frequent["ids"].to_pylist()))
-    source = docs.select(*keep, "text", F.lit(None).cast("array<struct<hash:long,ids:binary>>").alias("__rare"))
+    source = docs.select(*needed, F.lit(None).cast("array<struct<hash:long,ids:binary>>").alias("__rare"))
     if at_least > 1:
-        source = docs.select(*keep, "text", F.xxhash64("text").alias("__text")).join(
+        source = docs.select(*needed, F.xxhash64("text").alias("__text")).join(
             rare_words(docs, words.where(F.col("n") < at_least), shared, joints), "__text", "left").drop("__text")
 
     def look_up(batches):
@@ -246,10 +251,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep=("doc_id",), broadcast_
                 ids, ends = encode_texts(texts, joints, shared.value, part.column("__rare"))
                 offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32),
                                    mask=np.array([*[t is None for t in texts], False]))
-                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in [*keep, "text"]],
-                                                  pa.ListArray.from_arrays(offsets, pa.array(ids))], [*keep, "text", "ids"])
+                new = {"ids": pa.ListArray.from_arrays(offsets, pa.array(ids))}
+                if check:
+                    new["restored"] = pa.array([a == b for a, b in zip(speller.value.texts(new["ids"]), texts)], pa.bool_())
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in keep], *new.values()], [*keep, *new])
 
-    schema = docs.select(*keep, "text", F.expr("cast(null as array<int>) as ids")).schema
+    added = ["cast(null as array<int>) as ids", *(["cast(null as boolean) as restored"] if check else [])]
+    schema = docs.select(*keep, *map(F.expr, added)).schema
     return source.mapInArrow(look_up, schema)
 
 
@@ -335,8 +343,5 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep=("doc_id",)) -> Data
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, their number, and whether decoding them gives the text back."""
-    vocabulary = Vocabulary.load()
-    encoded = encode(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    both = decode(encoded, vocabulary, keep=["doc_id", "text", "ids"])
-    return both.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
-                       F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    encoded = encode(read(spark, data_dir, "documents"), Vocabulary.load(), keep=["doc_id"], check=True)
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "restored")
