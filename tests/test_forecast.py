@@ -58,6 +58,16 @@ def test_ets_reproduces_noise_free_trend_and_season(spark):
         assert np.all(np.abs(got - want) <= 0.01 * np.abs(want))
 
 
+def test_no_small_change_of_the_smoothing_weights_lowers_the_error():
+    rng = np.random.default_rng(3)
+    hours = np.arange(24 * 20)
+    y = 5 + 2 * np.sin(hours * 2 * np.pi / 24) + rng.normal(0, 0.1, hours.size).cumsum() + rng.normal(0, 0.5, hours.size)
+    weights = np.array(FC.holt_winters_weights(y, 24))
+    moves = np.stack(np.meshgrid(*[[0, -0.004, 0.004]] * 3), -1).reshape(-1, 3)
+    errors, *_ = FC._holt_winters_sse(y, 24, *np.clip(weights + moves, 0, 1).T, True, True)
+    assert errors[0] <= errors.min() * (1 + 1e-6)
+
+
 def test_ets_skips_short_series(spark):
     short = planted(spark, hours=40)
     assert FC.forecast_ets(short).count() == 0

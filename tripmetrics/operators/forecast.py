@@ -160,8 +160,9 @@ def forecast_rolling(series: DataFrame, keys: Sequence[str] = ("zone_id",), hori
         (F.col("__last") + F.make_dt_interval(hours=F.col("step"))).alias("hour"), "yhat")
 
 
-# Holt-Winters weights are chosen on this grid, then refined around the best point.
+# The search for Holt-Winters weights starts on this grid and ends with steps of this size.
 ETS_GRID = np.linspace(0.0, 1.0, 11)
+ETS_PRECISION = 5e-4
 ETS_MIN_ROWS = 48
 
 
@@ -191,12 +192,38 @@ def _holt_winters_sse(y: np.ndarray, m: int, alphas: np.ndarray, betas: np.ndarr
     return sse, level, slope, season
 
 
+def holt_winters_weights(y: np.ndarray, m: int, trend: bool = True,
+                         seasonal: bool = True) -> tuple[float, float, float] | None:
+    """The level, trend and season weights in [0, 1] with the least one-step squared error.
+
+    From the best point of a coarse grid the search moves to better neighbours, and
+    looks closer once there are none. ``None`` if no weights give a finite error.
+    """
+
+    def best(levels, trends, seasons):
+        grid = [g.ravel() for g in np.meshgrid(levels, trends if trend else [0.0], seasons if seasonal else [0.0])]
+        sse, *_ = _holt_winters_sse(y, m, *grid, trend, seasonal)
+        i = int(np.argmin(np.where(np.isfinite(sse), sse, np.inf)))
+        return sse[i], tuple(float(g[i]) for g in grid)
+
+    error, weights = best(ETS_GRID, ETS_GRID, ETS_GRID)
+    if not np.isfinite(error):
+        return None
+    step = 0.05
+    while step >= ETS_PRECISION:
+        found, near = best(*(np.clip(w + step * np.arange(-2, 3), 0.0, 1.0) for w in weights))
+        if found < error * (1 - 1e-9):
+            error, weights = found, near
+        else:
+            step /= 4
+    return weights
+
+
 def holt_winters_forecast(y: np.ndarray, horizon: int, m: int = 24, trend: str | None = "add",
                           seasonal: str | None = "add") -> np.ndarray | None:
     """Additive Holt-Winters forecast with weights minimizing in-sample one-step squared error.
 
-    Weights in [0, 1] are searched on a grid and refined locally; states start
-    from the first two seasons. Returns ``None`` when the series is too short or
+    States start from the first two seasons. Returns ``None`` when the series is too short or
     the fit is not finite. Multiplicative forms are not offered.
     """
     if trend not in ("add", None) or seasonal not in ("add", None):
@@ -205,24 +232,13 @@ def holt_winters_forecast(y: np.ndarray, horizon: int, m: int = 24, trend: str |
     if y.size < 2 * m or not np.all(np.isfinite(y)):
         return None
     use_t, use_s = trend == "add", seasonal == "add"
-    ga = ETS_GRID
-    gb = ETS_GRID if use_t else np.array([0.0])
-    gg = ETS_GRID if use_s else np.array([0.0])
-    a, b, g = (x.ravel() for x in np.meshgrid(ga, gb, gg, indexing="ij"))
-    sse, *_ = _holt_winters_sse(y, m, a, b, g, use_t, use_s)
-    best = int(np.nanargmin(np.where(np.isfinite(sse), sse, np.inf)))
-    step = 0.05
-    fine = np.linspace(-2 * step, 2 * step, 5)
-    a2, b2, g2 = (np.clip(c + d, 0.0, 1.0).ravel() for c, d in zip(
-        (a[best], b[best], g[best]),
-        np.meshgrid(fine, fine if use_t else [0.0], fine if use_s else [0.0], indexing="ij")))
-    sse2, level, slope, season = _holt_winters_sse(y, m, a2, b2, g2, use_t, use_s)
-    if not np.any(np.isfinite(sse2)):
+    weights = holt_winters_weights(y, m, use_t, use_s)
+    if weights is None:
         return None
-    i = int(np.nanargmin(np.where(np.isfinite(sse2), sse2, np.inf)))
+    _, level, slope, season = _holt_winters_sse(y, m, *np.array(weights)[:, None], use_t, use_s)
     n = y.size
     steps = np.arange(1, horizon + 1)
-    out = level[i] + steps * slope[i] + season[i, (n + steps - 1) % m]
+    out = level[0] + steps * slope[0] + season[0, (n + steps - 1) % m]
     return out if np.all(np.isfinite(out)) else None
 
 
