@@ -3,7 +3,9 @@
 Every distinct word of the corpus is encoded once. Its substrings, up to the longest
 piece's length, are joined with the piece table; the matches are the edges of the word's
 lattice. A fold over them follows the model's own rule: of all edges that join two
-neighbouring pieces take the best-scored one, until none is left. Documents then take
+neighbouring pieces take the best-scored one, until none is left. One pass from the best
+edge to the worst does so, because no merge makes a better one possible
+(``Vocabulary.merges_in_order``). Documents then take
 their words' ids from the resulting dictionary: the most frequent words from a broadcast
 of bounded size, the others by a join.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.llm.arrays import Codes, lookup, slices
 from tripmetrics.llm.tables import bound_batches, read
-from tripmetrics.session import stored_once
+from tripmetrics.session import job_folder
 
 SPACE = "▁"
 # Stands for a SPACE written in a text itself, which must not read back as a space.
@@ -30,7 +32,6 @@ LONGEST_WORD = 60
 BROADCAST_WORDS = 1_000_000
 WORDS_PER_TASK = 50_000
 PAIR_SLOTS = 2**22
-UNKNOWN_RANK = 2**21 - 1
 
 
 def pair_slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -58,11 +59,32 @@ class Vocabulary:
         return cls([model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids], [not s for s in special],
                    model.piece_to_id("<0x00>"))
 
+    def best_first(self) -> list[int]:
+        """The ids of the ordinary pieces by falling score."""
+        return sorted((i for i, ok in enumerate(self.ordinary) if ok), key=lambda i: -self.scores[i])
+
     def table(self, spark: SparkSession) -> DataFrame:
-        """(``piece``, ``id``, ``rank``): the best-scored piece has rank 0."""
-        best_first = sorted((i for i, ok in enumerate(self.ordinary) if ok), key=lambda i: -self.scores[i])
-        return spark.createDataFrame([(self.pieces[i], i, rank) for rank, i in enumerate(best_first)],
-                                     "piece string, id int, rank int")
+        """(``piece``, ``rank``): the best-scored piece has rank 0."""
+        return spark.createDataFrame([(self.pieces[i], rank) for rank, i in enumerate(self.best_first())],
+                                     "piece string, rank long")
+
+    def merges_in_order(self) -> bool:
+        """Whether every piece is put together by merges that only get worse, itself the last and worst.
+
+        What happens between two places where pieces meet does not depend on the text
+        around them. So if this holds for each piece alone, it holds in every word.
+        """
+        rank = {self.pieces[i]: r for r, i in enumerate(self.best_first())}
+        none = len(rank)
+        for piece in rank:
+            parts, last = list(piece), -1
+            while len(parts) > 1:
+                merge, at = min((rank.get(a + b, none), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if merge < last or merge == none:
+                    return False
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+                last = merge
+        return True
 
     def joints(self) -> np.ndarray:
         """Marks, by ``pair_slot``, every pair of neighbouring characters inside a piece.
@@ -130,53 +152,60 @@ def count_words(docs: DataFrame, joints: np.ndarray, text: str = "text") -> Data
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``words`` (distinct ``word``, ``n``) with ``ids``, the pieces of each word.
+def cut_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``words`` (distinct ``word``, ``n``) with ``cuts``, a number whose bits are the places where pieces meet.
 
-    An edge is packed into one number: its piece's rank by score, where it starts,
-    its length and the piece's id, so that the smallest number is the next merge. The
-    places where pieces meet are the bits of another number. A character that no
-    piece covers stands as its negated code point, for ``spell`` to put in bytes.
+    An edge is packed into one number: its piece's rank by score, where it starts and
+    its length, so that sorted edges are in the order of merging. Single characters need
+    no edge; each word has one nevertheless, so that words without a merge stay.
     """
+    if not vocabulary.merges_in_order():
+        raise ValueError("the model's scores do not follow the order of its merges")
     longest = max(len(p) for p, ok in zip(vocabulary.pieces, vocabulary.ordinary) if ok)
-    parts = (words.select("word", "n", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-             .select("word", "n", "start", F.explode(F.sequence(F.lit(1), F.least(
-                 F.lit(longest), F.length("word") - F.col("start")))).alias("length"))
+    parts = (words.select("word", "n", F.explode(F.expr("sequence(0, greatest(length(word) - 2, 0))")).alias("start"))
+             .select("word", "n", "start", F.explode(F.expr(
+                 f"sequence(if(start = 0, 1, 2), least({longest}, length(word) - start))")).alias("length"))
              .select("word", "n", "start", "length", F.substring("word", F.col("start") + 1, F.col("length")).alias("piece")))
     # The vocabulary is of fixed size, so every task can hold it.
     edges = (parts.join(F.broadcast(vocabulary.table(words.sparkSession)), "piece", "left")
-             .where("id is not null or length = 1")
-             .select("word", "n", F.expr(f"""coalesce(rank, {UNKNOWN_RANK}) * 8589934592L + start * 134217728L
-                 + length * 2097152L + coalesce(id, ascii(piece))""").alias("edge")))
+             .where("rank is not null or length = 1")
+             .select("word", "n", F.expr("coalesce(rank, 0) * 4096 + start * 64 + length").alias("edge")))
     lattice = edges.groupBy("word", "n").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    unpacked = F.expr(f"""transform(edges, e -> struct(
-        cast(if(shiftright(e, 33) = {UNKNOWN_RANK}, -(e & 2097151), e & 2097151) as int) as id,
-        cast(shiftright(e, 27) & 63 as int) as start,
-        shiftleft(1L, cast(shiftright(e, 27) & 63 as int)) | shiftleft(1L, cast((shiftright(e, 27) & 63) + (shiftright(e, 21) & 63) as int)) as outer,
-        shiftleft(shiftleft(1L, cast(shiftright(e, 21) & 63 as int) - 1) - 1, cast(shiftright(e, 27) & 63 as int) + 1) as inner))""")
-    # Once no merge is left, bit 62 says so and the remaining steps do nothing.
-    merged = F.expr("""aggregate(sequence(1, length(word)), shiftleft(1L, length(word) + 1) - 1, (cuts, step) ->
-        if(cuts >= 4611686018427387904L, cuts, coalesce(
-            cuts - (cuts & get(filter(joins, e -> (cuts & e.outer) = e.outer and bit_count(cuts & e.inner) = 1), 0).inner),
-            cuts + 4611686018427387904L)))""")
-    chosen = F.expr("""transform(array_sort(transform(
-        filter(edges, e -> (cuts & e.outer) = e.outer and (cuts & e.inner) = 0),
-        e -> struct(e.start as start, e.id as id))), e -> e.id)""")
-    return (lattice.select("word", "n", unpacked.alias("edges"))
-            .select("word", "n", "edges", F.filter("edges", lambda e: e["inner"] != 0).alias("joins"))
-            .select("word", "n", "edges", merged.alias("cuts"))
-            .select("word", "n", chosen.alias("ids")))
-
-
-def spell(ids: list[int], first_byte: int) -> list[int]:
-    """Put characters without a piece (negated code points) in bytes."""
-    if min(ids) > 0:
-        return ids
-    out = []
-    for i in ids:
-        char = SPACE if -i == ord(WRITTEN_SPACE) else chr(-i) if i <= 0 else ""
-        out += [i] if i > 0 else [first_byte + b for b in char.encode("utf-8", "surrogatepass")]
-    return out
+    masks = F.expr("""transform(edges, e -> struct(
+        shiftleft(shiftleft(1L, cast(e & 63 as int)) + 1, cast(shiftright(e, 6) & 63 as int)) as outer,
+        shiftleft(shiftleft(1L, cast(e & 63 as int)) - 2, cast(shiftright(e, 6) & 63 as int)) as inner))""")
+    merged = F.expr("""aggregate(edges, shiftleft(1L, length(word) + 1) - 1, (cuts, e) ->
+        if((cuts & e.outer) = e.outer and bit_count(cuts & e.inner) = 1, cuts - (cuts & e.inner), cuts))""")
+    return lattice.select("word", "n", masks.alias("edges")).select("word", "n", merged.alias("cuts"))
+
+
+class Pieces:
+    """Ids of pieces by the pieces' hashes, for words whose cuts are known."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        ids = np.array(vocabulary.best_first(), np.int32)
+        runs = Codes([vocabulary.pieces[i] for i in ids])
+        hashes = runs.hash_runs(runs.starts, runs.ends)
+        order = np.argsort(hashes)
+        self.hashes, self.ids, self.first_byte = hashes[order], ids[order], vocabulary.first_byte
+
+    def spell(self, runs: Codes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each word has. A character without a piece is put in bytes."""
+        bits = np.unpackbits(cuts.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        word, at = np.nonzero(bits)
+        inside = np.flatnonzero(word[1:] == word[:-1])
+        word, start, end = word[inside], runs.starts[word[inside]] + at[inside], runs.starts[word[inside]] + at[inside + 1]
+        found = lookup(self.hashes, runs.hash_runs(start, end))
+        ids = self.ids[found]
+        unknown = np.flatnonzero(found < 0)
+        if len(unknown):
+            chars = [SPACE if c == ord(WRITTEN_SPACE) else chr(c) for c in runs.codes[start[unknown]]]
+            spelled = [c.encode("utf-8", "surrogatepass") for c in chars]
+            size = np.ones(len(ids), np.int64)
+            size[unknown] = [len(b) for b in spelled]
+            ids, word = np.repeat(ids, size), np.repeat(word, size)
+            ids[np.repeat(found < 0, size)] = np.frombuffer(b"".join(spelled), np.uint8) + np.int32(self.first_byte)
+        return ids, np.bincount(word, minlength=len(cuts))
 
 
 class Dictionary:
@@ -192,17 +221,21 @@ class Dictionary:
 
 def dictionary_of(docs: DataFrame, vocabulary: Vocabulary, joints: np.ndarray) -> DataFrame:
     """(``hash``, ``n``, ``ids`` as 32-bit numbers) for every word of ``docs``, stored."""
-    first_byte = vocabulary.first_byte
+    pieces = Pieces(vocabulary)
     spark = docs.sparkSession
 
     def pack(batches):
         for batch in batches:
             runs = Codes(batch.column("word").to_pylist())
-            packed = [np.array(spell(ids, first_byte), np.int32).tobytes() for ids in batch.column("ids").to_pylist()]
+            ids, sizes = pieces.spell(runs, batch.column("cuts").to_numpy())
+            offsets = np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32)
+            packed = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays([pa.array(runs.hash_runs(runs.starts, runs.ends).view(np.int64)),
-                                              batch.column("n"), pa.array(packed, pa.binary())], ["hash", "n", "ids"])
+                                              batch.column("n"), packed], ["hash", "n", "ids"])
 
-    words = stored_once(count_words(docs, joints))
+    folder = job_folder(spark, "pieces")
+    count_words(docs, joints).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
     dealt = words.repartition(max(1, words.count() // WORDS_PER_TASK), "word")
     # The words of a task are few enough to gather their edges in memory; Spark would
     # otherwise sort and spill every edge once a task has more than 128 words.
@@ -210,9 +243,10 @@ def dictionary_of(docs: DataFrame, vocabulary: Vocabulary, joints: np.ndarray) -
     before = spark.conf.get(setting)
     spark.conf.set(setting, str(10 * WORDS_PER_TASK))
     try:
-        return stored_once(encode_words(dealt, vocabulary).mapInArrow(pack, "hash long, n long, ids binary"))
+        cut_words(dealt, vocabulary).mapInArrow(pack, "hash long, n long, ids binary").write.parquet(f"{folder}/ids")
     finally:
         spark.conf.set(setting, before)
+    return spark.read.parquet(f"{folder}/ids")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep=("doc_id", "text"), broadcast_words: int = BROADCAST_WORDS,

@@ -14,6 +14,7 @@ from tripmetrics.sources.tables import table_path
 
 
 BATCH_ROWS = 1000
+BATCH_BYTES = 8_000_000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,12 +23,13 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Send texts to Python workers in batches of at most ``BATCH_ROWS`` rows, from now on in this session.
+    """Send texts to Python workers in batches of at most ``BATCH_ROWS`` rows and about ``BATCH_BYTES``.
 
-    Documents are long rows: the default of 10,000 would hold several times more text
-    in every worker than it works on at once.
+    This holds from now on in the session. Documents are long rows: the default of
+    10,000 would hold several times more text in every worker than it works on at once.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def map_texts(docs: DataFrame, columns: dict[str, str], compute: Callable[[list[str | None]], dict],
