@@ -1,13 +1,13 @@
 """SentencePiece encoding and decoding as a relational lattice.
 
-Every distinct word of the corpus is encoded once. Its substrings, up to the longest
-piece's length, are joined with the piece table; the matches are the edges of the word's
-lattice. A fold over them follows the model's own rule: of all edges that join two
-neighbouring pieces take the best-scored one, until none is left. One pass from the best
-edge to the worst does so, because no merge makes a better one possible
-(``Vocabulary.merges_in_order``). Documents then take
-their words' ids from the resulting dictionary: the most frequent words from a broadcast
-of bounded size, the others by a join.
+The substrings of the corpus's frequent words, up to the longest piece's length, are
+joined with the piece table; the matches are the edges of each word's lattice. A fold
+over them follows the model's own rule: of all edges that join two neighbouring pieces
+take the best-scored one, until none is left. One pass from the best edge to the worst
+does so, because no merge makes a better one possible (``Vocabulary.merges_in_order``).
+Documents take these words' ids from a broadcast dictionary of bounded size. All other
+words are so rare that sharing them saves nothing: their edges are matched and folded
+in the document's own row, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -29,9 +29,17 @@ SPACE = "▁"
 # Stands for a SPACE written in a text itself, which must not read back as a space.
 WRITTEN_SPACE = "\uffff"
 LONGEST_WORD = 60
-BROADCAST_WORDS = 1_000_000
+BROADCAST_WORDS = 300_000
 WORDS_PER_TASK = 50_000
 PAIR_SLOTS = 2**22
+SLICE_BYTES = 500_000
+# Folds a word's sorted edges into the places where its pieces meet; {edges} and {length} stand for the word's.
+FOLD = """aggregate(
+    transform({edges}, e -> struct(
+        shiftleft(shiftleft(1L, cast(e & 63 as int)) + 1, cast(shiftright(e, 6) & 63 as int)) as outer,
+        shiftleft(shiftleft(1L, cast(e & 63 as int)) - 2, cast(shiftright(e, 6) & 63 as int)) as inner)),
+    shiftleft(1L, {length} + 1) - 1,
+    (cuts, e) -> if((cuts & e.outer) = e.outer and bit_count(cuts & e.inner) = 1, cuts - (cuts & e.inner), cuts))"""
 
 
 def pair_slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -171,30 +179,43 @@ def cut_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
              .where("rank is not null or length = 1")
              .select("word", "n", F.expr("coalesce(rank, 0) * 4096 + start * 64 + length").alias("edge")))
     lattice = edges.groupBy("word", "n").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    masks = F.expr("""transform(edges, e -> struct(
-        shiftleft(shiftleft(1L, cast(e & 63 as int)) + 1, cast(shiftright(e, 6) & 63 as int)) as outer,
-        shiftleft(shiftleft(1L, cast(e & 63 as int)) - 2, cast(shiftright(e, 6) & 63 as int)) as inner))""")
-    merged = F.expr("""aggregate(edges, shiftleft(1L, length(word) + 1) - 1, (cuts, e) ->
-        if((cuts & e.outer) = e.outer and bit_count(cuts & e.inner) = 1, cuts - (cuts & e.inner), cuts))""")
-    return lattice.select("word", "n", masks.alias("edges")).select("word", "n", merged.alias("cuts"))
+    return lattice.select("word", "n", F.expr(FOLD.format(edges="edges", length="length(word)")).alias("cuts"))
 
 
 class Pieces:
-    """Ids of pieces by the pieces' hashes, for words whose cuts are known."""
+    """Ranks and ids of pieces by the pieces' hashes, to find and spell words inside a task."""
 
     def __init__(self, vocabulary: Vocabulary):
         ids = np.array(vocabulary.best_first(), np.int32)
         runs = Codes([vocabulary.pieces[i] for i in ids])
         hashes = runs.hash_runs(runs.starts, runs.ends)
         order = np.argsort(hashes)
-        self.hashes, self.ids, self.first_byte = hashes[order], ids[order], vocabulary.first_byte
-
-    def spell(self, runs: Codes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and how many each word has. A character without a piece is put in bytes."""
+        self.hashes, self.ranks, self.ids = hashes[order], order, ids[order]
+        self.longest, self.first_byte = int((runs.ends - runs.starts).max()), vocabulary.first_byte
+
+    def edges(self, runs: Codes, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+        """The sorted edges of each word ``[start, end)``, packed as in ``cut_words``."""
+        size = ends - starts
+        word = np.repeat(np.arange(len(starts)), size)
+        offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        words, edges = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for length in range(2, self.longest + 1):
+            fits = offset + length <= size[word]
+            word, offset = word[fits], offset[fits]
+            found = lookup(self.hashes, runs.hash_runs(starts[word] + offset, starts[word] + offset + length))
+            hit = np.flatnonzero(found >= 0)
+            words.append(word[hit])
+            edges.append(self.ranks[found[hit]] * 4096 + offset[hit] * 64 + length)
+        word, edge = np.concatenate(words), np.concatenate(edges)
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(starts)))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(edge[np.lexsort((edge, word))]))
+
+    def spell(self, runs: Codes, starts: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each has. A character without a piece is put in bytes."""
         bits = np.unpackbits(cuts.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         word, at = np.nonzero(bits)
         inside = np.flatnonzero(word[1:] == word[:-1])
-        word, start, end = word[inside], runs.starts[word[inside]] + at[inside], runs.starts[word[inside]] + at[inside + 1]
+        word, start, end = word[inside], starts[word[inside]] + at[inside], starts[word[inside]] + at[inside + 1]
         found = lookup(self.hashes, runs.hash_runs(start, end))
         ids = self.ids[found]
         unknown = np.flatnonzero(found < 0)
@@ -219,34 +240,41 @@ class Dictionary:
         self.starts = self.ends - np.diff(self.ends, prepend=0)
 
 
-def dictionary_of(docs: DataFrame, vocabulary: Vocabulary, joints: np.ndarray) -> DataFrame:
-    """(``hash``, ``n``, ``ids`` as 32-bit numbers) for every word of ``docs``, stored."""
+def frequent_words(docs: DataFrame, vocabulary: Vocabulary, joints: np.ndarray, most: int) -> Dictionary:
+    """The ids of the most frequent words of ``docs``, ``most`` at most."""
     pieces = Pieces(vocabulary)
     spark = docs.sparkSession
 
     def pack(batches):
         for batch in batches:
             runs = Codes(batch.column("word").to_pylist())
-            ids, sizes = pieces.spell(runs, batch.column("cuts").to_numpy())
+            ids, sizes = pieces.spell(runs, runs.starts, batch.column("cuts").to_numpy())
             offsets = np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32)
             packed = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([pa.array(runs.hash_runs(runs.starts, runs.ends).view(np.int64)),
-                                              batch.column("n"), packed], ["hash", "n", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(runs.hash_runs(runs.starts, runs.ends).view(np.int64)), packed],
+                                             ["hash", "ids"])
 
     folder = job_folder(spark, "pieces")
-    count_words(docs, joints).write.parquet(f"{folder}/words")
+    # A word seen once is not worth sharing.
+    count_words(docs, joints).where("n > 1").write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    dealt = words.repartition(max(1, words.count() // WORDS_PER_TASK), "word")
+    at_least, held = 2, 0
+    for row in words.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        held += row["count"]
+        if held > most:
+            at_least = row["n"] + 1
+            break
+    dealt = words.where(F.col("n") >= at_least).repartition(max(1, most // WORDS_PER_TASK), "word")
     # The words of a task are few enough to gather their edges in memory; Spark would
     # otherwise sort and spill every edge once a task has more than 128 words.
     setting = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
     before = spark.conf.get(setting)
     spark.conf.set(setting, str(10 * WORDS_PER_TASK))
     try:
-        cut_words(dealt, vocabulary).mapInArrow(pack, "hash long, n long, ids binary").write.parquet(f"{folder}/ids")
+        found = cut_words(dealt, vocabulary).mapInArrow(pack, "hash long, ids binary").toArrow()
     finally:
         spark.conf.set(setting, before)
-    return spark.read.parquet(f"{folder}/ids")
+    return Dictionary(found["hash"].to_numpy().view(np.uint64), found["ids"].to_pylist())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep=("doc_id", "text"), broadcast_words: int = BROADCAST_WORDS,
@@ -262,27 +290,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep=("doc_id", "text"), bro
     keep = [c for c in keep if c not in (("ids", "restored") if check else ("ids",))]
     needed = [*dict.fromkeys([*keep, "text"])]
     speller = spark.sparkContext.broadcast(Speller(vocabulary.bytes_of())) if check else None
-    joints = vocabulary.joints()
-    words = dictionary_of(docs, vocabulary, joints)
-    at_least, held = 1, 0
-    for row in words.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        held += row["count"]
-        if held > broadcast_words:
-            at_least = row["n"] + 1
-            break
-    frequent = words.where(F.col("n") >= at_least).select("hash", "ids").toArrow()
-    shared = spark.sparkContext.broadcast(Dictionary(frequent["hash"].to_numpy().view(np.uint64),
-                                                     frequent["ids"].to_pylist()))
-    source = docs.select(*needed, F.lit(None).cast("array<struct<hash:long,ids:binary>>").alias("__rare"))
-    if at_least > 1:
-        source = docs.select(*needed, F.xxhash64("text").alias("__text")).join(
-            rare_words(docs, words.where(F.col("n") < at_least), shared, joints), "__text", "left").drop("__text")
+    joints, pieces = vocabulary.joints(), Pieces(vocabulary)
+    shared = spark.sparkContext.broadcast(frequent_words(docs, vocabulary, joints, broadcast_words))
+
+    def match(batches):
+        for batch in batches:
+            for part in slices(batch, max_bytes=SLICE_BYTES):
+                rare = rare_words(part.column("text").to_pylist(), joints, shared.value, pieces)
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in needed], rare], [*needed, "__rare"])
 
     def look_up(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES):
                 texts = part.column("text").to_pylist()
-                ids, ends = encode_texts(texts, joints, shared.value, part.column("__rare"))
+                ids, ends = encode_texts(texts, joints, shared.value, pieces, part.column("__rare"))
                 offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32),
                                    mask=np.array([*[t is None for t in texts], False]))
                 new = {"ids": pa.ListArray.from_arrays(offsets, pa.array(ids))}
@@ -290,48 +311,45 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep=("doc_id", "text"), bro
                     new["restored"] = pa.array([a == b for a, b in zip(speller.value.texts(new["ids"]), texts)], pa.bool_())
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in keep], *new.values()], [*keep, *new])
 
+    rare = "cast(null as array<struct<hash:long,length:int,edges:array<long>>>) as __rare"
+    matched = docs.select(*needed).mapInArrow(match, docs.select(*needed, F.expr(rare)).schema)
+    cuts = F.expr(f"transform(__rare, w -> struct(w.hash as hash, {FOLD.format(edges='w.edges', length='w.length')} as cuts))")
     added = ["cast(null as array<int>) as ids", *(["cast(null as boolean) as restored"] if check else [])]
-    schema = docs.select(*keep, *map(F.expr, added)).schema
-    return source.mapInArrow(look_up, schema)
-
-
-def rare_words(docs: DataFrame, words: DataFrame, shared, joints: np.ndarray) -> DataFrame:
-    """For each text with words outside the broadcast dictionary: (``__text`` hash, ``__rare`` words and their ids)."""
+    return matched.select(*needed, cuts.alias("__rare")).mapInArrow(look_up, docs.select(*keep, *map(F.expr, added)).schema)
 
-    def missing(batches):
-        for batch in batches:
-            for part in slices(batch):
-                own = Words(part.column("text").to_pylist(), joints)
-                outside = np.flatnonzero(lookup(shared.value.hashes, own.hash) < 0)
-                at = np.flatnonzero(np.isin(own.word, outside))
-                keys = part.column("__text").to_numpy()
-                yield pa.RecordBatch.from_pydict({"__text": keys[own.text[at]], "hash": own.hash[own.word[at]].view(np.int64)})
-
-    return (docs.select("text", F.xxhash64("text").alias("__text")).mapInArrow(missing, "__text long, hash long")
-            .distinct().join(words.select("hash", "ids"), "hash")
-            .groupBy("__text").agg(F.collect_list(F.struct("hash", "ids")).alias("__rare")))
 
-
-def encode_texts(texts: list[str | None], joints: np.ndarray, frequent: Dictionary,
+def rare_words(texts: list[str | None], joints: np.ndarray, frequent: Dictionary, pieces: Pieces) -> pa.ListArray:
+    """For each text its distinct words outside the dictionary: their hashes, lengths and edges."""
+    words = Words(texts, joints)
+    outside = lookup(frequent.hashes, words.hash) < 0
+    other = np.flatnonzero(outside)
+    starts, ends = words.starts[words.first[other]], words.ends[words.first[other]]
+    at = np.flatnonzero(outside[words.word])
+    text, word = np.divmod(np.unique(words.text[at] * len(words.hash) + words.word[at]), max(1, len(words.hash)))
+    pick = pa.array(np.searchsorted(other, word))
+    fields = [pa.array(words.hash[other].view(np.int64)), pa.array((ends - starts).astype(np.int32)),
+              pieces.edges(words.runs, starts, ends)]
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(texts)))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
+        [f.take(pick) for f in fields], ["hash", "length", "edges"]))
+
+
+def encode_texts(texts: list[str | None], joints: np.ndarray, frequent: Dictionary, pieces: Pieces,
                  rare: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts end to end, and where each text's end."""
     words = Words(texts, joints)
-    sources = [frequent]
-    others = rare.flatten()
-    if len(others):
-        hashes, first = np.unique(others.field("hash").to_numpy().view(np.uint64), return_index=True)
-        sources.append(Dictionary(hashes, others.field("ids").take(pa.array(first)).to_pylist()))
-    ids = np.concatenate([s.ids for s in sources]) if len(sources) > 1 else frequent.ids
-    start, length = np.zeros(len(words.hash), np.int64), np.zeros(len(words.hash), np.int64)
-    base = 0
-    for source in sources:
-        at = lookup(source.hashes, words.hash)
-        here = at >= 0
-        start[here] = base + source.starts[at[here]]
-        length[here] = source.ends[at[here]] - source.starts[at[here]]
-        base += len(source.ids)
-    if len(length) and length.min() == 0:
-        raise ValueError("a word is missing from the dictionary")
+    at = lookup(frequent.hashes, words.hash)
+    known, other = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+    start, length = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    start[known], length[known] = frequent.starts[at[known]], (frequent.ends - frequent.starts)[at[known]]
+    ids = frequent.ids
+    if len(other):
+        folded = rare.flatten()
+        hashes, first = np.unique(folded.field("hash").to_numpy().view(np.uint64), return_index=True)
+        cuts = folded.field("cuts").to_numpy()[first][lookup(hashes, words.hash[other])]
+        spelled, sizes = pieces.spell(words.runs, words.starts[words.first[other]], cuts)
+        start[other], length[other] = len(ids) + np.cumsum(sizes) - sizes, sizes
+        ids = np.concatenate([ids, spelled])
     start, length = start[words.word], length[words.word]
     ends = np.cumsum(length)
     pick = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - length), length)
