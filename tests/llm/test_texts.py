@@ -61,6 +61,18 @@ def test_changed_items_are_found(spark, make_docs, odd_docs):
     assert decontamination.without_contaminated(odd_docs, bench).count() == odd_docs.count()
 
 
+def test_items_with_words_put_in_are_found(spark, make_docs):
+    bench = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    words = ITEM.split(" ")
+    longer = ITEM.replace("Anna", "Mary Ann")
+    one, two = (" ".join([*words[:11], "really", *words[11:22], *extra, *words[22:]]) for extra in ([], ["quickly"]))
+    backwards = " ".join(" ".join(words[i:i + 6]) for i in range(24, -1, -6))
+    docs = make_docs([(1, longer), (2, one), (3, two), (4, "so it goes " * 9 + two), (5, backwards)])
+    found = {r["doc_id"]: r for r in decontamination.contaminated(docs, bench).collect()}
+    assert set(found) == {1, 2, 3, 4}
+    assert found[1]["coverage"] == 1.0 and found[3]["position"] == 0 and found[4]["position"] == 27
+
+
 def test_base_findings():
     # Made-up credentials.
     text = "é Password: 'abcdefgh1' AKIAABCDEFGHIJKL token=short " + "0f" * 16

@@ -1,9 +1,10 @@
 """Benchmark decontamination by templates: finds items even where numbers, names and units were changed.
 
-Numbers, units and names become typed placeholders. Every window of a document's
-template is joined by hash with the windows of the benchmark's. A document holds an
-item if enough of the item's windows follow each other as they do in the item, and if
-the changed values are consistent: each value of the item has one counterpart throughout.
+Numbers, units and names become typed placeholders, neighbouring ones of a type a single
+one. Every window of a document's template is joined by hash with the windows of the
+benchmark's. A document holds an item if enough of the item's windows follow each other
+in the item's order, with no more than a few words put in or left out between them, and
+if the changed values are consistent: each value of the item has one counterpart throughout.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.stats import bounded_broadcast
-from tripmetrics.llm.shingles import window_hashes
+from tripmetrics.llm.shingles import once, window_hashes
 from tripmetrics.llm.tables import read
 
 WINDOW = 5
@@ -45,42 +46,118 @@ def slot(word: Column) -> Column:
 
 
 def template_windows(rows: DataFrame, key: str, text: str, window: int = WINDOW) -> DataFrame:
-    """(``key``, words, position, hash) of every window of each text's template.
+    """(``key``, text_key, words, starts, position, hash) of every window of each text's template.
 
-    Null and empty texts, and texts shorter than a window, have none.
+    ``starts`` holds the place in ``words`` of each template element, which is the
+    first word where neighbouring placeholders of one type are taken together. Null
+    and empty texts, and templates shorter than a window, have none.
     """
-    template = F.transform("words", lambda w: F.xxhash64(F.coalesce(slot(w), w)))
-    return (rows.select(key, words_of(F.col(text)).alias("words"))
-            .select(key, "words", F.posexplode(window_hashes(template, window)).alias("position", "hash")))
+    def begins(hashes: Column) -> Column:
+        held = [F.xxhash64(F.lit(kind)) for kind in ("<name>", "<number>", "<unit>")]
+        places = F.transform(hashes, lambda h, i: i)
+        return F.filter(places, lambda i: (i == 0) | (F.get(hashes, i) != F.get(hashes, i - 1))
+                        | ~F.get(hashes, i).isin(held))
+
+    template = F.transform("starts", lambda i: F.get("hashes", i))
+    return (rows.select(key, F.xxhash64(text).alias("text_key"), words_of(F.col(text)).alias("words"))
+            .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(F.coalesce(slot(w), w))))
+            .withColumn("starts", begins(F.col("hashes")))
+            .select(key, "text_key", "words", "starts",
+                    F.posexplode(window_hashes(template, window)).alias("position", "hash")))
+
+
+def runs_of(hits: Column) -> Column:
+    """Windows that follow each other in item and document alike, as one run each, by their end in the document.
+
+    ``hits`` are sorted by shift (place in the document less place in the item) and place in the item.
+    """
+    def edges(step: int) -> Column:
+        def is_edge(hit: Column, i: Column) -> Column:
+            other = F.get(hits, i + step)
+            return F.coalesce((other["shift"] != hit["shift"])
+                              | (other["item_position"] != hit["item_position"] + step), F.lit(True))
+        return F.filter(hits, is_edge)
+
+    return F.array_sort(F.zip_with(edges(-1), edges(1), lambda a, b: F.struct(
+        (b["shift"] + b["item_position"]).alias("to"), b["item_position"].alias("last"),
+        a["item_position"].alias("first"), a["shift"].alias("shift"))))
+
+
+def chains_of(runs: Column, windows: Column, least: Column) -> Column:
+    """Chains of runs in the item's order that hold ``least`` windows or more, the longest from each start.
+
+    From one run to the next the shift changes by half the item's windows at most.
+    Among equally long chains the one with the smallest changes is taken.
+    """
+    part = "struct<shift:int,first:int,last:int>"
+    chain = f"struct<found:int,drift:int,start:int,to:int,last:int,shift:int,parts:array<{part}>>"
+
+    def chained(run: Column, first: Column, found: Column, drift: Column, start: Column, parts: Column) -> Column:
+        here = F.array(F.struct(run["shift"].alias("shift"), first.alias("first"), run["last"].alias("last")))
+        return F.struct((found + run["last"] - first + 1).alias("found"), drift.alias("drift"), start.alias("start"),
+                        run["to"].alias("to"), run["last"].alias("last"), run["shift"].alias("shift"),
+                        F.concat(parts, here).alias("parts")).cast(chain)
+
+    def longer(run: Column, c: Column) -> Column:
+        # Where a run begins before the chain ends, only its rest is added.
+        first = F.greatest(run["first"], c["last"] + 1, c["to"] - run["shift"] + 1)
+        return chained(run, first, c["found"], c["drift"] - F.abs(run["shift"] - c["shift"]), c["start"], c["parts"])
+
+    def add(state: Column, run: Column) -> Column:
+        before = F.filter(state["live"], lambda c: (c["last"] < run["last"]) & (c["to"] < run["to"])
+                          & (F.abs(run["shift"] - c["shift"]) * 2 <= windows))
+        alone = chained(run, run["first"], F.lit(0), F.lit(0), -(run["shift"] + run["first"]),
+                        F.expr(f"cast(array() as array<{part}>)"))
+        best = F.array_max(F.concat(F.array(alone), F.transform(before, lambda c: longer(run, c))))
+        # Chains that ended further back than any next run may lie are done with.
+        live = F.filter(state["live"], lambda c: c["to"] >= run["to"] - 3 * windows)
+        return once(best, lambda b: F.struct(
+            F.concat(live, F.array(b)).alias("live"),
+            F.when(b["found"] >= least, F.concat(state["done"], F.array(b))).otherwise(state["done"]).alias("done")))
+
+    none = F.expr(f"cast(array() as array<{chain}>)")
+    done = F.aggregate(runs, F.struct(none.alias("live"), none.alias("done")), add, lambda state: state["done"])
+    return once(done, lambda all_: F.filter(
+        all_, lambda c: ~F.exists(all_, lambda d: (d["start"] == c["start"]) & (d > c))))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
     """One row per document and benchmark item that it holds: doc_id, item_id, position, coverage, changed_slots.
 
-    ``coverage`` is the share of the item's windows found in line; ``position`` is
+    ``coverage`` is the share of the item's windows found in order; ``position`` is
     the word at which the item starts. Of several places the best is given, the
     first among equals. Repeated documents count once. Items shorter than a window
     are not searched, and windows need ``LEAST_LITERALS`` ordinary words at least.
     """
-    part = F.slice("words", F.col("position") + 1, F.lit(window))
+    part = F.transform(F.slice("starts", F.col("position") + 1, F.lit(window)), lambda i: F.get("words", i))
+    start = F.get("starts", F.col("position"))
     items = (template_windows(benchmark.where(F.col("item_id").isNotNull()), "item_id", "text", window)
-             .select("item_id", F.col("position").alias("item_position"), "hash", part.alias("item_words"))
+             .select("item_id", F.col("position").alias("item_position"), "hash", part.alias("item_words"),
+                     start.alias("item_start"))
              .where(F.size(F.filter("item_words", lambda w: slot(w).isNull())) >= LEAST_LITERALS)
              .dropDuplicates(["item_id", "item_position"]))
-    total = items.groupBy("item_id").agg(F.count("*").alias("windows"))
+    total = items.groupBy("item_id").agg(F.count("*").cast("int").alias("windows"))
     items = bounded_broadcast(items.join(total, "item_id"))
     values = F.filter(F.arrays_zip("item_words", "doc_words"), lambda p: slot(p["item_words"]).isNotNull())
+    hit = F.struct((F.col("position") - F.col("item_position")).alias("shift"), "item_position",
+                   (F.col("start") - F.col("item_start")).alias("start"), values.alias("values"))
+    least = F.ceil(F.col("windows") * coverage).cast("int")
+    distinct = F.size(F.array_distinct(F.transform("hits", lambda h: h["item_position"])))
     found = (template_windows(docs, "doc_id", "text", window).join(items, "hash")
-             .select("doc_id", "item_id", "windows", "item_position", "item_words", part.alias("doc_words"),
-                     (F.col("position") - F.col("item_position")).alias("position"))
-             .groupBy("doc_id", "item_id", "position", "windows")
-             .agg(F.size(F.collect_set("item_position")).alias("found"),
-                  F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
-             .withColumn("coverage", F.col("found") / F.col("windows")))
+             .select("*", part.alias("doc_words"), start.alias("start"))
+             .groupBy("doc_id", "text_key", "item_id", "windows").agg(F.sort_array(F.collect_set(hit)).alias("hits"))
+             .where(distinct >= least)
+             .withColumn("runs", runs_of(F.col("hits")))
+             .withColumn("chain", F.explode(chains_of(F.col("runs"), F.col("windows"), least)))
+             .withColumn("hits", F.filter("hits", lambda h: F.exists("chain.parts", lambda p: (
+                 (p["shift"] == h["shift"]) & h["item_position"].between(p["first"], p["last"])))))
+             .withColumn("values", F.array_distinct(F.flatten(F.transform("hits", lambda h: h["values"])))))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["item_words"])))
     changed = F.size(F.filter("values", lambda p: p["item_words"] != p["doc_words"]))
-    best = F.max(F.struct("coverage", (-F.col("position")).alias("at"), changed.alias("changed")))
-    return (found.where((F.col("coverage") >= coverage) & consistent).groupBy("doc_id", "item_id")
+    first = F.array_min(F.transform("hits", lambda h: F.struct(h["item_position"], h["start"].alias("start"))))["start"]
+    best = F.max(F.struct((F.col("chain.found") / F.col("windows")).alias("coverage"), (-first).alias("at"),
+                          changed.alias("changed")))
+    return (found.where(consistent).groupBy("doc_id", "item_id")
             .agg(best.alias("best"))
             .select("doc_id", "item_id", (-F.col("best.at")).alias("position"), "best.coverage",
                     F.col("best.changed").alias("changed_slots")))
