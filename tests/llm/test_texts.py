@@ -73,6 +73,14 @@ def test_items_with_words_put_in_are_found(spark, make_docs):
     assert found[1]["coverage"] == 1.0 and found[3]["position"] == 0 and found[4]["position"] == 27
 
 
+def test_equal_numbers_of_an_item_may_change_apart(spark, make_docs):
+    item = "Tom buys 5 red apples and then 5 green pears at the market before he goes home"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = make_docs([(1, item.replace("5 red", "7 red").replace("5 green", "3 green"))])
+    found = decontamination.contaminated(docs, bench).first()
+    assert found["coverage"] == 1.0 and found["changed_slots"] == 2
+
+
 def test_base_findings():
     # Made-up credentials.
     text = "é Password: 'abcdefgh1' AKIAABCDEFGHIJKL token=short " + "0f" * 16

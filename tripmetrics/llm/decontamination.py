@@ -4,7 +4,8 @@ Numbers, units and names become typed placeholders, neighbouring ones of a type
 one. Every window of a document's template is joined by hash with the windows of the
 benchmark's. A document holds an item if enough of the item's windows follow each other
 in the item's order, with no more than a few words put in or left out between them, and
-if the changed values are consistent: each value of the item has one counterpart throughout.
+if each name of the item has one counterpart throughout. Numbers and units may have
+several, because two of them can be equal in the item by chance.
 """
 
 from __future__ import annotations
@@ -152,7 +153,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, co
              .withColumn("hits", F.filter("hits", lambda h: F.exists("chain.parts", lambda p: (
                  (p["shift"] == h["shift"]) & h["item_position"].between(p["first"], p["last"])))))
              .withColumn("values", F.array_distinct(F.flatten(F.transform("hits", lambda h: h["values"])))))
-    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["item_words"])))
+    names = F.filter("values", lambda p: slot(p["item_words"]) == "<name>")
+    consistent = F.size(names) == F.size(F.array_distinct(F.transform(names, lambda p: p["item_words"])))
     changed = F.size(F.filter("values", lambda p: p["item_words"] != p["doc_words"]))
     first = F.array_min(F.transform("hits", lambda h: F.struct(h["item_position"], h["start"].alias("start"))))["start"]
     best = F.max(F.struct((F.col("chain.found") / F.col("windows")).alias("coverage"), (-first).alias("at"),
