@@ -81,6 +81,17 @@ def test_equal_numbers_of_an_item_may_change_apart(spark, make_docs):
     assert found["coverage"] == 1.0 and found["changed_slots"] == 2
 
 
+def test_items_without_a_template_are_found(spark, make_docs):
+    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "The Old Man And The Sea By The Shore"), (3, "Hamlet"),
+                                   (4, "小明有5个苹果，他又买了3个梨，现在一共有几个水果？"), (5, "谁写了？")],
+                                  "item_id long, text string")
+    docs = make_docs([(1, "Now tell me: who wrote Hamlet? Nobody knows."), (2, "Read The Old Man And The Sea By The Shore."),
+                      (3, "hamlet"), (4, "问题：小明有8个苹果，他又买了6个梨，现在一共有几个水果？"), (5, "他问谁写了这本书"),
+                      (6, "Who wrote it, and who is Hamlet? The Old Man And The Sea By A Lake")])
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, bench).collect()}
+    assert found == {(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)}
+
+
 def test_base_findings():
     # Made-up credentials.
     text = "é Password: 'abcdefgh1' AKIAABCDEFGHIJKL token=short " + "0f" * 16

@@ -6,6 +6,9 @@ benchmark's. A document holds an item if enough of the item's windows follow eac
 in the item's order, with no more than a few words put in or left out between them, and
 if each name of the item has one counterpart throughout. Numbers and units may have
 several, because two of them can be equal in the item by chance.
+
+Items too short for a template, or made up of placeholders almost wholly, are found by
+their exact words. In scripts written without spaces every character is a word.
 """
 
 from __future__ import annotations
@@ -26,15 +29,20 @@ UNITS = ["cents", "centimeters", "cm", "days", "dollars", "euros", "feet", "ft",
          "pounds", "seconds", "weeks", "yards", "years"]
 NAME_MARK = "\x01"
 # What stands between words, besides full stops and commas at a word's end.
-BREAKS = r"""[\s;:!?"'()\[\]{}<>|*#$%&]+"""
+BREAKS = r"""[\s;:!?"'()\[\]{}<>|*#$%&\u3000-\u3002\u3008-\u3011\uff01\uff08\uff09\uff0c\uff1a\uff1b\uff1f]+"""
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = (r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+            r"\x{20000}-\x{323af}]")
 
 
 def words_of(text: Column) -> Column:
     """Lower-case words; one that is capitalised inside a sentence (a name) starts with ``NAME_MARK``.
 
-    Digits with separators between them stay one word.
+    Digits with separators between them stay one word. Each character of a script
+    without spaces is a word.
     """
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r" (?=\p{Lu})(?<=[^.!?:] )", " " + NAME_MARK)
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $0 ")
+    marked = F.regexp_replace(spaced, r" (?=\p{Lu})(?<=[^.!?:] )", " " + NAME_MARK)
     parts = F.transform(F.split(F.lower(marked), BREAKS), lambda w: F.rtrim(w, F.lit(".,")))
     return F.filter(parts, lambda w: w != "")
 
@@ -56,15 +64,17 @@ def template_windows(rows: DataFrame, key: str, text: str, window: int = WINDOW)
     def begins(hashes: Column) -> Column:
         held = [F.xxhash64(F.lit(kind)) for kind in ("<name>", "<number>", "<unit>")]
         places = F.transform(hashes, lambda h, i: i)
-        return F.filter(places, lambda i: (i == 0) | (F.get(hashes, i) != F.get(hashes, i - 1))
-                        | ~F.get(hashes, i).isin(held))
+        return F.filter(places, lambda i: ~F.get(hashes, i).isin(held) | (i == 0)
+                        | (F.get(hashes, i) != F.get(hashes, i - 1)))
 
-    template = F.transform("starts", lambda i: F.get("hashes", i))
+    # ``once`` keeps the hashes from being computed anew for every word.
+    template = once(F.col("hashes"), lambda h: F.transform("starts", lambda i: F.get(h, i)))
     return (rows.select(key, F.xxhash64(text).alias("text_key"), words_of(F.col(text)).alias("words"))
             .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(F.coalesce(slot(w), w))))
-            .withColumn("starts", begins(F.col("hashes")))
-            .select(key, "text_key", "words", "starts",
-                    F.posexplode(window_hashes(template, window)).alias("position", "hash")))
+            .withColumn("starts", once(F.col("hashes"), begins))
+            # Windows are hashed before they are exploded, so that words are copied for joined windows only.
+            .withColumn("hashes", window_hashes(template, window))
+            .select(key, "text_key", "words", "starts", F.posexplode("hashes").alias("position", "hash")))
 
 
 def runs_of(hits: Column) -> Column:
@@ -122,13 +132,48 @@ def chains_of(runs: Column, windows: Column, least: Column) -> Column:
         all_, lambda c: ~F.exists(all_, lambda d: (d["start"] == c["start"]) & (d > c))))
 
 
+def exact_copies(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame | None:
+    """The columns of ``contaminated`` for documents that hold all words of an item in a row; None without items.
+
+    Case does not count. An item of a single word is held only by a document without
+    any other, because the word alone does not tell that the item is meant.
+    """
+    def plain(text: str) -> Column:
+        return F.transform(words_of(F.col(text)), lambda w: F.ltrim(w, F.lit(NAME_MARK)))
+
+    def starts(words: str, width: int) -> Column:
+        return window_hashes(F.transform(words, lambda w: F.xxhash64(w)), width)
+
+    length = F.least(F.size("item_words"), F.lit(window))
+    items = bounded_broadcast(items.select("item_id", plain("text").alias("item_words")).where(F.size("item_words") > 0)
+                              .distinct().withColumn("width", length))
+    widths = sorted(r["width"] for r in items.select("width").distinct().collect())
+    if not widths:
+        return None
+    # The first words are joined by hash, the others compared where those agree.
+    key = F.coalesce(*[F.when(F.col("width") == k, F.get(starts("item_words", k), F.lit(0))) for k in widths])
+
+    def placed(width: int) -> Column:
+        return F.transform(starts("words", width), lambda h, i: F.struct(
+            i.alias("position"), F.lit(width).alias("width"), h.alias("hash")))
+
+    size = F.size("item_words")
+    return (docs.select("doc_id", plain("text").alias("words"))
+            .select("doc_id", "words", F.inline(F.flatten(F.array(*map(placed, widths)))))
+            .join(items.withColumn("hash", key), ["width", "hash"])
+            .where((F.slice("words", F.col("position") + 1, size) == F.col("item_words"))
+                   & ((size > 1) | (F.size("words") == 1)))
+            .groupBy("doc_id", "item_id").agg(F.min("position").alias("position"))
+            .select("doc_id", "item_id", "position", F.lit(1.0).alias("coverage"), F.lit(0).alias("changed_slots")))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
     """One row per document and benchmark item that it holds: doc_id, item_id, position, coverage, changed_slots.
 
     ``coverage`` is the share of the item's windows found in order; ``position`` is
     the word at which the item starts. Of several places the best is given, the
-    first among equals. Repeated documents count once. Items shorter than a window
-    are not searched, and windows need ``LEAST_LITERALS`` ordinary words at least.
+    first among equals. Repeated documents count once. Windows need ``LEAST_LITERALS``
+    ordinary words at least; items without such a window are found by ``exact_copies``.
     """
     part = F.transform(F.slice("starts", F.col("position") + 1, F.lit(window)), lambda i: F.get("words", i))
     start = F.get("starts", F.col("position"))
@@ -159,10 +204,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, co
     first = F.array_min(F.transform("hits", lambda h: F.struct(h["item_position"], h["start"].alias("start"))))["start"]
     best = F.max(F.struct((F.col("chain.found") / F.col("windows")).alias("coverage"), (-first).alias("at"),
                           changed.alias("changed")))
-    return (found.where(consistent).groupBy("doc_id", "item_id")
-            .agg(best.alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.at")).alias("position"), "best.coverage",
-                    F.col("best.changed").alias("changed_slots")))
+    changed_items = (found.where(consistent).groupBy("doc_id", "item_id")
+                     .agg(best.alias("best"))
+                     .select("doc_id", "item_id", (-F.col("best.at")).alias("position"), "best.coverage",
+                             F.col("best.changed").alias("changed_slots")))
+    others = (benchmark.where(F.col("item_id").isNotNull())
+              .join(items.select("item_id").distinct(), "item_id", "left_anti"))
+    copies = exact_copies(docs, others, window)
+    return changed_items if copies is None else changed_items.unionByName(copies)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
