@@ -53,7 +53,7 @@ def test_equals_the_plain_version(spark, make_docs):
 
 def test_draws_documents_like_the_target(spark, make_docs):
     docs = make_docs([(i, ("sun moon star " if i % 4 == 0 else "tax rent loan ") * 10) for i in range(2000)])
-    target = spark.createDataFrame([("moon star sun moon",)], "text string")
+    target = spark.createDataFrame([("moon star sun " * 5000,)], "text string")
     drawn = [r["doc_id"] for r in R.resample(docs, target).collect() if r["rank"]]
     assert len(drawn) == 500 and sum(i % 4 == 0 for i in drawn) > 450
 

@@ -81,17 +81,18 @@ def thresholds(rows: DataFrame, sources: DataFrame) -> DataFrame:
     for level in range(1, DIGITS + 1):
         boundary = _with_source(rows, found.select("source", "__prefix", "__left")).where(
             F.shiftright("at", DIGIT_BITS * (DIGITS - level + 1)) == F.col("__prefix"))
-        histogram = boundary.groupBy("source", "__prefix", "__left", _digit(level).alias("digit")).agg(
+        histogram = boundary.groupBy("source", "__left", _digit(level).alias("digit")).agg(
             F.sum("size").alias("words"))
         upto = F.sum("words").over(Window.partitionBy("source").orderBy("digit"))
         # The last digit joins the chosen ones if that comes nearer to the budget.
         reached = upto <= F.col("__left") if level < DIGITS else upto - F.col("words") / 2 <= F.col("__left")
-        taken = (histogram.withColumn("reached", reached).groupBy("source", "__prefix", "__left").agg(
-            F.coalesce(F.sum(F.when(F.col("reached"), F.col("words"))), F.lit(0)).alias("__words"),
-            F.coalesce(F.min(F.when(~F.col("reached"), F.col("digit"))), F.lit(1 << DIGIT_BITS)).alias("__digit")))
-        narrowed = taken.select("source", (F.col("__prefix") * (1 << DIGIT_BITS) + F.col("__digit")).alias("__prefix"),
-                                (F.col("__left") - F.col("__words")).alias("__left"))
-        found = stored_once(join_on_keys(found.drop("__prefix", "__left"), narrowed, ["source"]))
+        chosen = histogram.withColumn("reached", reached).groupBy("source").agg(
+            F.sum(F.when(F.col("reached"), F.col("words"))).alias("__words"),
+            F.coalesce(F.min(F.when(~F.col("reached"), F.col("digit"))), F.lit(1 << DIGIT_BITS)).alias("__digit"))
+        # A source without documents at the border keeps it where it is.
+        found = stored_once(join_on_keys(found, chosen, ["source"]).withColumns({
+            "__prefix": F.col("__prefix") * (1 << DIGIT_BITS) + F.coalesce("__digit", F.lit(0)),
+            "__left": F.col("__left") - F.coalesce("__words", F.lit(0))}).drop("__digit", "__words"))
     return found.drop("__left").withColumnRenamed("__prefix", "below")
 
 
