@@ -10,6 +10,7 @@ from tripmetrics.plans import demand_reports as R
 CASES = [
     ("hourly_cell_demand", R.hourly_cell_demand, R.HOURLY_CELL_DEMAND_SQL, False),
     ("hourly_supply", R.hourly_supply, R.HOURLY_SUPPLY_SQL, False),
+    ("supply_with_carry_forward", R.supply_with_carry_forward, R.SUPPLY_WITH_CARRY_FORWARD_SQL, False),
     ("hourly_zone_demand", R.hourly_zone_demand, R.HOURLY_ZONE_DEMAND_SQL, False),
     ("hourly_requests", R.hourly_requests, R.HOURLY_REQUESTS_SQL, True),
     ("compute_demand", R.compute_demand, R.COMPUTE_DEMAND_SQL, False),

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.operators import demand as D
+from tripmetrics.operators import supply as S
 from tripmetrics.session import configure
 from tripmetrics.sources.tables import Tables
 
@@ -32,6 +33,11 @@ def hourly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.hourly_supply(_tables(spark, data_dir).drivers)
 
 
+def supply_with_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active and available drivers per UTC hour, city and zone, each report counted until the driver's next."""
+    return S.supply_with_carry_forward(_tables(spark, data_dir).drivers)
+
+
 def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, completed trips, cancellations, mean surge and completed fare per UTC hour, city and zone."""
     return D.hourly_zone_demand(_tables(spark, data_dir).trips)
@@ -160,6 +166,18 @@ SELECT {_HOUR.format(c='driver_status_ts')} AS hour, city, zone_id,
 FROM drivers GROUP BY ALL
 """
 
+SUPPLY_WITH_CARRY_FORWARD_SQL = """
+WITH log AS (SELECT DISTINCT driver_id, timezone('UTC', driver_status_ts) AS since, current_status, city, zone_id FROM drivers),
+held AS (SELECT *, coalesce(lead(since) OVER (PARTITION BY driver_id ORDER BY since),
+                            (SELECT date_trunc('hour', max(since)) + INTERVAL 1 HOUR FROM log)) AS until FROM log),
+hours AS (SELECT *, unnest(generate_series(date_trunc('hour', since), until - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour
+          FROM held)
+SELECT hour, city, zone_id,
+       count(DISTINCT driver_id) FILTER (WHERE current_status IN ('online', 'on_trip')) AS active_drivers,
+       count(DISTINCT driver_id) FILTER (WHERE current_status = 'online') AS available_drivers
+FROM hours GROUP BY ALL
+"""
+
 HOURLY_ZONE_DEMAND_SQL = f"""
 SELECT {_HOUR.format(c='request_time')} AS hour, city, zone_id,
        count(*) AS requests,
