@@ -16,6 +16,7 @@ from tripmetrics.plans import forecast_jobs as J
 
 CASES = [
     ("demand_features", J.demand_features, J.DEMAND_FEATURES_SQL, False),
+    ("enriched_demand_features", J.enriched_demand_features, J.ENRICHED_DEMAND_FEATURES_SQL, False),
     ("forecast_naive", J.forecast_naive, J.FORECAST_NAIVE_SQL, False),
     ("forecast_rolling", J.forecast_rolling, J.FORECAST_ROLLING_SQL, False),
     ("forecast_vs_actual", J.forecast_vs_actual, J.FORECAST_VS_ACTUAL_SQL, False),
@@ -64,7 +65,7 @@ def test_no_small_change_of_the_smoothing_weights_lowers_the_error():
     y = 5 + 2 * np.sin(hours * 2 * np.pi / 24) + rng.normal(0, 0.1, hours.size).cumsum() + rng.normal(0, 0.5, hours.size)
     weights = np.array(FC.holt_winters_weights(y, 24))
     moves = np.stack(np.meshgrid(*[[0, -0.004, 0.004]] * 3), -1).reshape(-1, 3)
-    errors, *_ = FC._holt_winters_sse(y, 24, *np.clip(weights + moves, 0, 1).T, True, True)
+    errors, *_ = FC._holt_winters_sse(y, 24, *np.clip(weights + moves, 0, 1).T, "add", "add")
     assert errors[0] <= errors.min() * (1 + 1e-6)
 
 
@@ -180,3 +181,109 @@ def test_boosted_trees_fit_a_short_history(spark):
     features = FC.build_features(planted(spark, hours=100), ["zone_id"])
     scored = DemandForecaster(maxIter=2).fit(features).predict(features)
     assert scored.where("yhat is null").count() == 0
+
+
+def mean_error(scored, column):
+    return scored.agg(F.avg(F.abs(F.col("demand") - F.col(column)))).first()[0]
+
+
+def test_boosted_trees_beat_the_rolling_mean(spark):
+    features = FC.build_features(planted(spark, hours=24 * 28, noise=1.0))
+    history, holdout = FC.split_holdout(features)
+    scored = M.DemandForecaster(maxIter=40, stepSize=0.2).fit(M.training_rows(history)).predict(holdout)
+    assert mean_error(scored, "yhat") < mean_error(scored, "demand_roll_mean_168")
+
+
+def test_boosted_trees_tell_missing_values_from_average_ones(spark):
+    """Demand is high exactly where the reading is missing, and low at every value around its mean."""
+    rows = spark.range(3000).select(
+        F.col("id").alias("hour"), F.when(F.col("id") % 5 > 0, F.col("id") % 7).cast("double").alias("reading"),
+        F.when(F.col("id") % 5 > 0, 10.0).otherwise(90.0).alias("demand"))
+    model = M.DemandForecaster(["reading"], maxIter=20, stepSize=0.5).fit(rows)
+    assert mean_error(model.predict(rows), "yhat") < 1
+    assert [tuple(r) for r in model.feature_importance(spark).collect()] == [("reading", 1.0)]
+
+
+def test_rain_that_drives_demand_is_used(spark):
+    from tripmetrics.operators.context import series_with_context
+
+    rng = np.random.default_rng(4)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    hours = [start + dt.timedelta(hours=i) for i in range(24 * 15)]
+    wet = rng.random(len(hours)) < 0.4
+    # Made-up trips: six in every wet hour, one in every dry one.
+    trips = spark.createDataFrame([(f"{i}-{k}", h, "Z", 1.0) for i, h in enumerate(hours) for k in range(6 if wet[i] else 1)],
+                                  "trip_id string, request_time timestamp, zone_id string, surge_multiplier double")
+    zones = spark.createDataFrame([("Z", "A")], "zone_id string, city string")
+    weather = spark.createDataFrame([("A", h, 20.0, 8.0 if w else 0.0, 5.0) for h, w in zip(hours, wet)],
+                                    "city string, time timestamp, temp_c double, precip_mm double, wind_kmh double")
+    events = spark.createDataFrame([], "zone_id string, start_time timestamp, end_time timestamp")
+    calendar = spark.createDataFrame([("IN", dt.date(2024, 1, 3))], "country string, date date")
+    series = series_with_context(trips, zones, weather, events, calendar)
+    errors = []
+    for rows in (series, series.select("zone_id", "hour", "demand")):
+        history, holdout = FC.split_holdout(FC.build_features(rows))
+        errors.append(mean_error(M.DemandForecaster(maxIter=20, stepSize=0.3).fit(M.training_rows(history)).predict(holdout), "yhat"))
+    assert errors[0] < 0.5 < errors[1]
+    assert series.where("is_holiday = 1").count() == 24
+
+
+def test_boosted_backtest_never_sees_test_hours(spark):
+    series = planted(spark, hours=24 * 8, noise=1.0)
+    n, horizon = 24 * 8, 4
+    models = {"gbt": M.boosted_forecaster(maxIter=5)}
+    plain = FC.backtest(series, models=("rolling_avg", "gbt"), n_splits=2, horizon=horizon, forecasters=models).toPandas()
+    assert len(plain) == 2 * 2 * 2 and (plain.n_test == horizon).all()
+
+    rows = FC.fold_rows(series, ["zone_id"], 2, horizon)
+    first_test = dt.datetime(2024, 1, 1) + dt.timedelta(hours=n // 3)
+    changed = rows.withColumn("demand", F.when(F.col("hour") >= first_test, 9999.0).otherwise(F.col("demand")))
+    forecasts = [{tuple(r) for r in models["gbt"](r.where("role = 'train' AND fold = 1").select("zone_id", "fold", "hour", "demand"),
+                                                  ["zone_id", "fold"], horizon).collect()} for r in (rows, changed)]
+    assert forecasts[0] == forecasts[1] and len(forecasts[0]) == 2 * horizon
+
+
+WEEK = np.array([0.6, 0.8, 1.0, 1.0, 1.1, 1.4, 1.1])
+
+
+@pytest.mark.parametrize("trend,seasonal,make", [
+    ("add", "mul", lambda t: (100 + 3 * t) * WEEK[t % 7]), ("mul", "mul", lambda t: 100 * 1.01 ** t * WEEK[t % 7]),
+    ("mul", "add", lambda t: 100 * 1.01 ** t + 30 * WEEK[t % 7]), ("add", "add", lambda t: 100 + 3 * t + 30 * WEEK[t % 7])])
+def test_each_ets_form_continues_its_own_pattern(trend, seasonal, make):
+    t = np.arange(84)
+    got, want = FC.holt_winters_forecast(make(t), 7, 7, trend, seasonal), make(np.arange(84, 91))
+    assert np.mean(np.abs(got - want) / want) < 0.02
+
+
+def test_ets_forms_are_compared_per_series(spark):
+    start = dt.datetime(2024, 1, 1)
+    t = np.arange(70)
+    made = {"factor": (20 + 3 * t) * WEEK[t % 7], "zeros": np.where(t % 7 == 6, 0.0, 50.0 + t), "short": t[:20] + 1.0}
+    rows = spark.createDataFrame([(c, start + dt.timedelta(days=i), float(v)) for c, y in made.items() for i, v in enumerate(y)],
+                                 "city string, hour timestamp, demand double")
+    got = FC.compare_ets_forms(rows).toPandas()
+    forms = {c: set(zip(g.trend, g.seasonal)) for c, g in got.groupby("city")}
+    assert forms == {"factor": set(FC.ETS_FORMS), "zeros": {("add", "add")}}
+    factor = got[got.city == "factor"].set_index(["trend", "seasonal"])
+    assert factor.mape["add", "mul"] < 5 and factor.is_best.sum() == 1 and factor.rmse.idxmin() == factor.is_best.idxmax()
+
+
+def test_stored_additive_models_forecast_the_same(spark, scratch_dir):
+    models = M.fit_additive_models(planted(spark, noise=1.0))
+    models.write.parquet(f"{scratch_dir}/models")
+    before = {tuple(r) for r in M.forecast_from_models(models).collect()}
+    after = {tuple(r) for r in M.forecast_from_models(spark.read.parquet(f"{scratch_dir}/models")).collect()}
+    assert before == after and len(after) == 48
+
+
+def test_the_band_holds_most_hours_and_widens_with_a_bending_trend():
+    rng = np.random.default_rng(8)
+    hours, held = np.arange(24 * 90, dtype=float), []
+    for _ in range(40):
+        y = 20 + 6 * np.sin(hours * 2 * np.pi / 24) + rng.normal(0, 2, hours.size)
+        _, _, lower, upper = M.fit_additive(hours[:-24], y[:-24])
+        held.append(((lower <= y[-24:]) & (y[-24:] <= upper)).mean())
+    assert 0.7 <= np.mean(held) <= 0.9
+    bending = np.abs((hours % 600) - 300) + rng.normal(0, 2, hours.size)
+    _, _, lower, upper = M.fit_additive(hours, bending, 200, yearly=0, changepoint_prior_scale=10.0)
+    assert (upper - lower)[-1] > 1.5 * (upper - lower)[0]

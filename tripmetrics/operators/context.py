@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tripmetrics.functions.columns import floor_hour, round_half_up
 from tripmetrics.functions.stats import bounded_broadcast, zscore
 from tripmetrics.operators.base import COMPLETED, status_is, trips_once
+from tripmetrics.operators.forecast import zone_hour_series
+from tripmetrics.operators.prepare import add_holiday_flag
 
 # Distinct pickup cells of the service area; far below this at resolution 8.
 CELL_LOOKUP_MAX_ROWS = 2_000_000
@@ -139,3 +141,18 @@ def enrich_hourly(demand: DataFrame, weather: DataFrame, venue_events: DataFrame
         .withColumn("is_event_hour", F.coalesce(F.col("__event"), F.lit(0)).cast("int"))
     )
     return out.drop("__w_city", "__w_hour", "__e_zone", "__e_hour", "__event")
+
+
+def series_with_context(trips: DataFrame, zones: DataFrame, weather: DataFrame, venue_events: DataFrame,
+                        holidays: DataFrame, country: str = "IN", deduplicated: bool = False) -> DataFrame:
+    """The zero-filled zone-hour demand series with the six regressors of the demand features.
+
+    Weather is that of the zone's city; readings that an hour lacks stay NULL. ``avg_surge`` is 1.0
+    in hours without a value. Each regressor table has at most one row per zone or city and hour.
+    """
+    series = zone_hour_series(trips, "zone_id", deduplicated, means={"avg_surge": "surge_multiplier"})
+    cities = zones.select(F.col("zone_id").alias("__zone"), "city")
+    located = series.join(cities, F.col("zone_id") == F.col("__zone"), "left").drop("__zone")
+    dated = enrich_hourly(located, weather, venue_events).withColumn("__date", F.to_date("hour"))
+    return (add_holiday_flag(dated, holidays, country, "__date")
+            .withColumn("avg_surge", F.coalesce("avg_surge", F.lit(1.0))).drop("__date", "city"))

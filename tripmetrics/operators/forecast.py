@@ -33,28 +33,33 @@ FEATURES = ["hour_of_day", "weekday", "is_weekend", "month", "week", "demand_lag
 
 # --------------------------------------------------------------------------- series
 
-def zone_hour_series(trips: DataFrame, key: str = "zone_id", deduplicated: bool = False) -> DataFrame:
+def zone_hour_series(trips: DataFrame, key: str = "zone_id", deduplicated: bool = False,
+                     means: dict[str, str] | None = None) -> DataFrame:
     """Demand per series key and UTC hour, zero-filled over the whole time span of ``trips``.
 
+    ``means`` adds columns: the mean of a trip column over the hour's trips, NULL without values.
+
     The span runs from the earliest to the latest request hour of all trips
     (rows with a NULL key included). Trips are scanned once: the hourly counts,
     NULL key included, are stored by a reliable checkpoint, the span is read
     from them, and each key's hours are generated by ``explode(sequence(...))``
     on that key's row and left-joined to the counts.
     """
-    t = trips_once(trips, [key, floor_hour("request_time").alias("hour")], deduplicated=deduplicated)
-    all_counts = stored_once(t.groupBy(key, "hour").agg(F.count(F.lit(1)).alias("demand")))
+    means = means or {}
+    t = trips_once(trips, [key, floor_hour("request_time").alias("hour"), *means.values()], deduplicated=deduplicated)
+    all_counts = stored_once(t.groupBy(key, "hour").agg(
+        F.count(F.lit(1)).alias("demand"), *[F.avg(c).alias(name) for name, c in means.items()]))
     lo, hi = all_counts.agg(F.min("hour"), F.max("hour")).first()
     counts = all_counts.where(F.col(key).isNotNull())
     if lo is None:
-        return counts.select(key, "hour", "demand")
+        return counts.select(key, "hour", "demand", *means)
     spine = (
         counts.select(key).distinct()
         .select(key, F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     )
     return (
         spine.join(counts, [key, "hour"], "left")
-        .select(key, "hour", F.coalesce("demand", F.lit(0)).cast("long").alias("demand"))
+        .select(key, "hour", F.coalesce("demand", F.lit(0)).cast("long").alias("demand"), *means)
     )
 
 
@@ -160,40 +165,52 @@ def forecast_rolling(series: DataFrame, keys: Sequence[str] = ("zone_id",), hori
         (F.col("__last") + F.make_dt_interval(hours=F.col("step"))).alias("hour"), "yhat")
 
 
-# The search for Holt-Winters weights starts on this grid and ends with steps of this size.
-ETS_GRID = np.linspace(0.0, 1.0, 11)
+# The search for Holt-Winters weights starts on this grid, then moves in steps of at most
+# STEP and at last PRECISION.
+ETS_GRID = np.linspace(0.0, 1.0, 5)
+ETS_STEP = 0.125
 ETS_PRECISION = 5e-4
 ETS_MIN_ROWS = 48
+ETS_FORMS = [(trend, seasonal) for trend in ("add", "mul") for seasonal in ("add", "mul")]
 
 
 def _holt_winters_sse(y: np.ndarray, m: int, alphas: np.ndarray, betas: np.ndarray, gammas: np.ndarray,
-                      trend: bool, seasonal: bool):
-    """One-step squared error and final states for many weight triples at once (vectorized over the grid)."""
+                      trend: str | None, seasonal: str | None):
+    """One-step squared error and final states for many weight triples at once (vectorized over the grid).
+
+    An additive trend is added to the level and an additive season to both; multiplicative ones are
+    factors. States start from the first two seasons.
+    """
     k = alphas.size
-    first = y[:m]
-    level0 = first.mean()
-    slope0 = (y[m:2 * m].mean() - level0) / m if trend else 0.0
-    centre = (m - 1) / 2.0
-    season = np.tile(first - (level0 + (np.arange(m) - centre) * slope0), (k, 1)) if seasonal else np.zeros((k, m))
-    level = np.full(k, level0 + centre * slope0)
-    slope = np.full(k, slope0)
-    sse = np.zeros(k)
+    growing, scaled = trend == "mul", seasonal == "mul"
+    first, centre = y[:m], (m - 1) / 2.0
+    level0, later = first.mean(), y[m:2 * m].mean()
+    around = np.arange(m) - centre
+    if growing:
+        slope0 = (later / level0) ** (1.0 / m)
+        line, start = level0 * slope0 ** around, level0 * slope0 ** centre
+    else:
+        slope0 = (later - level0) / m if trend else 0.0
+        line, start = level0 + around * slope0, level0 + centre * slope0
+    none = np.ones(m) if scaled else np.zeros(m)
+    season = np.tile((first / line if scaled else first - line) if seasonal else none, (k, 1))
+    level, slope, sse = np.full(k, start), np.full(k, slope0), np.zeros(k)
     for t in range(m, y.size):
         s_old = season[:, t % m]
-        pred = level + slope + s_old
-        err = y[t] - pred
+        ahead = level * slope if growing else level + slope
+        err = y[t] - (ahead * s_old if scaled else ahead + s_old)
         sse += err * err
-        new_level = alphas * (y[t] - s_old) + (1 - alphas) * (level + slope)
+        new_level = alphas * (y[t] / s_old if scaled else y[t] - s_old) + (1 - alphas) * ahead
         if trend:
-            slope = betas * (new_level - level) + (1 - betas) * slope
+            slope = betas * (new_level / level if growing else new_level - level) + (1 - betas) * slope
         if seasonal:
-            season[:, t % m] = gammas * (y[t] - new_level) + (1 - gammas) * s_old
+            season[:, t % m] = gammas * (y[t] / new_level if scaled else y[t] - new_level) + (1 - gammas) * s_old
         level = new_level
     return sse, level, slope, season
 
 
-def holt_winters_weights(y: np.ndarray, m: int, trend: bool = True,
-                         seasonal: bool = True) -> tuple[float, float, float] | None:
+def holt_winters_weights(y: np.ndarray, m: int, trend: str | None = "add",
+                         seasonal: str | None = "add") -> tuple[float, float, float] | None:
     """The level, trend and season weights in [0, 1] with the least one-step squared error.
 
     From the best point of a coarse grid the search moves to better neighbours, and
@@ -202,14 +219,15 @@ def holt_winters_weights(y: np.ndarray, m: int, trend: bool = True,
 
     def best(levels, trends, seasons):
         grid = [g.ravel() for g in np.meshgrid(levels, trends if trend else [0.0], seasons if seasonal else [0.0])]
-        sse, *_ = _holt_winters_sse(y, m, *grid, trend, seasonal)
+        with np.errstate(all="ignore"):  # weights that make a factor 0 or endless are passed over
+            sse, *_ = _holt_winters_sse(y, m, *grid, trend, seasonal)
         i = int(np.argmin(np.where(np.isfinite(sse), sse, np.inf)))
         return sse[i], tuple(float(g[i]) for g in grid)
 
     error, weights = best(ETS_GRID, ETS_GRID, ETS_GRID)
     if not np.isfinite(error):
         return None
-    step = 0.05
+    step = ETS_STEP
     while step >= ETS_PRECISION:
         found, near = best(*(np.clip(w + step * np.arange(-2, 3), 0.0, 1.0) for w in weights))
         if found < error * (1 - 1e-9):
@@ -221,32 +239,34 @@ def holt_winters_weights(y: np.ndarray, m: int, trend: bool = True,
 
 def holt_winters_forecast(y: np.ndarray, horizon: int, m: int = 24, trend: str | None = "add",
                           seasonal: str | None = "add") -> np.ndarray | None:
-    """Additive Holt-Winters forecast with weights minimizing in-sample one-step squared error.
+    """Holt-Winters forecast with weights minimizing in-sample one-step squared error.
 
-    States start from the first two seasons. Returns ``None`` when the series is too short or
-    the fit is not finite. Multiplicative forms are not offered.
+    ``trend`` and ``seasonal`` are ``"add"``, ``"mul"`` or ``None``. Returns ``None`` when the series is
+    shorter than two seasons, a multiplicative form meets a value of 0 or less, or the fit is not finite.
     """
-    if trend not in ("add", None) or seasonal not in ("add", None):
-        raise ValueError("only additive trend and season are supported")
+    if not {trend, seasonal} <= {"add", "mul", None}:
+        raise ValueError("trend and season are 'add', 'mul' or None")
     y = np.asarray(y, dtype=float)
-    if y.size < 2 * m or not np.all(np.isfinite(y)):
+    if y.size < 2 * m or not np.all(np.isfinite(y)) or ("mul" in (trend, seasonal) and y.min() <= 0):
         return None
-    use_t, use_s = trend == "add", seasonal == "add"
-    weights = holt_winters_weights(y, m, use_t, use_s)
+    weights = holt_winters_weights(y, m, trend, seasonal)
     if weights is None:
         return None
-    _, level, slope, season = _holt_winters_sse(y, m, *np.array(weights)[:, None], use_t, use_s)
-    n = y.size
+    _, level, slope, season = _holt_winters_sse(y, m, *np.array(weights)[:, None], trend, seasonal)
     steps = np.arange(1, horizon + 1)
-    out = level[0] + steps * slope[0] + season[0, (n + steps - 1) % m]
+    line = level[0] * slope[0] ** steps if trend == "mul" else level[0] + steps * slope[0]
+    pattern = season[0, (y.size + steps - 1) % m]
+    out = line * pattern if seasonal == "mul" else line + pattern
     return out if np.all(np.isfinite(out)) else None
 
 
 def forecast_ets(series: DataFrame, keys: Sequence[str] = ("zone_id",), horizon: int = 24,
                  seasonal_periods: int = 24, trend: str | None = "add", seasonal: str | None = "add",
-                 target: str = "demand", min_rows: int = ETS_MIN_ROWS) -> DataFrame:
+                 target: str = "demand", min_rows: int = ETS_MIN_ROWS, hours_per_step: int = 1) -> DataFrame:
     """Holt-Winters forecast per series, fitted in Python workers with ``applyInPandas``.
 
+    Rows are ``hours_per_step`` apart; ``hour`` is the start of each forecast step.
+
     The recurrence is sequential in time, so the parallelism is across series
     (and folds). A series is at most one row per hour, which bounds the memory
     of a group. Series shorter than ``min_rows`` or whose fit fails give no rows,
@@ -273,7 +293,7 @@ def forecast_ets(series: DataFrame, keys: Sequence[str] = ("zone_id",), horizon:
         last = pd.Timestamp(pdf["hour"].iloc[-1])
         res = pd.DataFrame({
             "model": "ets", "step": np.arange(1, horizon + 1, dtype=np.int32),
-            "hour": [last + pd.Timedelta(hours=int(s)) for s in range(1, horizon + 1)], "yhat": yhat,
+            "hour": [last + pd.Timedelta(hours=int(s) * hours_per_step) for s in range(1, horizon + 1)], "yhat": yhat,
         })
         for k in keys:
             res.insert(0, k, pdf[k].iloc[0])
@@ -283,6 +303,25 @@ def forecast_ets(series: DataFrame, keys: Sequence[str] = ("zone_id",), horizon:
     return rows.groupBy(*keys).applyInPandas(fit, out_schema)
 
 
+def compare_ets_forms(series: DataFrame, keys: Sequence[str] = ("city",), horizon: int = 7, seasonal_periods: int = 7,
+                      hours_per_step: int = 24, target: str = "demand") -> DataFrame:
+    """Hold-out errors of the four Holt-Winters forms per series; ``is_best`` marks the lowest RMSE.
+
+    The last ``horizon`` rows are held out. A form that cannot be fitted (a multiplicative one on a
+    history with zeros, any on less than two seasons) has no row. Of equal errors the first form wins.
+    """
+    keys = list(keys)
+    history, holdout = split_holdout(stored_once(series), keys, horizon)
+    forecasts = reduce(DataFrame.unionByName, [
+        forecast_ets(history, keys, horizon, seasonal_periods, trend, seasonal, target, 2 * seasonal_periods, hours_per_step)
+        .select(*keys, "hour", "yhat", F.lit(trend).alias("trend"), F.lit(seasonal).alias("seasonal"))
+        for trend, seasonal in ETS_FORMS])
+    errors = (holdout.select(*keys, "hour", F.col(target).alias("actual")).join(forecasts, [*keys, "hour"])
+              .groupBy(*keys, "trend", "seasonal").agg(*metric_columns("actual", "yhat")))
+    best = F.row_number().over(Window.partitionBy(*keys).orderBy("rmse", "trend", "seasonal")) == 1
+    return errors.withColumn("is_best", best)
+
+
 def forecast_baselines(series: DataFrame, keys: Sequence[str] = ("zone_id",), horizon: int = 24,
                        target: str = "demand") -> DataFrame:
     """Seasonal naive, rolling mean and Holt-Winters forecasts together (ETS only where it fits)."""
@@ -324,14 +363,19 @@ def split_holdout(series: DataFrame, keys: Sequence[str] = ("zone_id",), horizon
 
 def forecast_vs_actual(actual: DataFrame, predicted: DataFrame, keys: Sequence[str] = ("zone_id",),
                        target: str = "demand") -> DataFrame:
-    """Hold-out actuals beside predictions, paired by series key and hour (not by position)."""
+    """Hold-out actuals beside predictions, paired by series key and hour (not by position).
+
+    Where the forecast has a band (``yhat_lower``, ``yhat_upper``), it comes along with ``in_band``.
+    """
     keys = list(keys)
-    p = predicted.select(*keys, "hour", F.col("yhat").alias("predicted"))
-    return (
+    band = [c for c in ("yhat_lower", "yhat_upper") if c in predicted.columns]
+    p = predicted.select(*keys, "hour", F.col("yhat").alias("predicted"), *band)
+    paired = (
         actual.select(*keys, "hour", F.col(target).alias("actual"))
         .join(p, [*keys, "hour"], "left")
         .withColumn("abs_error", F.abs(F.col("actual") - F.col("predicted")))
     )
+    return paired.withColumn("in_band", F.col("actual").between(*map(F.col, band))) if len(band) == 2 else paired
 
 
 def fold_rows(series: DataFrame, keys: Sequence[str] = ("zone_id",), n_splits: int = 5,

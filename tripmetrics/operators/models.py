@@ -9,18 +9,21 @@ hinges and Fourier terms.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmetrics.operators.forecast import FEATURES, spread_series
+from tripmetrics.operators.forecast import FEATURES, Forecaster, build_features, spread_series
+from tripmetrics.session import stored_once
 
 # Boosting settings: 500 trees at rate 0.05, depth 5 (at most 32 leaves), 10 rows per
 # leaf, 80% row and feature sampling, seed 42.
@@ -31,9 +34,10 @@ GBT_PARAMS = dict(maxIter=500, stepSize=0.05, maxDepth=5, minInstancesPerNode=10
 class DemandForecaster:
     """Boosted regression trees on the 17 demand features.
 
-    Missing feature values (the 168-row lags early in a series) are replaced by
-    training means inside the pipeline, so a saved model scores new rows the
-    same way. Predictions are clipped at 0.
+    Trees take no missing values, so a feature that lacks some in training (the 168-row lags
+    early in a series, hours without a weather reading) is filled with its training mean and
+    gets a companion that says where it was missing: a split on it tells a missing value from
+    an average one. Both steps are part of the saved pipeline. Predictions are clipped at 0.
     """
 
     def __init__(self, features: Sequence[str] = tuple(FEATURES), target: str = "demand", **params):
@@ -42,14 +46,15 @@ class DemandForecaster:
         self.params = {**GBT_PARAMS, **params}
         self.model: PipelineModel | None = None
 
-    def _stages(self, absent: Sequence[str]):
-        filled = [f"__f_{c}" for c in self.features]
+    def _stages(self, absent: Sequence[str], partial: Sequence[str]):
         known = [c for c in self.features if c not in absent]
-        zeros = ", ".join(["*", *[f"coalesce(__d_{c}, 0.0D) AS __f_{c}" for c in absent]])
+        derived = [*[f"coalesce(__d_{c}, 0.0D) AS __f_{c}" for c in absent],
+                   *[f"CASE WHEN __d_{c} IS NULL THEN 1.0D ELSE 0.0D END AS __m_{c}" for c in partial]]
         return [
-            SQLTransformer(statement=f"SELECT {zeros} FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT {', '.join(['*', *derived])} FROM __THIS__"),
             Imputer(inputCols=[f"__d_{c}" for c in known], outputCols=[f"__f_{c}" for c in known], strategy="mean"),
-            VectorAssembler(inputCols=filled, outputCol="__features", handleInvalid="keep"),
+            VectorAssembler(inputCols=[*[f"__f_{c}" for c in self.features], *[f"__m_{c}" for c in partial]],
+                            outputCol="__features", handleInvalid="keep"),
             GBTRegressor(featuresCol="__features", labelCol="__label", predictionCol="__prediction", **self.params),
         ]
 
@@ -61,9 +66,11 @@ class DemandForecaster:
 
     def fit(self, df: DataFrame) -> "DemandForecaster":
         train = self._prepare(df).where(F.col("__label").isNotNull())
+        counts = train.agg(F.count("*").alias("__rows"), *[F.count(f"__d_{c}").alias(c) for c in self.features]).first()
         # A short history has no value at all for the longest lags; those features count as 0.
-        counts = train.agg(*[F.count(f"__d_{c}").alias(c) for c in self.features]).first()
-        self.model = Pipeline(stages=self._stages([c for c in self.features if not counts[c]])).fit(train)
+        absent = [c for c in self.features if not counts[c]]
+        partial = [c for c in self.features if 0 < counts[c] < counts["__rows"]]
+        self.model = Pipeline(stages=self._stages(absent, partial)).fit(train)
         return self
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -75,13 +82,17 @@ class DemandForecaster:
         return scored.withColumn("yhat", F.greatest(F.col("__prediction"), F.lit(0.0))).drop(*drop)
 
     def feature_importance(self, spark) -> DataFrame:
-        """``(feature, importance)`` sorted descending; normalized gain, 0 for unused features."""
+        """``(feature, importance)`` sorted descending; normalized gain, 0 for unused features.
+
+        What the trees gain from knowing where a feature is missing counts for that feature.
+        """
         if self.model is None:
             raise RuntimeError("the forecaster is not fitted")
-        imp = self.model.stages[-1].featureImportances.toArray()
-        rows = [(f, float(v)) for f, v in zip(self.features, imp)]
+        gains = dict.fromkeys(self.features, 0.0)
+        for column, gain in zip(self.model.stages[-2].getInputCols(), self.model.stages[-1].featureImportances.toArray()):
+            gains[column[len("__f_"):]] += float(gain)
         schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
-        return spark.createDataFrame(rows, schema).orderBy(F.col("importance").desc(), "feature")
+        return spark.createDataFrame(list(gains.items()), schema).orderBy(F.col("importance").desc(), "feature")
 
     def save(self, path: str) -> None:
         if self.model is None:
@@ -95,6 +106,66 @@ class DemandForecaster:
         return f
 
 
+# A boosting task holds up to this many feature rows; small histories are spread over a few tasks.
+ROWS_PER_TRAINING_TASK = 500_000
+TRAINING_TASKS = 8
+
+
+def training_rows(features: DataFrame, keys: Sequence[str] = ("zone_id",)) -> DataFrame:
+    """``features`` stored in an order that the data alone decide.
+
+    The seeded row sampling of the boosting depends on which rows share a task, and in what
+    order. Rows are spread by key and hour over a number of tasks that follows from their
+    count, so the same rows give the same model whatever plan produced them.
+    """
+    features = stored_once(features)
+    tasks = max(TRAINING_TASKS, -(-features.count() // ROWS_PER_TRAINING_TASK))
+    return stored_once(features.repartition(tasks, *keys, "hour").sortWithinPartitions(*keys, "hour"))
+
+
+def forecast_ahead(model: DemandForecaster, history: DataFrame, keys: Sequence[str], horizon: int = 24,
+                   target: str = "demand") -> DataFrame:
+    """The next ``horizon`` hours of every series, each from the history and the forecasts before it.
+
+    Lags and rolling means that reach past the end of the history take the model's own
+    forecasts. Only the last week of each series is needed, so a step works on few rows.
+    Returns ``(keys..., hour, yhat)``; series too short for lag 24 give no rows.
+    """
+    keys = list(keys)
+    latest = Window.partitionBy(*keys).orderBy(F.col("hour").desc())
+    known = stored_once(history.select(*keys, "hour", F.col(target).cast("double").alias(target), F.lit(0).alias("step"))
+                        .withColumn("__r", F.row_number().over(latest)).where(F.col("__r") <= 168).drop("__r"))
+    for step in range(1, horizon + 1):
+        following = known.groupBy(*keys).agg((F.max("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour")).withColumn(
+            target, F.lit(None).cast("double"))
+        rows = build_features(known.drop("step").unionByName(following), keys, target).where(F.col(target).isNull())
+        ahead = model.predict(rows).select(*keys, "hour", F.col("yhat").alias(target), F.lit(step).alias("step"))
+        known = stored_once(known.unionByName(ahead))
+    return known.where(F.col("step") > 0).select(*keys, "hour", F.col(target).alias("yhat"))
+
+
+def boosted_forecaster(target: str = "demand", **params) -> Forecaster:
+    """Boosted trees as a backtest model: a fit of its own for every fold, on that fold's training rows alone.
+
+    The fits of the folds run side by side, each distributed over all series.
+    """
+    def forecast(train: DataFrame, keys: list, horizon: int) -> DataFrame:
+        def one_fold(fold: int) -> DataFrame:
+            own = train.where(F.col("fold") == fold)
+            features = training_rows(build_features(own, keys, target), keys)
+            if not features.head(1):
+                return own.select(*keys, "hour", F.lit(None).cast("double").alias("yhat")).limit(0)
+            return forecast_ahead(DemandForecaster(target=target, **params).fit(features), own, keys, horizon, target)
+
+        folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
+        if not folds:
+            return train.select(*keys, "hour", F.lit(None).cast("double").alias("yhat"))
+        with ThreadPoolExecutor(len(folds)) as pool:
+            return reduce(DataFrame.unionByName, pool.map(one_fold, folds))
+
+    return forecast
+
+
 # --------------------------------------------------------------------------- additive model
 
 YEAR_H, WEEK_H, DAY_H = 365.25 * 24, 7 * 24, 24
@@ -122,16 +193,20 @@ def additive_design(hours: np.ndarray, t0: float, span: float, changepoints: np.
     return x, kinds
 
 
-def fit_additive(hours: np.ndarray, y: np.ndarray, horizon: int = 24, n_changepoints: int = 25,
-                 changepoint_range: float = 0.8, changepoint_prior_scale: float = 0.05,
-                 seasonality_prior_scale: float = 10.0, yearly: int = 10, weekly: int = 3, daily: int = 12,
-                 interval_width: float = 0.8):
-    """Penalized least-squares fit of trend plus seasonality; returns future hours and the forecast band.
+ADDITIVE_MODEL = ("last_hour double, start double, span double, scale double, yearly int, weekly int, daily int, "
+                  "changepoints array<double>, coefficients array<double>, lower double, upper double, drift double")
+
+
+def additive_model(hours: np.ndarray, y: np.ndarray, n_changepoints: int = 25, changepoint_range: float = 0.8,
+                   changepoint_prior_scale: float = 0.05, seasonality_prior_scale: float = 10.0, yearly: int = 10,
+                   weekly: int = 3, daily: int = 12, interval_width: float = 0.8) -> dict:
+    """Penalized least-squares fit of trend plus seasonality, as the values of ``ADDITIVE_MODEL``.
 
     ``hours`` are hours since the epoch. Changepoints sit evenly in the first
-    ``changepoint_range`` of the history; a ridge penalty of ``1 / scale²`` on
-    the scaled target stands in for the priors. The band adds in-sample
-    residual quantiles to the fitted value.
+    ``changepoint_range`` of the history; a ridge penalty of ``1 / scale²`` on the scaled
+    target stands in for the priors. ``lower`` and ``upper`` are residual quantiles, widened by
+    what the fit took up of the noise. ``drift`` is the variance of the trend one hour ahead: the
+    trend is taken to bend in future as often, and on average as much, as it did in the history.
     """
     n = y.size
     t0, span = hours[0], max(hours[-1] - hours[0], 1.0)
@@ -143,51 +218,88 @@ def fit_additive(hours: np.ndarray, y: np.ndarray, horizon: int = 24, n_changepo
     x, kinds = additive_design(hours, t0, span, cps, yearly, weekly, daily)
     penalty = np.where(kinds == 1, 1.0 / changepoint_prior_scale ** 2,
                        np.where(kinds == 2, 1.0 / seasonality_prior_scale ** 2, 0.0))
-    penalty = penalty / n
-    a = x.T @ x / n + np.diag(penalty)
-    beta = np.linalg.solve(a + 1e-10 * np.eye(a.shape[0]), x.T @ ys / n)
-    resid = ys - x @ beta
-    lo_q, hi_q = np.quantile(resid, [(1 - interval_width) / 2, 1 - (1 - interval_width) / 2])
-    future = hours[-1] + np.arange(1, horizon + 1, dtype=float)
-    xf, _ = additive_design(future, t0, span, cps, yearly, weekly, daily)
-    fit = xf @ beta * scale
-    return future, fit, fit + lo_q * scale, fit + hi_q * scale
+    gram = x.T @ x / n
+    a = gram + np.diag(penalty / n) + 1e-10 * np.eye(gram.shape[0])
+    beta = np.linalg.solve(a, x.T @ ys / n)
+    used = min(float(np.trace(np.linalg.solve(a, gram))), 0.9 * n)
+    resid = (ys - x @ beta) * scale * np.sqrt(n / (n - used))
+    tail = (1 - interval_width) / 2
+    bend = np.abs(beta[kinds == 1]).mean() * scale / span if k else 0.0
+    lower, upper = np.quantile(resid, [tail, 1 - tail])
+    return {"last_hour": hours[-1], "start": t0, "span": span, "scale": scale, "yearly": yearly, "weekly": weekly,
+            "daily": daily, "changepoints": cps.tolist(), "coefficients": beta.tolist(), "lower": lower, "upper": upper,
+            "drift": k / (changepoint_range * span) * 2 * bend ** 2 / 3}
+
+
+def additive_values(model: dict, horizon: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hours after a model's history with their forecast and its lower and upper bound.
+
+    Bends of the trend add up: their variance grows with the third power of the time ahead.
+    It widens the band of the residuals as a further independent error.
+    """
+    ahead = np.arange(1, horizon + 1, dtype=float)
+    future = model["last_hour"] + ahead
+    x, _ = additive_design(future, model["start"], model["span"], np.asarray(model["changepoints"], float),
+                           model["yearly"], model["weekly"], model["daily"])
+    fit = x @ np.asarray(model["coefficients"], float) * model["scale"]
+    # 1.2816 deviations hold 80% of a normal error.
+    noise = max((model["upper"] - model["lower"]) / 2 / 1.2816, 1e-12)
+    wider = np.sqrt(1 + model["drift"] * ahead ** 3 / noise ** 2)
+    return future, fit, fit + model["lower"] * wider, fit + model["upper"] * wider
 
 
-def forecast_additive(series: DataFrame, keys: Sequence[str] = ("zone_id",), horizon: int = 24,
-                      target: str = "demand", yearly: bool = True, weekly: bool = True, daily: bool = True,
-                      changepoint_prior_scale: float = 0.05, interval_width: float = 0.8) -> DataFrame:
-    """Next ``horizon`` hours per series: ``ds, yhat`` (clipped at 0), ``yhat_lower``, ``yhat_upper``.
+def fit_additive(hours: np.ndarray, y: np.ndarray, horizon: int = 24, **settings):
+    """Fit one series and forecast the next ``horizon`` hours: hours, values, lower and upper bounds."""
+    return additive_values(additive_model(hours, y, **settings), horizon)
+
 
-    Each series is fitted in a Python worker (``applyInPandas``); a series is
-    one row per hour, which bounds a group's memory.
+def _hours_since_epoch(times: pd.Series) -> np.ndarray:
+    ts = pd.to_datetime(times)
+    if ts.dt.tz is not None:
+        ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
+    return (ts - pd.Timestamp("1970-01-01")).dt.total_seconds().to_numpy() / 3600.0
+
+
+def fit_additive_models(series: DataFrame, keys: Sequence[str] = ("zone_id",), target: str = "demand",
+                        yearly: bool = True, weekly: bool = True, daily: bool = True,
+                        changepoint_prior_scale: float = 0.05, interval_width: float = 0.8) -> DataFrame:
+    """One row of parameters per series: a table that can be stored, and forecast from without the series.
+
+    Each series is fitted in a Python worker (``applyInPandas``); a series is one row per hour, which
+    bounds a group's memory.
     """
     keys = list(keys)
-    key_fields = [f for f in series.schema.fields if f.name in keys]
-    schema = T.StructType([*key_fields, T.StructField("ds", T.TimestampType()),
-                           T.StructField("yhat", T.DoubleType()), T.StructField("yhat_lower", T.DoubleType()),
-                           T.StructField("yhat_upper", T.DoubleType())])
-    orders = (10 if yearly else 0, 3 if weekly else 0, 12 if daily else 0)
+    schema = T.StructType([*[series.schema[k] for k in keys], *T._parse_datatype_string(ADDITIVE_MODEL)])
+    settings = dict(yearly=10 if yearly else 0, weekly=3 if weekly else 0, daily=12 if daily else 0,
+                    changepoint_prior_scale=changepoint_prior_scale, interval_width=interval_width)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("hour")
-        if pdf.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        ts = pd.to_datetime(pdf["hour"])
-        if ts.dt.tz is not None:
-            ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
-        hours = (ts - pd.Timestamp("1970-01-01")).dt.total_seconds().to_numpy() / 3600.0
-        future, yhat, lo, hi = fit_additive(hours, pdf[target].to_numpy(dtype=float), horizon,
-                                            changepoint_prior_scale=changepoint_prior_scale,
-                                            yearly=orders[0], weekly=orders[1], daily=orders[2],
-                                            interval_width=interval_width)
-        res = pd.DataFrame({
-            "ds": pd.Timestamp("1970-01-01") + pd.to_timedelta(future, unit="h"),
-            "yhat": np.maximum(yhat, 0.0), "yhat_lower": lo, "yhat_upper": hi,
-        })
-        for k in reversed(keys):
-            res.insert(0, k, pdf[k].iloc[0])
-        return res
+        model = additive_model(_hours_since_epoch(pdf["hour"]), pdf[target].to_numpy(dtype=float), **settings)
+        return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in keys}, **model}])[schema.names]
 
     rows = spread_series(series.select(*keys, "hour", F.col(target).cast("double").alias(target)), keys)
     return rows.groupBy(*keys).applyInPandas(fit, schema)
+
+
+def forecast_from_models(models: DataFrame, keys: Sequence[str] = ("zone_id",), horizon: int = 24) -> DataFrame:
+    """The next ``horizon`` hours of every fitted series: ``ds, yhat`` (clipped at 0), ``yhat_lower``, ``yhat_upper``."""
+    keys = list(keys)
+    schema = T.StructType([*[models.schema[k] for k in keys], *T._parse_datatype_string(
+        "ds timestamp, yhat double, yhat_lower double, yhat_upper double")])
+
+    def forecast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for model in batch.to_dict("records"):
+                hours, values, lower, upper = additive_values(model, horizon)
+                yield pd.DataFrame({**{k: [model[k]] * horizon for k in keys},
+                                    "ds": pd.Timestamp("1970-01-01") + pd.to_timedelta(hours, unit="h"),
+                                    "yhat": np.maximum(values, 0.0), "yhat_lower": lower, "yhat_upper": upper})
+
+    return models.mapInPandas(forecast, schema)
+
+
+def forecast_additive(series: DataFrame, keys: Sequence[str] = ("zone_id",), horizon: int = 24,
+                      target: str = "demand", **settings) -> DataFrame:
+    """Fit every series and forecast its next ``horizon`` hours; ``settings`` are those of ``fit_additive_models``."""
+    return forecast_from_models(fit_additive_models(series, keys, target, **settings), keys, horizon)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tripmetrics.operators import forecast as FC
 from tripmetrics.operators import models as M
-from tripmetrics.session import configure, job_folder, stored_once
+from tripmetrics.operators.context import series_with_context
+from tripmetrics.session import configure, job_folder
 from tripmetrics.sources.tables import Tables
 
 HORIZON = 24
@@ -53,6 +54,30 @@ def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.forecast_additive(zone_series(spark, data_dir), ["zone_id"], HORIZON)
 
 
+def additive_forecast_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's last 24 hours beside the band that its stored additive model forecasts for them.
+
+    The models are fitted on the hours before, saved, read again and only then asked. The
+    errors per zone are stored beside them.
+    """
+    folder = job_folder(configure(spark), "additive")
+    history, holdout = FC.split_holdout(zone_series(spark, data_dir), ["zone_id"], HORIZON)
+    M.fit_additive_models(history, ["zone_id"]).write.parquet(f"{folder}/models")
+    forecast = M.forecast_from_models(spark.read.parquet(f"{folder}/models"), ["zone_id"], HORIZON)
+    FC.forecast_vs_actual(holdout, forecast.withColumnRenamed("ds", "hour"), ["zone_id"]).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs").where(F.col("predicted").isNotNull())
+    FC.forecast_metrics(pairs, "actual", "predicted", ["zone_id"]).write.parquet(f"{folder}/metrics")
+    return pairs.select("zone_id", "hour", "actual", F.col("predicted").alias("yhat"), "yhat_lower", "yhat_upper", "in_band")
+
+
+def compare_ets_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of additive and multiplicative Holt-Winters forms on each city's last seven days."""
+    zones = Tables(configure(spark), data_dir).zones.select("zone_id", "city")
+    daily = (zone_series(spark, data_dir).join(zones, "zone_id")
+             .groupBy("city", F.date_trunc("day", "hour").alias("hour")).agg(F.sum("demand").alias("demand")))
+    return FC.compare_ets_forms(daily, ["city"], horizon=7, seasonal_periods=7, hours_per_step=24)
+
+
 def _holdout_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     history, holdout = FC.split_holdout(zone_series(spark, data_dir), ["zone_id"], HORIZON)
     predicted = FC.forecast_naive(history, ["zone_id"], HORIZON, 168)
@@ -87,41 +112,44 @@ def summarize_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- boosted trees
 
-# Tasks that share the fit. The seeded row sampling depends on it, so it is a setting and
-# never derived from the data; raise it for more rows than this many tasks can hold.
-TRAINING_PARTITIONS = 8
-
-# Fitted models of this process, keyed by session and input folder, so that the
-# reports built on one model (scores, importance, reload check) fit it once.
-_FITTED: dict[tuple[int, str], tuple[M.DemandForecaster, DataFrame]] = {}
+# Fitted models of this process by the digest of their training rows: reports built on one
+# model (scores, importance, reload check) fit it once, and changed tables get a new one.
+_FITTED: dict[tuple, M.DemandForecaster] = {}
 
 
-def fitted_forecaster(spark: SparkSession, data_dir: str) -> tuple[M.DemandForecaster, DataFrame]:
-    """Fit the boosted-tree model on every zone's history; returns it with the held-out feature rows."""
-    key = (id(spark.sparkContext), data_dir)
+def fitted_forecaster(features: DataFrame) -> tuple[M.DemandForecaster, DataFrame]:
+    """Fit the boosted-tree model on all but each zone's last hours; returns it with those feature rows."""
+    history, holdout = FC.split_holdout(features, ["zone_id"], HORIZON)
+    history = M.training_rows(history)
+    row = F.xxhash64(*history.columns)
+    digest = history.agg(F.count("*"), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()
+    key = (id(history.sparkSession.sparkContext), *digest)
     if key not in _FITTED:
-        feats = FC.build_features(zone_series(spark, data_dir), ["zone_id"])
-        history, holdout = FC.split_holdout(feats, ["zone_id"], HORIZON)
-        # Row sampling of the boosting depends on the order of rows within partitions: sort
-        # them, so that the same seed gives the same model whatever the upstream plan did.
-        history = stored_once(history.repartition(TRAINING_PARTITIONS, "zone_id").sortWithinPartitions("zone_id", "hour"))
-        model = M.DemandForecaster().fit(history)
-        _FITTED[key] = (model, holdout.cache())
-    return _FITTED[key]
+        _FITTED[key] = M.DemandForecaster().fit(history)
+    return _FITTED[key], holdout.cache()
 
 
-def forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of each zone's last 24 hours; the fitted model and its feature importance are stored."""
-    model, holdout = fitted_forecaster(spark, data_dir)
-    folder = job_folder(spark, "gbt")
+def _plain_forecaster(spark: SparkSession, data_dir: str) -> tuple[M.DemandForecaster, DataFrame]:
+    return fitted_forecaster(demand_features(spark, data_dir))
+
+
+def _keep(spark: SparkSession, model: M.DemandForecaster, job: str) -> None:
+    """Store a fitted model and its feature importance in a new folder of the job."""
+    folder = job_folder(spark, job)
     model.save(f"{folder}/model")
     model.feature_importance(spark).write.mode("overwrite").parquet(f"{folder}/feature_importance")
+
+
+def forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of each zone's last 24 hours; the fitted model and its feature importance are stored."""
+    model, holdout = _plain_forecaster(spark, data_dir)
+    _keep(spark, model, "gbt")
     return model.predict(holdout).select("zone_id", "hour", "demand", "yhat")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each demand feature in the fitted boosted-tree model."""
-    model, _ = fitted_forecaster(spark, data_dir)
+    model, _ = _plain_forecaster(spark, data_dir)
     return model.feature_importance(spark)
 
 
@@ -131,7 +159,7 @@ def save_and_reload_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     The reloaded model scores features rebuilt by the new session from the
     tables; its scores come back through a stored table in the job folder.
     """
-    model, holdout = fitted_forecaster(spark, data_dir)
+    model, holdout = _plain_forecaster(spark, data_dir)
     folder = job_folder(spark, "gbt-model")
     model.save(f"{folder}/model")
     fresh = configure(spark.newSession())
@@ -145,6 +173,29 @@ def save_and_reload_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, ["zone_id", "hour"])
 
 
+def enriched_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features of every zone-hour with its weather, venue events, surge and holidays."""
+    tb = Tables(configure(spark), data_dir)
+    series = series_with_context(tb.trips, tb.zones, tb.weather, tb.venue_events, tb.holidays)
+    return FC.build_features(series, ["zone_id"])
+
+
+def forecast_gbt_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of each zone's last 24 hours by the boosted trees with and without the context regressors."""
+    model, holdout = fitted_forecaster(enriched_demand_features(spark, data_dir))
+    _keep(spark, model, "gbt-context")
+    plain, plain_holdout = _plain_forecaster(spark, data_dir)
+    without = plain.predict(plain_holdout).select("zone_id", "hour", F.col("yhat").alias("yhat_plain"))
+    return (model.predict(holdout).select("zone_id", "hour", "demand", "yhat").join(without, ["zone_id", "hour"])
+            .select("zone_id", "hour", "demand", "yhat", "yhat_plain"))
+
+
+def forecast_gbt_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted trees and the baselines over the same five expanding folds, in one error table."""
+    return FC.backtest(zone_series(spark, data_dir), ["zone_id"], ("naive", "rolling_avg", "ets", "gbt"), 5, HORIZON,
+                       forecasters={"gbt": M.boosted_forecaster()})
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over views named after the tables.
 
@@ -178,6 +229,21 @@ f AS (
 SELECT * FROM f WHERE demand_lag1 IS NOT NULL AND demand_lag24 IS NOT NULL
 """
 
+ENRICHED_DEMAND_FEATURES_SQL = f"""
+WITH plain AS ({DEMAND_FEATURES_SQL}),
+w AS (SELECT city, date_trunc('hour', timezone('UTC', time)) AS hour, avg(temp_c) AS temp_c, avg(precip_mm) AS precip_mm,
+             avg(wind_kmh) AS wind_kmh FROM weather GROUP BY ALL),
+g AS (SELECT zone_id, date_trunc('hour', timezone('UTC', request_time)) AS hour, avg(surge_multiplier) AS avg_surge
+      FROM (SELECT DISTINCT trip_id, zone_id, request_time, surge_multiplier FROM trips) GROUP BY ALL)
+SELECT p.* EXCLUDE (temp_c, precip_mm, wind_kmh, is_event_hour, avg_surge, is_holiday), w.temp_c, w.precip_mm, w.wind_kmh,
+       CAST(EXISTS (SELECT 1 FROM venue_events e WHERE e.zone_id = p.zone_id AND timezone('UTC', e.start_time) < p.hour + INTERVAL 1 HOUR
+                    AND timezone('UTC', e.end_time) > p.hour) AS INTEGER) AS is_event_hour,
+       coalesce(g.avg_surge, 1.0) AS avg_surge,
+       CAST(EXISTS (SELECT 1 FROM holidays h WHERE h.country = 'IN' AND h.date = CAST(p.hour AS DATE)) AS INTEGER) AS is_holiday
+FROM plain p LEFT JOIN zones z ON z.zone_id = p.zone_id LEFT JOIN w ON w.city = z.city AND w.hour = p.hour
+LEFT JOIN g ON g.zone_id = p.zone_id AND g.hour = p.hour
+"""
+
 _RANKED = """,
 r AS (SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY hour DESC) AS rn,
              count(*) OVER (PARTITION BY zone_id) AS n, max(hour) OVER (PARTITION BY zone_id) AS last_hour FROM s),
