@@ -106,9 +106,9 @@ class DemandForecaster:
         return f
 
 
-# A boosting task holds up to this many feature rows; small histories are spread over a few tasks.
-ROWS_PER_TRAINING_TASK = 500_000
-TRAINING_TASKS = 8
+# A boosting task holds up to this many feature rows: enough to outweigh the cost of starting it
+# several times for each tree.
+ROWS_PER_TRAINING_TASK = 50_000
 
 
 def training_rows(features: DataFrame, keys: Sequence[str] = ("zone_id",)) -> DataFrame:
@@ -119,7 +119,7 @@ def training_rows(features: DataFrame, keys: Sequence[str] = ("zone_id",)) -> Da
     count, so the same rows give the same model whatever plan produced them.
     """
     features = stored_once(features)
-    tasks = max(TRAINING_TASKS, -(-features.count() // ROWS_PER_TRAINING_TASK))
+    tasks = features.count() // ROWS_PER_TRAINING_TASK + 1
     return stored_once(features.repartition(tasks, *keys, "hour").sortWithinPartitions(*keys, "hour"))
 
 
