@@ -61,6 +61,14 @@ def test_changed_items_are_found(spark, make_docs, odd_docs):
     assert decontamination.without_contaminated(odd_docs, bench).count() == odd_docs.count()
 
 
+def test_texts_that_repeat_an_item_are_searched_stretch_by_stretch(spark, make_docs):
+    bench = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    docs = make_docs([(1, f"{CHANGED} " * 3000), (2, "so it goes. " * 50_000 + CHANGED)])
+    found = {r["doc_id"]: r for r in decontamination.contaminated(docs, bench).collect()}
+    assert set(found) == {1, 2}
+    assert found[1]["coverage"] == found[2]["coverage"] == 1.0 and found[2]["position"] == 150_000
+
+
 def test_items_with_words_put_in_are_found(spark, make_docs):
     bench = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     words = ITEM.split(" ")

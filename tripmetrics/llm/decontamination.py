@@ -7,6 +7,10 @@ in the item's order, with no more than a few words put in or left out between th
 if each name of the item has one counterpart throughout. Numbers and units may have
 several, because two of them can be equal in the item by chance.
 
+Hashes alone are searched first. Only texts that share enough windows with an item are
+then looked at word by word, stretch by stretch, so a text that repeats an item thousands
+of times costs no more per word than any other.
+
 Items too short for a template, or made up of placeholders almost wholly, are found by
 their exact words. In scripts written without spaces every character is a word.
 """
@@ -16,23 +20,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.stats import bounded_broadcast
+from tripmetrics.functions.stats import bounded_broadcast, small_enough
 from tripmetrics.llm.shingles import once, window_hashes
 from tripmetrics.llm.tables import read
 
 WINDOW = 5
 COVERAGE = 0.5
+STRETCH = 4
 LEAST_LITERALS = 2
 # Units of measure and currency that stand for one another in a re-parameterised question.
 UNITS = ["cents", "centimeters", "cm", "days", "dollars", "euros", "feet", "ft", "grams", "hours", "inches", "kg",
          "kilograms", "kilometers", "km", "kmh", "liters", "meters", "miles", "minutes", "ml", "mm", "months", "mph",
          "pounds", "seconds", "weeks", "yards", "years"]
 NAME_MARK = "\x01"
-# What stands between words, besides full stops and commas at a word's end.
-BREAKS = r"""[\s;:!?"'()\[\]{}<>|*#$%&\u3000-\u3002\u3008-\u3011\uff01\uff08\uff09\uff0c\uff1a\uff1b\uff1f]+"""
-# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+# Characters that end a sentence, and others that stand between words. Full stops and commas do at a word's end.
+ENDS = "!?:"
+BREAKS = ";\"'()[]{}<>|*#$%&\t\n\x0b\x0c\r\u3000\u3001\u3002\u300a\u300b\u300c\u300d\uff01\uff08\uff09\uff0c\uff1a\uff1b\uff1f"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, and a quick test for them.
 UNSPACED = (r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
             r"\x{20000}-\x{323af}]")
+FAR = r"[\u0e00-\x{323af}]"
 
 
 def words_of(text: Column) -> Column:
@@ -41,10 +48,26 @@ def words_of(text: Column) -> Column:
     Digits with separators between them stay one word. Each character of a script
     without spaces is a word.
     """
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $0 ")
-    marked = F.regexp_replace(spaced, r" (?=\p{Lu})(?<=[^.!?:] )", " " + NAME_MARK)
-    parts = F.transform(F.split(F.lower(marked), BREAKS), lambda w: F.rtrim(w, F.lit(".,")))
-    return F.filter(parts, lambda w: w != "")
+    body = F.coalesce(text, F.lit(""))
+    plain = (F.length(body) == F.octet_length(body)) | ~body.rlike(FAR)
+    body = F.when(plain, body).otherwise(F.regexp_replace(body, UNSPACED, " $0 "))
+    for end in ENDS:
+        body = F.replace(body, F.lit(end), F.lit(". "))
+    body = F.concat(F.translate(body, BREAKS, " " * len(BREAKS)), F.lit(" "))
+    # Commas at a word's end go, and full stops there (up to four) become one word of their own.
+    for old, new in ((", ", " "), ("..", "."), ("..", "."), (". ", " . ")):
+        body = F.replace(body, F.lit(old), F.lit(new))
+    parts = F.array_remove(F.split(body, " "), "")
+
+    def marked(tokens: Column) -> Column:
+        def word(token: Column, i: Column) -> Column:
+            first = F.substring(token, 1, 1)
+            name = ((F.lower(token) != token) & (F.lower(first) != first) & (i > 0)
+                    & (F.get(tokens, i - 1) != "."))
+            return F.when(name, F.concat(F.lit(NAME_MARK), F.lower(token))).otherwise(F.lower(token))
+        return F.transform(tokens, word)
+
+    return F.array_remove(once(parts, marked), ".")
 
 
 def slot(word: Column) -> Column:
@@ -54,27 +77,49 @@ def slot(word: Column) -> Column:
             .when(word.isin(UNITS), "<unit>"))
 
 
+def element_hashes(words: Column) -> Column:
+    """A hash for each word, and for each placeholder that of its type."""
+    return F.transform(words, lambda w: F.xxhash64(F.coalesce(slot(w), w)))
+
+
+def begins(hashes: Column, i: Column) -> Column:
+    """Whether element ``i`` is part of the template: all but placeholders that follow one of their type."""
+    held = [F.xxhash64(F.lit(kind)) for kind in ("<name>", "<number>", "<unit>")]
+    here = F.get(hashes, i)
+    return ~here.isin(held) | (i == 0) | (here != F.get(hashes, i - 1))
+
+
+def hashes_of_windows(template: Column, window: int) -> Column:
+    """One hash for every run of ``window`` elements of a template."""
+    starts = F.slice(template, F.lit(1), F.greatest(F.size(template) - window + 1, F.lit(0)))
+    return F.transform(starts, lambda h, i: F.xxhash64(h, *[F.get(template, i + k) for k in range(1, window)]))
+
+
+def window_search(rows: DataFrame, text: str, window: int = WINDOW) -> DataFrame:
+    """(text_key, hash) of every window of each text's template, with nothing else of the text."""
+    template = once(element_hashes(words_of(F.col(text))), lambda hashes: F.filter(hashes, lambda h, i: begins(hashes, i)))
+    # The key is hashed first, or it would be computed for every window. An outer explosion is used
+    # because Spark puts a filter for empty arrays below others, which would do all the work twice.
+    return (rows.select(F.xxhash64(text).alias("text_key"), once(template, lambda t: hashes_of_windows(t, window)).alias("all"))
+            .select("text_key", F.explode_outer("all").alias("hash")).where(F.col("hash").isNotNull()))
+
+
 def template_windows(rows: DataFrame, key: str, text: str, window: int = WINDOW) -> DataFrame:
-    """(``key``, text_key, words, starts, position, hash) of every window of each text's template.
+    """(``key``, text_key, position, hash, start, part) of every window of each text's template.
 
-    ``starts`` holds the place in ``words`` of each template element, which is the
-    first word where neighbouring placeholders of one type are taken together. Null
-    and empty texts, and templates shorter than a window, have none.
+    ``part`` holds the window's own words, the first one where neighbouring placeholders of one
+    type are taken together, and ``start`` the place of its first word in the text. Null and empty
+    texts, and templates shorter than a window, have none.
     """
-    def begins(hashes: Column) -> Column:
-        held = [F.xxhash64(F.lit(kind)) for kind in ("<name>", "<number>", "<unit>")]
-        places = F.transform(hashes, lambda h, i: i)
-        return F.filter(places, lambda i: ~F.get(hashes, i).isin(held) | (i == 0)
-                        | (F.get(hashes, i) != F.get(hashes, i - 1)))
-
-    # ``once`` keeps the hashes from being computed anew for every word.
-    template = once(F.col("hashes"), lambda h: F.transform("starts", lambda i: F.get(h, i)))
+    starts = once(F.col("hashes"), lambda hashes: F.filter(F.transform(hashes, lambda h, i: i), lambda i: begins(hashes, i)))
+    places = F.transform(hashes_of_windows(F.col("template"), window), lambda h, i: F.struct(
+        i.alias("position"), h.alias("hash"), F.get("starts", i).alias("start"),
+        F.transform(F.slice("starts", i + 1, F.lit(window)), lambda j: F.get("words", j)).alias("part")))
     return (rows.select(key, F.xxhash64(text).alias("text_key"), words_of(F.col(text)).alias("words"))
-            .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(F.coalesce(slot(w), w))))
-            .withColumn("starts", once(F.col("hashes"), begins))
-            # Windows are hashed before they are exploded, so that words are copied for joined windows only.
-            .withColumn("hashes", window_hashes(template, window))
-            .select(key, "text_key", "words", "starts", F.posexplode("hashes").alias("position", "hash")))
+            .withColumn("hashes", element_hashes(F.col("words")))
+            .withColumn("starts", starts)
+            .withColumn("template", F.transform("starts", lambda i: F.get("hashes", i)))
+            .select(key, "text_key", F.inline_outer(places)).where(F.col("hash").isNotNull()))
 
 
 def runs_of(hits: Column) -> Column:
@@ -167,31 +212,45 @@ def exact_copies(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
             .select("doc_id", "item_id", "position", F.lit(1.0).alias("coverage"), F.lit(0).alias("changed_slots")))
 
 
+def suspects(docs: DataFrame, items: DataFrame, least: Column, window: int) -> DataFrame:
+    """``docs`` (with ``text_key``) whose text shares at least ``least`` different windows with one item.
+
+    If these are too many to send their keys to all tasks, every document is a suspect: the
+    closer look then takes longer, but texts are never moved between tasks.
+    """
+    shared = (window_search(docs, "text", window).join(items.select("item_id", "item_position", "hash", "windows"), "hash")
+              .groupBy("text_key", "item_id", "windows").agg(F.count_distinct("item_position").alias("n"))
+              .where(F.col("n") >= least).select(F.col("text_key").alias("__key")).distinct())
+    keys, small = small_enough(shared)
+    return docs.join(F.broadcast(keys), F.xxhash64("text") == F.col("__key"), "left_semi") if small else docs
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
     """One row per document and benchmark item that it holds: doc_id, item_id, position, coverage, changed_slots.
 
-    ``coverage`` is the share of the item's windows found in order; ``position`` is
-    the word at which the item starts. Of several places the best is given, the
-    first among equals. Repeated documents count once. Windows need ``LEAST_LITERALS``
-    ordinary words at least; items without such a window are found by ``exact_copies``.
+    ``coverage`` is the share of the item's windows found in order, within a stretch of at most
+    ``STRETCH`` times the item's windows; ``position`` is the word at which the item starts. Of
+    several places the best is given, the first among equals. Repeated documents count once. Windows
+    need ``LEAST_LITERALS`` ordinary words at least; items without such a window are found by ``exact_copies``.
     """
-    part = F.transform(F.slice("starts", F.col("position") + 1, F.lit(window)), lambda i: F.get("words", i))
-    start = F.get("starts", F.col("position"))
     items = (template_windows(benchmark.where(F.col("item_id").isNotNull()), "item_id", "text", window)
-             .select("item_id", F.col("position").alias("item_position"), "hash", part.alias("item_words"),
-                     start.alias("item_start"))
+             .select("item_id", F.col("position").alias("item_position"), "hash", F.col("part").alias("item_words"),
+                     F.col("start").alias("item_start"))
              .where(F.size(F.filter("item_words", lambda w: slot(w).isNull())) >= LEAST_LITERALS)
              .dropDuplicates(["item_id", "item_position"]))
     total = items.groupBy("item_id").agg(F.count("*").cast("int").alias("windows"))
     items = bounded_broadcast(items.join(total, "item_id"))
-    values = F.filter(F.arrays_zip("item_words", "doc_words"), lambda p: slot(p["item_words"]).isNotNull())
+    values = F.filter(F.arrays_zip("item_words", F.col("part").alias("doc_words")), lambda p: slot(p["item_words"]).isNotNull())
     hit = F.struct((F.col("position") - F.col("item_position")).alias("shift"), "item_position",
                    (F.col("start") - F.col("item_start")).alias("start"), values.alias("values"))
     least = F.ceil(F.col("windows") * coverage).cast("int")
     distinct = F.size(F.array_distinct(F.transform("hits", lambda h: h["item_position"])))
-    found = (template_windows(docs, "doc_id", "text", window).join(items, "hash")
-             .select("*", part.alias("doc_words"), start.alias("start"))
-             .groupBy("doc_id", "text_key", "item_id", "windows").agg(F.sort_array(F.collect_set(hit)).alias("hits"))
+    # Two neighbouring stretches are searched together, so whatever fits into one is found whole.
+    stretch = F.floor(F.col("position") / (STRETCH * F.col("windows")))
+    found = (template_windows(suspects(docs, items, least, window), "doc_id", "text", window).join(items, "hash")
+             .withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+             .groupBy("doc_id", "text_key", "item_id", "windows", "stretch")
+             .agg(F.sort_array(F.collect_set(hit)).alias("hits"))
              .where(distinct >= least)
              .withColumn("runs", runs_of(F.col("hits")))
              .withColumn("chain", F.explode(chains_of(F.col("runs"), F.col("windows"), least)))
