@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -155,3 +156,26 @@ def test_pieces_equal_the_library_and_read_back(make_docs, odd_docs):
             assert r["decoded"] == r["text"]
             if r["text"] and not re.fullmatch("x+", r["text"]):
                 assert r["ids"] == model.encode(r["text"])
+
+
+def test_the_network_adds_secrets_that_no_pattern_knows(spark, make_docs):
+    # Made-up credentials: a third follow the patterns, the last ones do not.
+    def made(i, n):
+        return hashlib.sha256(f"made up {i}".encode()).hexdigest()[:n].replace("a", "Q").replace("b", "Zk").replace("1", "w")
+
+    docs = make_docs([(i, f"note {i} " + (f"token: {made(i, 30)} kept" if i % 3 == 0 else f"paid {i * 7919**4 % 10**16:016d} to shop-number-{i:04d}-north"))
+                      for i in range(900)])
+    network = secrets.fit(secrets.labelled_findings(docs))
+    unknown = [f"ghp_{made(1, 36)}", f"sk_live_{made(2, 24)}", f"Authorization: Bearer {made(3, 40)}", f"pwd={made(4, 20)}"]
+    plain = ["call 4929000011112222 today", "see room-number-0012-north-wing", "ordered 2024010112304500 in all"]
+    for text in unknown:
+        assert [kind for _, _, kind in secrets.findings(f"use {text} here", network)] == ["network"], text
+    for text in plain:
+        assert secrets.findings(text, network) == [], text
+
+
+def test_no_candidates_and_many_findings(spark, make_docs):
+    assert secrets.fit(secrets.labelled_findings(make_docs([(1, "two"), (2, "short texts")]))) is None
+    assert secrets.fit(secrets.labelled_findings(make_docs([(1, "x")]).limit(0))) is None
+    many = "token=abcdefgh12345678 number-1234567890123456 " * 20_000  # made up
+    assert len(secrets.findings(many, None)) == 20_000

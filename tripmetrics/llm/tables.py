@@ -14,7 +14,7 @@ from tripmetrics.sources.tables import table_path
 
 
 BATCH_ROWS = 1000
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
