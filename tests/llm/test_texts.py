@@ -163,8 +163,14 @@ def test_the_network_adds_secrets_that_no_pattern_knows(spark, make_docs):
     def made(i, n):
         return hashlib.sha256(f"made up {i}".encode()).hexdigest()[:n].replace("a", "Q").replace("b", "Zk").replace("1", "w")
 
-    docs = make_docs([(i, f"note {i} " + (f"token: {made(i, 30)} kept" if i % 3 == 0 else f"paid {i * 7919**4 % 10**16:016d} to shop-number-{i:04d}-north"))
-                      for i in range(900)])
+    words = ["paid", "ring", "to", "all", "see", "we", "order", "shop", "and", "then", "at", "noon"]
+
+    def note(i):
+        near = [words[i * k % 12] for k in (1, 5, 7, 11)]
+        token = f"token: {made(i, 30)}" if i % 3 == 0 else f"{i * 7919**4 % 10**16:016d}" if i % 3 == 1 else f"shop-number-{i:04d}-north"
+        return " ".join([*near[:2], token, *near[2:]])
+
+    docs = make_docs([(i, note(i)) for i in range(1500)])
     network = secrets.fit(secrets.labelled_findings(docs))
     unknown = [f"ghp_{made(1, 36)}", f"sk_live_{made(2, 24)}", f"Authorization: Bearer {made(3, 40)}", f"pwd={made(4, 20)}"]
     plain = ["call 4929000011112222 today", "see room-number-0012-north-wing", "ordered 2024010112304500 in all"]

@@ -35,6 +35,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_B
     for start, end in zip(edges, edges[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()  # workers live on, and would keep the largest slice's memory
 
 
 def mix(values: np.ndarray) -> np.ndarray:
