@@ -4,7 +4,7 @@
 
 ``<module>`` is one of the ``tripmetrics.plans`` modules (``demand_reports``,
 ``operations_reports``, ``context_reports``, ``spatial_reports``,
-``forecast_jobs``, ``storage_jobs``, ``stream_jobs``); ``python -m tripmetrics --list`` prints the jobs.
+``insight_reports``, ``forecast_jobs``, ``storage_jobs``, ``stream_jobs``); ``python -m tripmetrics --list`` prints the jobs.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ import sys
 
 from tripmetrics.session import build_session
 
-MODULES = ["demand_reports", "operations_reports", "context_reports", "spatial_reports", "forecast_jobs",
-           "storage_jobs", "stream_jobs"]
+MODULES = ["demand_reports", "operations_reports", "context_reports", "spatial_reports", "insight_reports",
+           "forecast_jobs", "storage_jobs", "stream_jobs"]
 
 
 def jobs() -> dict[str, object]:
