@@ -49,6 +49,13 @@ def test_next_row_across_ranges(spark):
     assert got == {k: str((k + 5) % 500) for k in range(0, 500, 5)}
 
 
+def test_next_row_of_ids_too_large_for_a_double(spark):
+    ids = [None, 3, *(2**60 + i for i in range(0, 3000, 7))]
+    rows = spark.createDataFrame([(i, str(i)) for i in ids], "k long, v string")
+    got = {r["k"]: r["next_v"] for r in fingerprints.with_next(rows, "k", ["v"], rows_per_range=50).collect()}
+    assert got == {k: str(following) for k, following in zip(ids, [*ids[1:], ids[0]])}
+
+
 def test_changed_items_are_found(spark, make_docs, odd_docs):
     bench = spark.createDataFrame([(1, ITEM), (2, None), (3, "too short")], "item_id long, text string")
     filler = "Some ordinary words stand here before anything else happens at all. "

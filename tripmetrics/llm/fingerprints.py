@@ -66,13 +66,14 @@ def with_next(docs: DataFrame, key: str, columns: list[str], rows_per_range: int
     is needed and every row moves once. Null keys come first; rows that repeat a key
     follow each other by the hash of their columns.
     """
-    at = F.coalesce(F.col(key).cast("double"), F.lit(-1e300))
-    rows = docs.select(key, *columns).withColumn("__at", at)
+    # Ranges go by a rounded key, the order inside them by the key itself: large ids differ by less than rounding.
+    rows = docs.select(key, *columns).withColumns({
+        "__near": F.coalesce(F.col(key).cast("double"), F.lit(-1e300)), "__at": F.struct(F.col(key).alias("key"))})
     ranges = max(1, rows.count() // rows_per_range)
-    cuts = rows.agg(F.percentile_approx("__at", [i / ranges for i in range(1, ranges)] or [0.5], 20 * ranges)).first()[0]
+    cuts = rows.agg(F.percentile_approx("__near", [i / ranges for i in range(1, ranges)] or [0.5], 20 * ranges)).first()[0]
     splits = [float("-inf"), *sorted(set(cuts or [])), float("inf")]
     dealt = Bucketizer(splits=splits if len(splits) > 2 else [float("-inf"), 0.0, float("inf")],
-                       inputCol="__at", outputCol="__range").transform(rows)
+                       inputCol="__near", outputCol="__range").transform(rows)
     around = Window.orderBy("__range")
     # One row per range: its first key, and the range before it (the last one before the first).
     firsts = (dealt.groupBy("__range").agg(F.min("__at").alias("__at"))
