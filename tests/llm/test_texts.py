@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 
 import pytest
 
@@ -141,11 +142,28 @@ def test_secrets_are_scanned_and_redacted(spark, make_docs, odd_docs):
     ("<div>a</div><div hidden>b</div><p style='display: none'>c</p><script>d('</p>')</script>e", "a\ne"),
     ("<pre>x\n  y</pre>", "x\n  y"),
     ("<div>" * 5000 + "deep", "deep"),
+    ("<html><head><title>no</title><p>Hello", "Hello"),
+    ("<head><meta charset=utf-8> Hello", "Hello"),
+    ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> <span aria-hidden=true>holds</span>", "so x=2 holds"),
+    ("Size <select><option>S<option selected>M<option>L</select>now", "Size M now"),
+    ("<select><option>S<option>M</select>", "S"),
+    ("<select multiple><option>S<option>M</select>", "S, M"),
+    ("<pre>" + "<b>" * 20 + "x\n  y</pre>", "x\n  y"),
+    (f"<table><tr><td>{'long ' * 20}<td>b<tr><td>a<td>c</table>", f"{' '.join(['long'] * 20)}\n   b\na  c"),
 ])
 def test_visible_text(html, text):
     assert html_text.visible_text(html) == text
 
 
+def test_unclosed_tags_take_linear_time_and_lose_no_text():
+    began = time.process_time()
+    for tags in ("<b>", "<p><button>", "<table><tr><td>", "<select><option>", "<ul><li>"):
+        html = tags * 20_000 + "".join(f"<div>{i}" for i in range(20_000)) + "</i>" * 20_000
+        found = html_text.visible_text(html)
+        assert [w for w in found.split() if w.isdigit()] == [str(i) for i in range(20_000)]
+    assert time.process_time() - began < 30
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names the folder of piece models")
 def test_pieces_equal_the_library_and_read_back(make_docs, odd_docs):
     from sentencepiece import SentencePieceProcessor
