@@ -8,6 +8,7 @@ few vector operations whatever the length of a document.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -35,7 +36,15 @@ def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_B
     for start, end in zip(edges, edges[1:]):
         if end > start:
             yield batch.slice(start, end - start)
-            pa.default_memory_pool().release_unused()  # workers live on, and would keep the largest slice's memory
+            give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers live on, and would keep the largest slice's memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # NumPy's arrays come from the C library
+    if trim is not None:
+        trim(0)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
