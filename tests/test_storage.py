@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmetrics.operators import quality as Q
 from tripmetrics.plans import storage_jobs as S
 from tripmetrics.sources import loaders as L
-from tripmetrics.sources.schemas import TRIPS, ZONES
+from tripmetrics.sources.schemas import CANCELLATIONS, TRIPS, ZONES
 
 UTC = dt.timezone.utc
 
@@ -70,6 +71,20 @@ def test_upsert_replaces_and_adds_and_is_repeat_safe(spark, small_trips, scratch
     assert first.exceptAll(second).count() == 0
 
 
+def test_upsert_moves_trips_between_months(spark, small_trips, scratch_dir):
+    table = os.path.join(scratch_dir, "trips")
+    L.write_monthly(L.conform_trips(small_trips), table, ["zone_id"])
+    # t1 was January's only trip; t2 loses its request time.
+    moved = small_trips.where(F.col("trip_id").isin("t1", "t2")).withColumn(
+        "request_time", F.when(F.col("trip_id") == "t1", F.lit(dt.datetime(2024, 2, 1, 0, 30, tzinfo=UTC))))
+    L.merge_trip_batch_into(spark, table, moved)
+    months = {r.trip_id[:2]: r.month for r in L.merge_trip_batch_into(spark, table, moved).collect()}
+    assert months == {"t1": "2024-02", "t2": None, "t3": "2024-02", "t4": "2024-03"}
+    back = L.merge_trip_batch_into(spark, table, small_trips)
+    assert sorted((r.trip_id[:2], r.month) for r in back.collect()) == [
+        ("t1", "2024-01"), ("t2", "2024-02"), ("t3", "2024-02"), ("t4", "2024-03")]
+
+
 def test_quality_rules_count_each_violation(spark, small_trips, small_zones):
     report = {(r.table_name, r.rule, r.column_name): r.violations
               for r in Q.check_constraints({"trips": small_trips, "zones": small_zones}).collect()}
@@ -81,6 +96,24 @@ def test_quality_rules_count_each_violation(spark, small_trips, small_zones):
     assert report[("zones", "primary_key", "zone_id")] == 0
 
 
+def test_quality_rules_scan_each_table_once(spark, small_trips, small_zones, scratch_dir):
+    cancelled = spark.createDataFrame([(trip_id, None, by, None, None, None) for trip_id, by in
+                                       [("t3", "rider"), ("t9", "nobody"), ("t9", "rider"), (None, None)]], CANCELLATIONS)
+    tables = {}
+    for name, rows in (("trips", small_trips), ("zones", small_zones), ("cancellations", cancelled)):
+        rows.write.parquet(os.path.join(scratch_dir, name))
+        tables[name] = spark.read.parquet(os.path.join(scratch_dir, name))
+    report = Q.check_constraints(tables)
+    counts = {(r.table_name, r.rule, r.column_name): r.violations for r in report.collect()}
+    assert counts["cancellations", "foreign_key", "trip_id"] == 2
+    assert counts["cancellations", "primary_key", "trip_id"] == 1
+    assert counts["cancellations", "not_null", "cancel_time"] == 4
+    assert counts["cancellations", "allowed_values", "cancelled_by"] == 1
+    # Trips are read once for their own rules and once for the ids that cancellations refer to.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[", plan)) == len(tables) + 1
+
+
 def test_quarantine_covers_each_trip_once(spark, small_trips, small_zones):
     clean, bad = Q.quarantine_trips(small_trips, small_zones)
     reasons = {r.trip_id: r.reasons for r in bad.collect()}

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmetrics.functions.columns import count_where
 from tripmetrics.functions.stats import bounded_broadcast
 from tripmetrics.operators.base import once
 
@@ -59,70 +60,54 @@ ZONE_REFERENCES = ["trips", "drivers", "surge_events", "venue_events"]
 ZONES_MAX_ROWS = 1_000_000
 
 
-def _rule_counts(df: DataFrame, table: str) -> DataFrame:
-    """Not-null, length and allowed-value violations of one table in a single aggregate pass."""
-    rules: list[tuple[str, str, Column]] = []
-    for c in NOT_NULL.get(table, []):
-        rules.append(("not_null", c, F.col(c).isNull()))
-    for c, n in MAX_LENGTH.get(table, {}).items():
-        rules.append(("max_length", c, F.char_length(c) > n))
-    for c, values in ALLOWED_VALUES.get(table, {}).items():
-        rules.append(("allowed_values", c, ~F.col(c).isin(values)))
-    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}") for i, (_, _, cond) in
-                      enumerate(rules)])
-    stack = ", ".join(f"'{rule}', '{col}', r{i}" for i, (rule, col, _) in enumerate(rules))
-    return counts.selectExpr(f"stack({len(rules)}, {stack}) AS (rule, column_name, violations)").select(
-        F.lit(table).alias("table_name"), "rule", "column_name", F.col("violations").cast("long"))
-
-
-def _primary_key(df: DataFrame, table: str) -> DataFrame:
-    keys = PRIMARY_KEYS[table]
-    full = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    per_key = full.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
-        F.lit(",".join(keys)).alias("column_name"), "violations")
-
-
-def _foreign_key(df: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows whose non-null ``column`` is absent from the parent's ``parent_column``.
-
-    Child keys are counted first (a partial aggregate), so repeated keys reach
-    the anti join as one row with its count.
+def _rules(table: str) -> list[tuple[str, str, Column]]:
+    """(rule, column, violated) of the rules that one row alone can break."""
+    return [*[("not_null", c, F.col(c).isNull()) for c in NOT_NULL[table]],
+            *[("max_length", c, F.char_length(c) > n) for c, n in MAX_LENGTH.get(table, {}).items()],
+            *[("allowed_values", c, ~F.col(c).isin(values)) for c, values in ALLOWED_VALUES.get(table, {}).items()]]
+
+
+def _violations(df: DataFrame, table: str, zone_ids: DataFrame | None, trip_ids: DataFrame | None) -> DataFrame:
+    """All violations of one table from one scan of it.
+
+    Rows are counted per primary key, and each key carries the violations of its rows.
+    ``zone_ids`` (``__zone``) and ``trip_ids`` (``__trip``) hold the distinct ids that may be referred to.
     """
-    ids = parent.select(F.col(parent_column).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-    keys = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__rows"))
-    missing = keys.join(ids, F.col(column) == F.col("__ref"), "left_anti")
-    return missing.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(column).alias("column_name"),
-        "violations")
+    rules, keys = _rules(table), PRIMARY_KEYS[table]
+    if zone_ids is not None and table in ZONE_REFERENCES:
+        df = df.join(zone_ids, F.col("zone_id") == F.col("__zone"), "left")
+        rules.append(("foreign_key", "zone_id", F.col("zone_id").isNotNull() & F.col("__zone").isNull()))
+    broken = [f"__broken{i}" for i in range(len(rules))]
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"),
+                                    *[count_where(cond).alias(b) for b, (_, _, cond) in zip(broken, rules)])
+    named = [(rule, column, F.sum(b)) for b, (rule, column, _) in zip(broken, rules)]
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    named.append(("primary_key", ",".join(keys), F.sum(F.when(complete, F.col("__rows") - 1))))
+    if trip_ids is not None and table == "cancellations":
+        # Both sides are already grouped by trip, so the join needs no further shuffle.
+        per_key = per_key.join(trip_ids, F.col("trip_id") == F.col("__trip"), "left")
+        unknown = F.col("trip_id").isNotNull() & F.col("__trip").isNull()
+        named.append(("foreign_key", "trip_id", F.sum(F.when(unknown, F.col("__rows")))))
+    report = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                                F.coalesce(total, F.lit(0)).cast("long").alias("violations"))
+                       for rule, column, total in named])
+    return per_key.agg(report.alias("report")).select(F.lit(table).alias("table_name"), F.inline("report"))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, rule, column) with its violation count, zero counts included.
 
     ``tables`` maps table names to DataFrames; tables that are absent are skipped.
-    Zone references are checked against a broadcast of the (size-checked) zone
-    ids; cancellation references against the trip ids by a shuffled anti join.
+    Each table is scanned once, apart from the ids that others refer to: zone ids are
+    broadcast after a size check, trip ids joined by a shuffle.
     """
-    parts = []
-    zone_ids = None
+    zone_ids = trip_ids = None
     if "zones" in tables and any(n in tables for n in ZONE_REFERENCES):
-        zone_ids = bounded_broadcast(tables["zones"].select("zone_id").where(F.col("zone_id").isNotNull())
-                                     .distinct(), ZONES_MAX_ROWS)
-    for name in NOT_NULL:
-        if name not in tables:
-            continue
-        df = tables[name]
-        parts += [_rule_counts(df, name), _primary_key(df, name)]
-        if name in ZONE_REFERENCES and zone_ids is not None:
-            parts.append(_foreign_key(df, name, "zone_id", zone_ids, "zone_id"))
-        if name == "cancellations" and "trips" in tables:
-            parts.append(_foreign_key(df, name, "trip_id", tables["trips"], "trip_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        zone_ids = bounded_broadcast(tables["zones"].select(F.col("zone_id").alias("__zone"))
+                                     .where(F.col("__zone").isNotNull()).distinct(), ZONES_MAX_ROWS)
+    if "trips" in tables and "cancellations" in tables:
+        trip_ids = tables["trips"].select(F.col("trip_id").alias("__trip")).where(F.col("__trip").isNotNull()).distinct()
+    return reduce(DataFrame.unionByName, [_violations(tables[n], n, zone_ids, trip_ids) for n in NOT_NULL if n in tables])
 
 
 def trip_violations(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -133,14 +133,22 @@ def merge_trip_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_trip_batch_into(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
     """Apply ``merge_trip_batch`` to a stored month-partitioned trips table, rewriting only touched months.
 
-    A trip keeps its request month, so only the months of the batch's trips can change.
+    Those are the months of the batch's trips and the months in which the same trips are
+    stored so far: a corrected request time can move a trip to another month. A month
+    that loses its last trip stays as an empty partition. If a run breaks off between
+    its writes, applying the batch again completes it.
     """
     stored = spark.read.parquet(table_path)
-    incoming = conform_trips(batch)
-    months = [r[0] for r in incoming.select("month").distinct().collect()]
-    touched = stored.where(F.col("month").isin(months)).select(*TRIP_COLUMNS)
+    incoming = stored_once(conform_trips(batch))
+    before = stored.select("trip_id", "month").join(incoming.select("trip_id"), "trip_id", "left_semi").select("month")
+    months = {r[0] for r in incoming.select("month").union(before).distinct().collect()}
+    in_months = F.coalesce(F.col("month").isin([m for m in months if m is not None]), F.lit(None in months))
+    touched = stored.where(in_months).select(*TRIP_COLUMNS)
     merged = conform_trips(merge_trip_batch(touched, incoming.select(*TRIP_COLUMNS)), deduplicated=True)
     # The months being rewritten are also being read: cut the lineage with a reliable checkpoint first.
     merged = stored_once(merged)
     write_monthly(merged, table_path, ["zone_id", "request_time"])
+    for month in months - {r[0] for r in merged.select("month").distinct().collect()}:
+        folder = f"{table_path}/month={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
+        merged.drop("month").limit(0).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(table_path)
