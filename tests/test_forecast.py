@@ -204,6 +204,26 @@ def test_boosted_trees_tell_missing_values_from_average_ones(spark):
     assert [tuple(r) for r in model.feature_importance(spark).collect()] == [("reading", 1.0)]
 
 
+def test_trees_do_not_depend_on_how_rows_are_spread(spark, monkeypatch):
+    """Boosting inside one task and level by level over many blocks grows the same trees, at no job per tree in one task."""
+    from tripmetrics.operators import boosting
+
+    rows = M.training_rows(FC.build_features(planted(spark, hours=24 * 12, noise=1.0)))
+    spark.sparkContext.setJobGroup("one task", "")
+    one = M.DemandForecaster(maxIter=12).fit(rows).trees
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one task")) < 12
+    spark.sparkContext.setJobGroup("blocks", "")
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 100)
+    assert M.DemandForecaster(maxIter=12).fit(rows).trees == one and len(one) == 12
+
+
+def test_steps_ahead_keep_the_number_of_partitions(spark):
+    series = planted(spark, hours=24 * 9)
+    model = M.DemandForecaster(maxIter=2).fit(FC.build_features(series))
+    few, many = (M.forecast_ahead(model, series, ["zone_id"], steps).rdd.getNumPartitions() for steps in (1, 4))
+    assert many <= few
+
+
 def test_rain_that_drives_demand_is_used(spark):
     from tripmetrics.operators.context import series_with_context
 

@@ -1,8 +1,7 @@
 """Trained demand models: boosted trees on the demand features and an additive trend-season model.
 
-The boosted-tree model is one distributed MLlib pipeline over every zone's
-feature rows (the zone is a label, not a feature); it is saved and reloaded
-with MLlib's own persistence. The additive model is fitted per series in
+The boosted-tree model is fitted over every zone's feature rows at once (the zone
+is a label, not a feature); its trees are saved as a table. The additive model is fitted per series in
 Python workers, in parallel across series, from a design matrix of trend
 hinges and Fourier terms.
 """
@@ -15,108 +14,77 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmetrics.operators.boosting import TREES, fit_trees, tree_values
 from tripmetrics.operators.forecast import FEATURES, Forecaster, build_features, spread_series
 from tripmetrics.session import stored_once
 
 # Boosting settings: 500 trees at rate 0.05, depth 5 (at most 32 leaves), 10 rows per
 # leaf, 80% row and feature sampling, seed 42.
 GBT_PARAMS = dict(maxIter=500, stepSize=0.05, maxDepth=5, minInstancesPerNode=10, subsamplingRate=0.8,
-                  featureSubsetStrategy="0.8", seed=42, maxBins=64, cacheNodeIds=False, checkpointInterval=50)
+                  featureSubsetStrategy="0.8", seed=42, maxBins=64)
 
 
 class DemandForecaster:
     """Boosted regression trees on the 17 demand features.
 
-    Trees take no missing values, so a feature that lacks some in training (the 168-row lags
-    early in a series, hours without a weather reading) is filled with its training mean and
-    gets a companion that says where it was missing: a split on it tells a missing value from
-    an average one. Both steps are part of the saved pipeline. Predictions are clipped at 0.
+    A feature may be missing (the 168-row lags early in a series, hours without a weather
+    reading): missing values have a bin of their own, so a split can tell them from all others.
+    The fitted trees are kept as rows of a table. Predictions are clipped at 0.
     """
 
     def __init__(self, features: Sequence[str] = tuple(FEATURES), target: str = "demand", **params):
         self.features = list(features)
         self.target = target
         self.params = {**GBT_PARAMS, **params}
-        self.model: PipelineModel | None = None
-
-    def _stages(self, absent: Sequence[str], partial: Sequence[str]):
-        known = [c for c in self.features if c not in absent]
-        derived = [*[f"coalesce(__d_{c}, 0.0D) AS __f_{c}" for c in absent],
-                   *[f"CASE WHEN __d_{c} IS NULL THEN 1.0D ELSE 0.0D END AS __m_{c}" for c in partial]]
-        return [
-            SQLTransformer(statement=f"SELECT {', '.join(['*', *derived])} FROM __THIS__"),
-            Imputer(inputCols=[f"__d_{c}" for c in known], outputCols=[f"__f_{c}" for c in known], strategy="mean"),
-            VectorAssembler(inputCols=[*[f"__f_{c}" for c in self.features], *[f"__m_{c}" for c in partial]],
-                            outputCol="__features", handleInvalid="keep"),
-            GBTRegressor(featuresCol="__features", labelCol="__label", predictionCol="__prediction", **self.params),
-        ]
-
-    def _prepare(self, df: DataFrame) -> DataFrame:
-        cols = {f"__d_{c}": F.col(c).cast("double") for c in self.features}
-        if self.target in df.columns:
-            cols["__label"] = F.col(self.target).cast("double")
-        return df.withColumns(cols)
+        self.trees: list[dict] | None = None
+
+    def _fitted(self) -> list[dict]:
+        if self.trees is None:
+            raise RuntimeError("the forecaster is not fitted")
+        return self.trees
 
     def fit(self, df: DataFrame) -> "DemandForecaster":
-        train = self._prepare(df).where(F.col("__label").isNotNull())
-        counts = train.agg(F.count("*").alias("__rows"), *[F.count(f"__d_{c}").alias(c) for c in self.features]).first()
-        # A short history has no value at all for the longest lags; those features count as 0.
-        absent = [c for c in self.features if not counts[c]]
-        partial = [c for c in self.features if 0 < counts[c] < counts["__rows"]]
-        self.model = Pipeline(stages=self._stages(absent, partial)).fit(train)
+        self.trees = fit_trees(df, self.features, self.target, self.params)
         return self
 
     def predict(self, df: DataFrame) -> DataFrame:
         """``df`` with ``yhat`` = the clipped prediction."""
-        if self.model is None:
-            raise RuntimeError("the forecaster is not fitted")
-        scored = self.model.transform(self._prepare(df))
-        drop = [c for c in scored.columns if c.startswith("__")]
-        return scored.withColumn("yhat", F.greatest(F.col("__prediction"), F.lit(0.0))).drop(*drop)
+        return df.withColumn("yhat", F.greatest(tree_values(self._fitted(), [F.col(c) for c in self.features]), F.lit(0.0)))
 
     def feature_importance(self, spark) -> DataFrame:
-        """``(feature, importance)`` sorted descending; normalized gain, 0 for unused features.
-
-        What the trees gain from knowing where a feature is missing counts for that feature.
-        """
-        if self.model is None:
-            raise RuntimeError("the forecaster is not fitted")
-        gains = dict.fromkeys(self.features, 0.0)
-        for column, gain in zip(self.model.stages[-2].getInputCols(), self.model.stages[-1].featureImportances.toArray()):
-            gains[column[len("__f_"):]] += float(gain)
-        schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
-        return spark.createDataFrame(list(gains.items()), schema).orderBy(F.col("importance").desc(), "feature")
+        """``(feature, importance)`` sorted descending; normalized gain, 0 for unused features."""
+        gains = np.zeros(len(self.features))
+        for tree in self._fitted():
+            np.add.at(gains, tree["feature"], tree["gain"])
+        shares = (gains / (gains.sum() or 1.0)).tolist()
+        return spark.createDataFrame(list(zip(self.features, shares)), "feature string, importance double").orderBy(
+            F.col("importance").desc(), "feature")
 
     def save(self, path: str) -> None:
-        if self.model is None:
-            raise RuntimeError("the forecaster is not fitted")
-        self.model.write().overwrite().save(path)
+        trees = SparkSession.active().createDataFrame(self._fitted(), TREES)
+        trees.coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, path: str, features: Sequence[str] = tuple(FEATURES), target: str = "demand") -> "DemandForecaster":
         f = cls(features, target)
-        f.model = PipelineModel.load(path)
+        f.trees = [row.asDict() for row in SparkSession.active().read.parquet(path).orderBy("tree").collect()]
         return f
 
 
-# A boosting task holds up to this many feature rows: enough to outweigh the cost of starting it
-# several times for each tree.
+# Stored feature rows per partition.
 ROWS_PER_TRAINING_TASK = 50_000
 
 
 def training_rows(features: DataFrame, keys: Sequence[str] = ("zone_id",)) -> DataFrame:
     """``features`` stored in an order that the data alone decide.
 
-    The seeded row sampling of the boosting depends on which rows share a task, and in what
-    order. Rows are spread by key and hour over a number of tasks that follows from their
-    count, so the same rows give the same model whatever plan produced them.
+    The approximate quantiles that bound the boosting's bins depend on which rows share a task,
+    and in what order. Rows are spread by key and hour over a number of tasks that follows from
+    their count, so the same rows give the same model whatever plan produced them.
     """
     features = stored_once(features)
     tasks = features.count() // ROWS_PER_TRAINING_TASK + 1
@@ -134,13 +102,14 @@ def forecast_ahead(model: DemandForecaster, history: DataFrame, keys: Sequence[s
     keys = list(keys)
     latest = Window.partitionBy(*keys).orderBy(F.col("hour").desc())
     known = stored_once(history.select(*keys, "hour", F.col(target).cast("double").alias(target), F.lit(0).alias("step"))
-                        .withColumn("__r", F.row_number().over(latest)).where(F.col("__r") <= 168).drop("__r"))
+                        .withColumn("__r", F.row_number().over(latest)).where(F.col("__r") <= 168).drop("__r").repartition(*keys))
     for step in range(1, horizon + 1):
         following = known.groupBy(*keys).agg((F.max("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour")).withColumn(
             target, F.lit(None).cast("double"))
         rows = build_features(known.drop("step").unionByName(following), keys, target).where(F.col(target).isNull())
         ahead = model.predict(rows).select(*keys, "hour", F.col("yhat").alias(target), F.lit(step).alias("step"))
-        known = stored_once(known.unionByName(ahead))
+        # Dealt anew, as a union keeps the partitions of both sides and their number would grow with every step.
+        known = stored_once(known.unionByName(ahead).repartition(*keys))
     return known.where(F.col("step") > 0).select(*keys, "hour", F.col(target).alias("yhat"))
 
 
