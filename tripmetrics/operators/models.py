@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,9 +50,13 @@ class DemandForecaster:
         self.trees = fit_trees(df, self.features, self.target, self.params)
         return self
 
+    def forecast(self) -> Column:
+        """The clipped prediction from the feature columns."""
+        return F.greatest(tree_values(self._fitted(), [F.col(c) for c in self.features]), F.lit(0.0))
+
     def predict(self, df: DataFrame) -> DataFrame:
         """``df`` with ``yhat`` = the clipped prediction."""
-        return df.withColumn("yhat", F.greatest(tree_values(self._fitted(), [F.col(c) for c in self.features]), F.lit(0.0)))
+        return df.withColumn("yhat", self.forecast())
 
     def feature_importance(self, spark) -> DataFrame:
         """``(feature, importance)`` sorted descending; normalized gain, 0 for unused features."""
@@ -91,7 +94,7 @@ def training_rows(features: DataFrame, keys: Sequence[str] = ("zone_id",)) -> Da
     return stored_once(features.repartition(tasks, *keys, "hour").sortWithinPartitions(*keys, "hour"))
 
 
-def forecast_ahead(model: DemandForecaster, history: DataFrame, keys: Sequence[str], horizon: int = 24,
+def forecast_ahead(model: DemandForecaster | FoldForecasters, history: DataFrame, keys: Sequence[str], horizon: int = 24,
                    target: str = "demand") -> DataFrame:
     """The next ``horizon`` hours of every series, each from the history and the forecasts before it.
 
@@ -113,24 +116,30 @@ def forecast_ahead(model: DemandForecaster, history: DataFrame, keys: Sequence[s
     return known.where(F.col("step") > 0).select(*keys, "hour", F.col(target).alias("yhat"))
 
 
+class FoldForecasters:
+    """A fitted model per fold; each row is forecast by its own fold's model."""
+
+    def __init__(self, models: dict[int, DemandForecaster]):
+        self.models = models
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("yhat", F.coalesce(*[F.when(F.col("fold") == k, m.forecast()) for k, m in self.models.items()]))
+
+
 def boosted_forecaster(target: str = "demand", **params) -> Forecaster:
     """Boosted trees as a backtest model: a fit of its own for every fold, on that fold's training rows alone.
 
-    The fits of the folds run side by side, each distributed over all series.
+    The fits of the folds run side by side; then all folds are forecast together, hour by hour.
     """
     def forecast(train: DataFrame, keys: list, horizon: int) -> DataFrame:
-        def one_fold(fold: int) -> DataFrame:
-            own = train.where(F.col("fold") == fold)
-            features = training_rows(build_features(own, keys, target), keys)
-            if not features.head(1):
-                return own.select(*keys, "hour", F.lit(None).cast("double").alias("yhat")).limit(0)
-            return forecast_ahead(DemandForecaster(target=target, **params).fit(features), own, keys, horizon, target)
-
-        folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
+        features = training_rows(build_features(train, keys, target), keys)
+        folds = sorted(r["fold"] for r in features.select("fold").distinct().collect())
         if not folds:
-            return train.select(*keys, "hour", F.lit(None).cast("double").alias("yhat"))
+            return train.select(*keys, "hour", F.lit(None).cast("double").alias("yhat")).limit(0)
         with ThreadPoolExecutor(len(folds)) as pool:
-            return reduce(DataFrame.unionByName, pool.map(one_fold, folds))
+            fits = pool.map(lambda k: DemandForecaster(target=target, **params).fit(features.where(F.col("fold") == k)), folds)
+            models = FoldForecasters(dict(zip(folds, fits)))
+        return forecast_ahead(models, train.where(F.col("fold").isin(folds)), keys, horizon, target)
 
     return forecast
 
