@@ -307,3 +307,19 @@ def test_the_band_holds_most_hours_and_widens_with_a_bending_trend():
     bending = np.abs((hours % 600) - 300) + rng.normal(0, 2, hours.size)
     _, _, lower, upper = M.fit_additive(hours, bending, 200, yearly=0, changepoint_prior_scale=10.0)
     assert (upper - lower)[-1] > 1.5 * (upper - lower)[0]
+
+
+def test_a_tree_sums_few_rows(monkeypatch):
+    """One pass serves features with few bins, and below the root only the smaller half of each node is summed."""
+    from tripmetrics.operators import boosting
+
+    rng = np.random.default_rng(3)
+    rows, sizes, summed, count = 4000, np.array([5, 4, 3, 60]), [], np.bincount
+    codes = np.stack([rng.integers(1, n, rows) for n in sizes]).astype(np.uint8)
+    label = (codes[0] > 2) * 3000 + codes[3] * 10
+    block = boosting.Block(codes, (label - 2000).astype(np.int32), rng.integers(0, 2**63, rows).astype(np.uint64))
+    monkeypatch.setattr(np, "bincount", lambda cells, *rest: summed.append(cells.size) or count(cells, *rest))
+    params = {**M.GBT_PARAMS, "maxIter": 1, "subsamplingRate": 1.0, "featureSubsetStrategy": "1.0"}
+    (feature, cut, _, value), = boosting.grow_trees(block, sizes, params)
+    assert (feature[0], cut[0]) == (0, 2) and value.size == 32
+    assert summed[:4] == [rows] * 4 and max(summed[4:]) <= rows / 2

@@ -9,8 +9,10 @@ would take far longer than their work; more rows take one short job per level.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -19,14 +21,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.session import checkpoint_root
-
 # Every tree is complete: node k has the children 2k + 1 and 2k + 2, and a node that is not split
 # passes all its rows to the left. A row goes right where its feature exceeds the threshold.
 TREES = "tree int, feature array<int>, threshold array<double>, gain array<double>, value array<double>"
 
 ROWS_PER_BLOCK = 500_000
-TREES_PER_CHECKPOINT = 25
+BATCHES_PER_BLOCK = 20  # of at most 10,000 rows each, by Spark's default
+TREES_PER_LINEAGE = 100
+CELLS_PER_NODE = 2048  # sums that stay in a processor's cache
 MISSING = 0  # the bin of missing values, below all others
 
 
@@ -36,54 +38,81 @@ def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> list[np.nda
     return [np.unique(q)[:-1] for q in rows.approxQuantile(list(columns), shares, 0.1 / bins)]
 
 
-@dataclass
+def joint_features(sizes: np.ndarray) -> list[list[int]]:
+    """Groups of features whose bins have few combinations, so that rows are summed once per group."""
+    groups, cells = [], CELLS_PER_NODE
+    for i in np.argsort(sizes, kind="stable").tolist():
+        cells *= int(sizes[i])
+        if cells > CELLS_PER_NODE:
+            groups.append([])
+            cells = int(sizes[i])
+        groups[-1].append(i)
+    return groups
+
+
 class Block:
     """Some rows: a bin number per feature, the residual in whole units, and a hash."""
 
-    codes: np.ndarray
-    residual: np.ndarray
-    row_hash: np.ndarray
-    sample: tuple[int, Block] | None = None
-
-    def drawn(self, key: int, share: float) -> Block:
-        """The rows that a tree with this key learns from."""
-        if self.sample and self.sample[0] == key:
-            return self.sample[1]
-        mixed = self.row_hash ^ np.uint64(key)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-        rows = np.flatnonzero((mixed >> np.uint64(11)) < share * 2.0**53)
-        self.sample = key, Block(self.codes[:, rows], self.residual[rows].astype(float), self.row_hash[rows])
-        return self.sample[1]
+    def __init__(self, codes: np.ndarray, residual: np.ndarray, row_hash: np.ndarray):
+        self.codes, self.residual, self.row_hash = codes, residual, row_hash
+        self.level, self.node, self.sample = 0, np.zeros(residual.size, np.uint16), None
+
+    def __reduce__(self):
+        return Block, (self.codes, self.residual, self.row_hash)
+
+    def drawn(self, key: int, share: float) -> np.ndarray:
+        """Whether the tree with this key learns from a row."""
+        if self.sample is None:
+            mixed = self.row_hash ^ np.uint64(key)
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+            self.sample = (mixed >> np.uint64(11)) < share * 2.0**53
+        return self.sample
 
     def nodes(self, splits: list) -> np.ndarray:
-        """The node that each row reaches below the levels of ``splits``."""
-        node, rows = np.zeros(self.residual.size, np.int64), np.arange(self.residual.size)
-        for feature, cut, _ in splits:
-            node = 2 * node + (self.codes[feature[node], rows] > cut[node])
-        return node
-
-    def sums(self, splits: list, used: np.ndarray, key: int, share: float, bins: int) -> np.ndarray:
-        """Number of drawn rows and sum of their residuals per node, used feature and bin."""
-        rows, nodes = self.drawn(key, share), 2 ** len(splits)
-        first = rows.nodes(splits) * bins
-        out = np.empty((2, nodes, used.size, bins))
-        for i, feature in enumerate(used):
-            cell = first + rows.codes[feature]
-            out[0, :, i] = np.bincount(cell, minlength=nodes * bins).reshape(nodes, bins)
-            out[1, :, i] = np.bincount(cell, rows.residual, nodes * bins).reshape(nodes, bins)
+        """The node that each row reaches below the levels of ``splits``, which only grow until ``after``."""
+        for feature, cut, _ in splits[self.level:]:
+            right = np.zeros(self.node.size, bool)
+            for k, (f, c) in enumerate(zip(feature, cut)):
+                right |= (self.node == k) & (self.codes[f] > c)
+            self.node = 2 * self.node + right
+        self.level = len(splits)
+        return self.node
+
+    def sums(self, splits: list, wanted: np.ndarray, used: np.ndarray, key: int, share: float, sizes: np.ndarray,
+             bins: int) -> np.ndarray:
+        """Number of drawn rows and sum of their residuals per used feature and bin, for one ``wanted`` node of each pair."""
+        node, pairs = self.nodes(splits), -(-wanted.size // 2)
+        rows = np.flatnonzero(self.drawn(key, share) & wanted[node])
+        pair, residual = (node[rows] // 2).astype(np.int32), self.residual[rows].astype(float)
+        out = np.zeros((2, pairs, used.size, bins))
+        for group in joint_features(sizes[used]):
+            shape = (pairs, *sizes[used[group]].tolist())
+            cell = np.zeros(rows.size, np.uint16)
+            for feature in used[group]:
+                cell = cell * np.uint16(sizes[feature]) + self.codes[feature][rows]
+            cell = pair * np.int32(math.prod(shape[1:])) + cell
+            for kind, weights in enumerate((None, residual)):
+                table = np.bincount(cell, weights, math.prod(shape)).reshape(shape)
+                for axis, i in enumerate(group, 1):
+                    out[kind, :, i, :shape[axis]] = table.sum(tuple(a for a in range(1, len(shape)) if a != axis))
         return out
 
     def after(self, splits: list, value: np.ndarray) -> Block:
         """The rows with what a tree leaves of their residuals."""
-        return Block(self.codes, self.residual - value[self.nodes(splits)], self.row_hash)
+        return Block(self.codes, self.residual - value.astype(np.int32)[self.nodes(splits)], self.row_hash)
 
 
 class SpreadBlocks:
-    """The same two steps over the blocks of an RDD."""
+    """The same two steps over the blocks of an RDD.
 
-    def __init__(self, blocks: RDD):
-        self.blocks, self.trees, self.old = blocks.persist(StorageLevel.MEMORY_AND_DISK), 0, []
+    The residuals follow from the first blocks and the trees since. Deriving them anew from
+    time to time keeps the lineage short, without a stored copy of the rows for each time.
+    """
+
+    def __init__(self, first: RDD):
+        self.first = self.blocks = first.persist(StorageLevel.MEMORY_AND_DISK)
+        self.trees, self.old = [], []
 
     def sums(self, *settings) -> np.ndarray:
         total = self.blocks.map(lambda block: block.sums(*settings)).reduce(np.add)
@@ -92,22 +121,35 @@ class SpreadBlocks:
         return total
 
     def after(self, splits: list, value: np.ndarray) -> SpreadBlocks:
-        following = SpreadBlocks(self.blocks.map(lambda block: block.after(splits, value)))
-        following.trees, following.old = self.trees + 1, [self.blocks]
-        if following.trees % TREES_PER_CHECKPOINT == 0:
-            following.blocks.checkpoint()
-        return following
-
-
-def grow_trees(rows: Block | SpreadBlocks, features: int, params: dict) -> Iterator[tuple]:
-    """Each tree as (feature, bin, gain) per node and, in whole units, the value per leaf."""
-    bins, least = params["maxBins"] + 1, max(params["minInstancesPerNode"], 1)
+        self.trees.append((splits, value))
+        anew = len(self.trees) % TREES_PER_LINEAGE == 0
+        source, trees = (self.first, [*self.trees]) if anew else (self.blocks, self.trees[-1:])
+        if self.blocks is not self.first:
+            self.old.append(self.blocks)
+        self.blocks = source.map(lambda block: reduce(lambda b, tree: b.after(*tree), trees, block)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def release(self) -> None:
+        for blocks in (self.first, self.blocks, *self.old):
+            blocks.unpersist()
+
+
+def grow_trees(rows: Block | SpreadBlocks, sizes: np.ndarray, params: dict) -> Iterator[tuple]:
+    """Each tree as (feature, bin, gain) per node and, in whole units, the value per leaf; ``sizes`` are bins per feature."""
+    features, bins, least = sizes.size, params["maxBins"] + 1, max(params["minInstancesPerNode"], 1)
     for tree in range(params["maxIter"]):
         rng = np.random.default_rng([params["seed"], tree])
         used = np.sort(rng.permutation(features)[:int(np.ceil(float(params["featureSubsetStrategy"]) * features))])
-        key, splits = int(rng.integers(2**63)), []
+        key, splits, wanted = int(rng.integers(2**63)), [], np.array([True])
         for nodes in 2 ** np.arange(params["maxDepth"]):
-            left = rows.sums(splits, used, key, params["subsamplingRate"], bins).cumsum(-1)
+            counted = rows.sums(splits, wanted, used, key, params["subsamplingRate"], sizes, bins)
+            if splits:  # the other node of each pair has what is left of their parent
+                total = np.where(wanted.reshape(-1, 2)[:, :, None, None], counted[:, :, None], (total - counted)[:, :, None])
+                total = total.reshape(2, nodes, used.size, bins)
+            else:
+                total = counted
+            left = total.cumsum(-1)
             whole = left[..., -1:]
             right = whole - left
             score = [s[1] ** 2 / np.maximum(s[0], 1) for s in (left, right, whole)]
@@ -115,6 +157,8 @@ def grow_trees(rows: Block | SpreadBlocks, features: int, params: dict) -> Itera
             best = np.where(gain.max(1) > 0, gain.argmax(1), bins - 1)  # the last bin: all rows go left
             at = (slice(None), np.arange(nodes), best // bins, best % bins)
             splits.append((used[best // bins], best % bins, gain[at[1], best]))
+            fewer = left[at][0] < right[at][0]
+            wanted = np.stack([fewer, ~fewer], -1).reshape(-1)
         count, summed = np.stack([left[at], right[at]], -1).reshape(2, -1)
         value = np.rint(params["stepSize"] * summed / np.maximum(count, 1)).astype(np.int64)
         rows = rows.after(splits, value)
@@ -135,21 +179,22 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, params: dict
     edges = {i: e for i, e in enumerate(bin_edges(known, names, params["maxBins"])) if e.size or 0 < filled[i] < n}
     if not edges:
         edges = {0: np.empty(0)}
+    sizes = np.array([e.size + 2 for e in edges.values()])
     unit = (high - low or 1.0) / 2**24
     start = round(mean / unit) * unit
 
     def block(batches: Iterator[pa.RecordBatch]) -> Block:
-        codes, residuals, hashes = [np.empty((len(edges), 0), np.uint8)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        codes, residuals, hashes = [np.empty((len(edges), 0), np.uint8)], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for batch in batches:
             values = [(batch.column(f"f{i}").to_numpy(zero_copy_only=False), e) for i, e in edges.items()]
             codes.append(np.stack([np.where(np.isnan(v), MISSING, np.searchsorted(e, v) + 1).astype(np.uint8) for v, e in values]))
-            residuals.append(np.rint((batch.column("label").to_numpy() - start) / unit).astype(np.int64))
+            residuals.append(np.rint((batch.column("label").to_numpy() - start) / unit).astype(np.int32))
             hashes.append(batch.column("hash").to_numpy())
         return Block(np.concatenate(codes, 1), np.concatenate(residuals), np.concatenate(hashes).view(np.uint64))
 
     def trees(blocks: Block | SpreadBlocks) -> Iterator[dict]:
         index, bounds = np.array([*edges]), [np.array([-np.inf, *e, np.inf]) for e in edges.values()]
-        for i, (feature, cut, gain, value) in enumerate(grow_trees(blocks, len(edges), params)):
+        for i, (feature, cut, gain, value) in enumerate(grow_trees(blocks, sizes, params)):
             # Bin b ends at edge b - 1; below the first are missing values alone, above the last edge nothing.
             ends = [float(bounds[f][min(c, bounds[f].size - 1)]) for f, c in zip(feature, cut)]
             yield {"tree": i, "feature": index[feature].tolist(), "threshold": ends, "gain": (gain * unit**2).tolist(),
@@ -163,16 +208,19 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, params: dict
         return [row.asDict() for row in grown]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        b = block(batches)
-        yield pa.RecordBatch.from_pydict({"codes": [b.codes.tobytes()], "residual": [b.residual.tobytes()], "hash": [b.row_hash.tobytes()]})
+        while some := [*islice(batches, BATCHES_PER_BLOCK)]:
+            b = block(some)
+            yield pa.RecordBatch.from_pydict({"codes": [b.codes.tobytes()], "residual": [b.residual.tobytes()], "hash": [b.row_hash.tobytes()]})
 
     def unpacked(row) -> Block:
-        return Block(np.frombuffer(row[0], np.uint8).reshape(len(edges), -1), np.frombuffer(row[1], np.int64), np.frombuffer(row[2], np.uint64))
-
-    checkpoint_root(rows.sparkSession)
-    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n // ROWS_PER_BLOCK))
-    spread = known.repartition(parts).mapInArrow(packed, "codes binary, residual binary, hash binary")
-    return [*trees(SpreadBlocks(spread.rdd.map(unpacked)))]
+        return Block(np.frombuffer(row[0], np.uint8).reshape(len(edges), -1), np.frombuffer(row[1], np.int32), np.frombuffer(row[2], np.uint64))
+
+    # A job per level and tree: no more tasks than run at once, each with many blocks.
+    parts = rows.sparkSession.sparkContext.defaultParallelism
+    spread = SpreadBlocks(known.repartition(parts).mapInArrow(packed, "codes binary, residual binary, hash binary").rdd.map(unpacked))
+    grown = [*trees(spread)]
+    spread.release()
+    return grown
 
 
 def tree_values(trees: Sequence, columns: Sequence[Column]) -> Column:

@@ -6,6 +6,8 @@ first and last request hour of all trips, zero-filled.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,9 +184,11 @@ def enriched_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_gbt_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of each zone's last 24 hours by the boosted trees with and without the context regressors."""
-    model, holdout = fitted_forecaster(enriched_demand_features(spark, data_dir))
+    with ThreadPoolExecutor(2) as pool:  # both fits side by side
+        fits = [pool.submit(lambda f=features: fitted_forecaster(f(spark, data_dir)))
+                for features in (enriched_demand_features, demand_features)]
+    (model, holdout), (plain, plain_holdout) = [fit.result() for fit in fits]
     _keep(spark, model, "gbt-context")
-    plain, plain_holdout = _plain_forecaster(spark, data_dir)
     without = plain.predict(plain_holdout).select("zone_id", "hour", F.col("yhat").alias("yhat_plain"))
     return (model.predict(holdout).select("zone_id", "hour", "demand", "yhat").join(without, ["zone_id", "hour"])
             .select("zone_id", "hour", "demand", "yhat", "yhat_plain"))
