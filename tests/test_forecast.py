@@ -214,6 +214,7 @@ def test_trees_do_not_depend_on_how_rows_are_spread(spark, monkeypatch):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one task")) < 12
     spark.sparkContext.setJobGroup("blocks", "")
     monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(boosting, "TREES_PER_LINEAGE", 5)
     assert M.DemandForecaster(maxIter=12).fit(rows).trees == one and len(one) == 12
 
 
