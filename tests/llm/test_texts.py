@@ -6,11 +6,14 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
+from importlib import util
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
-from tripmetrics.llm import decontamination, fingerprints, html_text, pieces, secrets, sharding
+from tripmetrics.llm import arrays, decontamination, fingerprints, html_text, pieces, secrets, sharding
 
 ITEM = ("The farmer sold 12 baskets of apples on Monday and gave Anna 5 kg of pears for the long winter, "
         "so how many baskets did Anna carry home in 3 hours?")
@@ -28,6 +31,25 @@ def test_shards_are_contiguous_and_even(spark):
     assert sharding.shard_by_bytes(rows.limit(0), "size", ["doc_id"]).count() == 0
 
 
+def test_equal_runs_have_equal_hashes_wherever_they_stand():
+    run, before = "wörd 😀 \U0010ffff", ["", "x" * 4095, "é" * 9000, "😀" * 4097]
+    codes = arrays.Codes([b + run for b in before] + [run[::-1]])
+    hashes = codes.hash_runs(codes.ends - len(run), codes.ends)
+    assert len(set(hashes[:-1].tolist())) == 1 and hashes[-1] != hashes[0]
+
+
+def test_hashing_leaves_no_large_tables_in_a_worker():
+    spec = util.find_spec("tripmetrics.llm.arrays")
+    fresh = util.module_from_spec(spec)  # as in a new worker
+    spec.loader.exec_module(fresh)
+    tracemalloc.start()
+    try:
+        fresh.Codes(["a few words"]).hash_runs(np.array([0]), np.array([5]))
+        assert tracemalloc.get_traced_memory()[0] < 2_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_sketches_estimate_likeness_and_merge(spark):
     words = [f"w{i}" for i in range(4000)]
     row = spark.createDataFrame([(" ".join(words[:3000]), " ".join(words[1000:]))], "a string, b string").select(

@@ -58,9 +58,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
+def _hashes_of(codes: np.ndarray) -> np.ndarray:
+    return mix((codes.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
+
+
 @lru_cache(maxsize=1)
-def _code_hashes() -> np.ndarray:
-    return mix(np.arange(1, 0x110001, dtype=np.uint64) * np.uint64(_BASE))
+def _common_hashes() -> np.ndarray:
+    return _hashes_of(np.arange(0x10000))
+
+
+def code_hashes(codes: np.ndarray) -> np.ndarray:
+    """A hash of each code point, from a small table for all but the highest ones."""
+    table = _common_hashes()
+    hashes = table[np.minimum(codes, np.uint32(len(table) - 1))]
+    high = np.flatnonzero(codes >= len(table))
+    hashes[high] = _hashes_of(codes[high])
+    return hashes
 
 
 @lru_cache(maxsize=1)
@@ -76,15 +89,17 @@ def lower_case() -> np.ndarray:
     return np.fromiter((ord(s) if len(s) == 1 else i for i, s in enumerate(forms)), np.uint32, 0x110000)
 
 
-_powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
-
+def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables whose products are the powers of ``base`` up to ``n``: number i is ``high[i >> 12] * low[i & 4095]``.
 
-def _power_table(sign: int, n: int) -> np.ndarray:
-    if len(_powers[sign]) < n:
-        steps = np.full(max(n, 2 * SLICE_BYTES), _BASE if sign > 0 else _BASE_INVERSE, np.uint64)
+    One table of all powers would stay in every Python worker, many times larger than its texts' share.
+    """
+    tables = []
+    for step, size in ((pow(base, 4096, 1 << 64), (n >> 12) + 1), (base, 4096)):
+        steps = np.full(size, step, np.uint64)
         steps[0] = 1
-        _powers[sign] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[sign]
+        tables.append(np.cumprod(steps, dtype=np.uint64))
+    return tables[0], tables[1]
 
 
 class Codes:
@@ -111,10 +126,12 @@ class Codes:
         """A 64-bit hash of each run ``[start, end)``: equal runs have equal hashes wherever they stand."""
         if not hasattr(self, "_sums"):
             self._sums = np.zeros(len(self.codes) + 1, np.uint64)
-            terms = _code_hashes()[self.codes] * _power_table(1, len(self.codes))[: len(self.codes)]
+            terms = code_hashes(self.codes)
+            terms *= np.multiply.outer(*powers(_BASE, len(terms))).reshape(-1)[: len(terms)]
             np.cumsum(terms, out=self._sums[1:])
-        sums = self._sums
-        return mix((sums[ends] - sums[starts]) * _power_table(-1, len(sums))[starts] + (ends - starts).astype(np.uint64))
+            self._inverse = powers(_BASE_INVERSE, len(terms))
+        sums, (high, low) = self._sums, self._inverse
+        return mix((sums[ends] - sums[starts]) * high[starts >> 12] * low[starts & 4095] + (ends - starts).astype(np.uint64))
 
     def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Maximal runs where ``inside`` holds: starts, ends, and the text each belongs to."""

@@ -73,8 +73,9 @@ class Vocabulary:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """(``piece``, ``rank``): the best-scored piece has rank 0."""
-        return spark.createDataFrame([(self.pieces[i], rank) for rank, i in enumerate(self.best_first())],
-                                     "piece string, rank long")
+        best = [self.pieces[i] for i in self.best_first()]
+        # An Arrow table needs no Python worker on the executors, as a list of rows does.
+        return spark.createDataFrame(pa.table({"piece": pa.array(best, pa.string()), "rank": np.arange(len(best))}))
 
     def merges_in_order(self) -> bool:
         """Whether every piece is put together by merges that only get worse, itself the last and worst.
