@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 import pandas as pd
@@ -218,6 +219,23 @@ def test_trees_do_not_depend_on_how_rows_are_spread(spark, monkeypatch):
     assert M.DemandForecaster(maxIter=12).fit(rows).trees == one and len(one) == 12
 
 
+@pytest.mark.parametrize("plain_files", [True, False])
+def test_trees_over_many_blocks_send_no_rows_at_each_level(spark, monkeypatch, plain_files):
+    """Blocks in files are read by the tasks themselves; without plain files they are kept by Spark. The trees are the same."""
+    from tripmetrics.operators import boosting
+
+    rows = M.training_rows(FC.build_features(planted(spark, hours=24 * 12, noise=1.0)))
+    one = M.DemandForecaster(maxIter=12).fit(rows).trees
+    folders, kept, shared, spread = [], [], boosting.shared_folder, boosting.spread_blocks
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(boosting, "TREES_PER_LINEAGE", 5)
+    monkeypatch.setattr(boosting, "shared_folder", lambda s: folders.append(shared(s)) or folders[-1] if plain_files else None)
+    monkeypatch.setattr(boosting, "spread_blocks", lambda *a: kept.append(1) or spread(*a))
+    assert M.DemandForecaster(maxIter=12).fit(rows).trees == one
+    assert (len(folders), len(kept)) == ((1, 0) if plain_files else (0, 1))
+    assert not any(os.listdir(f) for f in folders)
+
+
 def test_steps_ahead_keep_the_number_of_partitions(spark):
     series = planted(spark, hours=24 * 9)
     model = M.DemandForecaster(maxIter=2).fit(FC.build_features(series))

@@ -4,29 +4,35 @@ Rows are kept as blocks of small bin numbers. For each level of a tree every blo
 per node, feature and bin; from the sums of all blocks follow the splits. Residuals are summed as
 whole numbers and rows are drawn by a hash of their values, so neither their order nor their spread
 changes the trees. Rows that fit one block are boosted inside one task, since thousands of jobs
-would take far longer than their work; more rows take one short job per level.
+would take far longer than their work; more rows take one short job per level. These jobs read the
+blocks from files, as passing all rows from Spark to Python for each level would take most of the time.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+import os
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import islice
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmetrics.session import job_folder
+
 # Every tree is complete: node k has the children 2k + 1 and 2k + 2, and a node that is not split
 # passes all its rows to the left. A row goes right where its feature exceeds the threshold.
 TREES = "tree int, feature array<int>, threshold array<double>, gain array<double>, value array<double>"
 
 ROWS_PER_BLOCK = 500_000
 BATCHES_PER_BLOCK = 20  # of at most 10,000 rows each, by Spark's default
+ROWS_PER_FILE = 200_000
 TREES_PER_LINEAGE = 100
 CELLS_PER_NODE = 2048  # sums that stay in a processor's cache
 MISSING = 0  # the bin of missing values, below all others
@@ -53,13 +59,24 @@ def joint_features(sizes: np.ndarray) -> list[list[int]]:
 class Block:
     """Some rows: a bin number per feature, the residual in whole units, and a hash."""
 
-    def __init__(self, codes: np.ndarray, residual: np.ndarray, row_hash: np.ndarray):
-        self.codes, self.residual, self.row_hash = codes, residual, row_hash
+    def __init__(self, codes: np.ndarray, residual: np.ndarray, row_hash: np.ndarray, joint: np.ndarray | None = None):
+        self.codes, self.residual, self.row_hash, self.joint = codes, residual, row_hash, joint
         self.level, self.node, self.sample = 0, np.zeros(residual.size, np.uint16), None
 
     def __reduce__(self):
         return Block, (self.codes, self.residual, self.row_hash)
 
+    def cells(self, sizes: np.ndarray) -> np.ndarray:
+        """Each row's combination of bins, as a number per group of ``joint_features``; the same for all trees."""
+        if self.joint is None:
+            groups = joint_features(sizes)
+            self.joint = np.zeros((len(groups), self.residual.size), np.uint16)
+            for cell, group in zip(self.joint, groups):
+                for feature in group:
+                    cell *= np.uint16(sizes[feature])
+                    cell += self.codes[feature]
+        return self.joint
+
     def drawn(self, key: int, share: float) -> np.ndarray:
         """Whether the tree with this key learns from a row."""
         if self.sample is None:
@@ -84,23 +101,25 @@ class Block:
         """Number of drawn rows and sum of their residuals per used feature and bin, for one ``wanted`` node of each pair."""
         node, pairs = self.nodes(splits), -(-wanted.size // 2)
         rows = np.flatnonzero(self.drawn(key, share) & wanted[node])
-        pair, residual = (node[rows] // 2).astype(np.int32), self.residual[rows].astype(float)
-        out = np.zeros((2, pairs, used.size, bins))
-        for group in joint_features(sizes[used]):
-            shape = (pairs, *sizes[used[group]].tolist())
-            cell = np.zeros(rows.size, np.uint16)
-            for feature in used[group]:
-                cell = cell * np.uint16(sizes[feature]) + self.codes[feature][rows]
-            cell = pair * np.int32(math.prod(shape[1:])) + cell
+        pair, residual = (node[rows] // 2).astype(np.intp), self.residual[rows].astype(float)
+        out, place = np.zeros((2, pairs, used.size, bins)), {f: i for i, f in enumerate(used.tolist())}
+        for group, joint in zip(joint_features(sizes), self.cells(sizes)):
+            if place.keys().isdisjoint(group):
+                continue
+            shape = (pairs, *sizes[group].tolist())
+            cells = int(np.prod(shape[1:]))
+            cell = pair * cells + joint[rows]
             for kind, weights in enumerate((None, residual)):
-                table = np.bincount(cell, weights, math.prod(shape)).reshape(shape)
-                for axis, i in enumerate(group, 1):
-                    out[kind, :, i, :shape[axis]] = table.sum(tuple(a for a in range(1, len(shape)) if a != axis))
+                table = np.bincount(cell, weights, pairs * cells).reshape(shape)
+                for axis, feature in enumerate(group, 1):
+                    if feature in place:
+                        others = tuple(a for a in range(1, len(shape)) if a != axis)
+                        out[kind, :, place[feature], :shape[axis]] = table.sum(others)
         return out
 
     def after(self, splits: list, value: np.ndarray) -> Block:
         """The rows with what a tree leaves of their residuals."""
-        return Block(self.codes, self.residual - value.astype(np.int32)[self.nodes(splits)], self.row_hash)
+        return Block(self.codes, self.residual - value.astype(np.int32)[self.nodes(splits)], self.row_hash, self.joint)
 
 
 class SpreadBlocks:
@@ -135,7 +154,66 @@ class SpreadBlocks:
             blocks.unpersist()
 
 
-def grow_trees(rows: Block | SpreadBlocks, sizes: np.ndarray, params: dict) -> Iterator[tuple]:
+def shared_folder(spark: SparkSession) -> str | None:
+    """A new folder that all tasks reach as plain files; None if the checkpoint root is in another kind of store."""
+    folder = urlparse(job_folder(spark, "blocks"))
+    if folder.scheme not in ("", "file"):
+        return None
+    os.makedirs(path := unquote(folder.path))
+    return path
+
+
+class StoredBlocks:
+    """The same two steps over blocks in files of a ``shared_folder``.
+
+    Tasks map the files into memory. Only residuals change: the first sums of a tree also write what
+    the tree before has left of them, to new files, so that a repeated task finds what it read before.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, names: list[str]):
+        self.folder, self.names, self.trees, self.last = folder, names, 0, None
+        self.tasks = spark.sparkContext.parallelize(names, min(len(names), spark.sparkContext.defaultParallelism))
+
+    @staticmethod
+    def store(folder: str, block: Block, sizes: np.ndarray) -> str:
+        name = uuid.uuid4().hex
+        for part, values in (("codes", block.codes), ("hash", block.row_hash), ("joint", block.cells(sizes)), (0, block.residual)):
+            np.save(f"{folder}/{name}-{part}.npy", values)
+        return name
+
+    def sums(self, splits: list, *settings) -> np.ndarray:
+        folder, trees, last = self.folder, self.trees, self.last
+
+        def summed(name: str) -> np.ndarray:
+            codes, row_hash, joint, residual = (
+                np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r") for part in ("codes", "hash", "joint", trees))
+            block = Block(codes, residual, row_hash, joint)
+            if last:
+                block = block.after(*last)
+                np.save(new := f"{folder}/{uuid.uuid4().hex}.npy", block.residual)
+                os.replace(new, f"{folder}/{name}-{trees + 1}.npy")
+            return block.sums(splits, *settings)
+
+        total = self.tasks.map(summed).reduce(np.add)
+        if last:
+            self.remove(trees)
+            self.trees, self.last = trees + 1, None
+        return total
+
+    def after(self, splits: list, value: np.ndarray) -> StoredBlocks:
+        self.last = (splits, value)
+        return self
+
+    def remove(self, *parts) -> None:
+        for name in self.names:
+            for part in parts:
+                os.remove(f"{self.folder}/{name}-{part}.npy")
+
+    def release(self) -> None:
+        self.remove("codes", "hash", "joint", self.trees)
+
+
+def grow_trees(rows: Block | SpreadBlocks | StoredBlocks, sizes: np.ndarray, params: dict) -> Iterator[tuple]:
     """Each tree as (feature, bin, gain) per node and, in whole units, the value per leaf; ``sizes`` are bins per feature."""
     features, bins, least = sizes.size, params["maxBins"] + 1, max(params["minInstancesPerNode"], 1)
     for tree in range(params["maxIter"]):
@@ -165,6 +243,19 @@ def grow_trees(rows: Block | SpreadBlocks, sizes: np.ndarray, params: dict) -> I
         yield *map(np.concatenate, zip(*splits)), value
 
 
+def spread_blocks(rows: DataFrame, block: Callable[[list], Block], features: int) -> SpreadBlocks:
+    """The rows as an RDD of blocks, each made by ``block`` from some Arrow batches."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := [*islice(batches, BATCHES_PER_BLOCK)]:
+            b = block(some)
+            yield pa.RecordBatch.from_pydict({"codes": [b.codes.tobytes()], "residual": [b.residual.tobytes()], "hash": [b.row_hash.tobytes()]})
+
+    def unpacked(row) -> Block:
+        return Block(np.frombuffer(row[0], np.uint8).reshape(features, -1), np.frombuffer(row[1], np.int32), np.frombuffer(row[2], np.uint64))
+
+    return SpreadBlocks(rows.mapInArrow(packed, "codes binary, residual binary, hash binary").rdd.map(unpacked))
+
+
 def fit_trees(rows: DataFrame, features: Sequence[str], label: str, params: dict) -> list[dict]:
     """Trees (rows of ``TREES``) fitted to all ``rows`` with a label; NULL features are allowed."""
     columns = [F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)]
@@ -192,7 +283,7 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, params: dict
             hashes.append(batch.column("hash").to_numpy())
         return Block(np.concatenate(codes, 1), np.concatenate(residuals), np.concatenate(hashes).view(np.uint64))
 
-    def trees(blocks: Block | SpreadBlocks) -> Iterator[dict]:
+    def trees(blocks: Block | SpreadBlocks | StoredBlocks) -> Iterator[dict]:
         index, bounds = np.array([*edges]), [np.array([-np.inf, *e, np.inf]) for e in edges.values()]
         for i, (feature, cut, gain, value) in enumerate(grow_trees(blocks, sizes, params)):
             # Bin b ends at edge b - 1; below the first are missing values alone, above the last edge nothing.
@@ -207,17 +298,18 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, params: dict
             lambda batches: [pa.RecordBatch.from_pylist([*trees(block(batches))], schema)], TREES).collect()
         return [row.asDict() for row in grown]
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := [*islice(batches, BATCHES_PER_BLOCK)]:
-            b = block(some)
-            yield pa.RecordBatch.from_pydict({"codes": [b.codes.tobytes()], "residual": [b.residual.tobytes()], "hash": [b.row_hash.tobytes()]})
-
-    def unpacked(row) -> Block:
-        return Block(np.frombuffer(row[0], np.uint8).reshape(len(edges), -1), np.frombuffer(row[1], np.int32), np.frombuffer(row[2], np.uint64))
-
     # A job per level and tree: no more tasks than run at once, each with many blocks.
-    parts = rows.sparkSession.sparkContext.defaultParallelism
-    spread = SpreadBlocks(known.repartition(parts).mapInArrow(packed, "codes binary, residual binary, hash binary").rdd.map(unpacked))
+    spark = rows.sparkSession
+    parts = spark.sparkContext.defaultParallelism
+    if folder := shared_folder(spark):
+        def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            while some := [*islice(batches, BATCHES_PER_BLOCK)]:
+                yield pa.RecordBatch.from_pydict({"name": [StoredBlocks.store(folder, block(some), sizes)]})
+
+        files = known.coalesce(max(parts, n // ROWS_PER_FILE)).mapInArrow(stored, "name string").collect()
+        spread = StoredBlocks(spark, folder, [row[0] for row in files])
+    else:
+        spread = spread_blocks(known.repartition(parts), block, len(edges))
     grown = [*trees(spread)]
     spread.release()
     return grown
